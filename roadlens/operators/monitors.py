@@ -86,14 +86,17 @@ def health_rules(reg: DataFrame, seen: DataFrame, keys: Sequence[str], extra: Se
     )
 
 
-def monitor_health(p: DataFrame, registry: DataFrame) -> DataFrame:
+def monitor_health(p: DataFrame, registry: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per registered monitor: health, camera counts, missing cameras, passages.
 
+    ``counts`` (monitor_id, car_count) may be passed when already computed, for
+    example by ``speed.monitor_stats`` in a job that also needs the speed bands.
     -> monitor_id, is_normal, normal_cameras, abnormal_cameras, abnormal_ids, car_count
     Unregistered monitors get no row.
     """
     reg = registry_summary(registry)
-    seen = seen_cameras(p).join(passage_counts(p), "monitor_id")
+    counts = passage_counts(p) if counts is None else counts.select("monitor_id", "car_count")
+    seen = seen_cameras(p).join(counts, "monitor_id")
     h = health_rules(reg, seen, ["monitor_id"], extra=["car_count"])
     return h.select(
         "monitor_id",

@@ -14,15 +14,27 @@ def with_speed_band(p: DataFrame, bands=SPEED_BANDS) -> DataFrame:
     return p.withColumn("speed_band", speed_band(F.col("speed"), bands))
 
 
+def _band_counts(bands):
+    edges = [lower for _, lower in bands] + [None]
+    return [band_count(F.col("speed"), edges[i], edges[i + 1]).alias(name) for i, (name, _) in enumerate(bands)]
+
+
 def speed_histogram(p: DataFrame, bands=SPEED_BANDS) -> DataFrame:
     """Per monitor: passages per speed band, a repeated passage once; one pass, partial aggregation.
 
     -> monitor_id, low, normal, medium, high
     """
     u = unique_passages(p, ["monitor_id", "speed"])
-    edges = [lower for _, lower in bands] + [None]
-    counts = [band_count(F.col("speed"), edges[i], edges[i + 1]).alias(name) for i, (name, _) in enumerate(bands)]
-    return u.groupBy("monitor_id").agg(*counts)
+    return u.groupBy("monitor_id").agg(*_band_counts(bands))
+
+
+def monitor_stats(p: DataFrame, bands=SPEED_BANDS) -> DataFrame:
+    """Passage count and speed-band counts per monitor from one de-duplication and one aggregate.
+
+    -> monitor_id, car_count, low, normal, medium, high
+    """
+    u = unique_passages(p, ["monitor_id", "speed"])
+    return u.groupBy("monitor_id").agg(F.count(F.lit(1)).alias("car_count"), *_band_counts(bands))
 
 
 def top_speeding(histogram: DataFrame, n: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from roadlens.functions.columns import (
     date_hour,
     five_minute_start,
 )
+from roadlens.operators import follow as FO
 from roadlens.operators import funnel as FN
 from roadlens.operators import tasks as TK
 from roadlens.operators import tracks as TR
@@ -35,6 +36,14 @@ def copresence_index_last_visit(spark: SparkSession, root: str) -> DataFrame:
     return TR.copresence(Tables(spark, root).passages, visits="last")
 
 
+def follow_car_candidates(spark: SparkSession, root: str, within_seconds: int = 300, min_monitors: int = 3) -> DataFrame:
+    """Followers of the cars listed by the first valid follow_car task, over that task's load dates."""
+    t = Tables(spark, root)
+    spec = TK.first_task(t.tasks, "follow_car", require="cars", valid=True)
+    p = t.passages.where(F.col("date").between(F.lit(spec.start_date), F.lit(spec.end_date)))
+    return FO.follow_candidates(p, spec.cars, within_seconds, min_monitors)
+
+
 def passage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return TR.passage_gaps(Tables(spark, root).passages)
 
