@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.columns import composite_key
+from roadlens.functions import columns as C
 from roadlens.operators import areas as A
 from roadlens.operators import monitors as M
 from roadlens.operators import packed as PK
@@ -68,9 +68,9 @@ def filter_area_name(spark: SparkSession, root: str, area_id: str = "03") -> Dat
     return A.in_area(summary, row["area_name"])
 
 
-def composite_key_query(spark: SparkSession, root: str) -> DataFrame:
+def composite_key(spark: SparkSession, root: str) -> DataFrame:
     u = unique_passages(Tables(spark, root).passages, ["area_id", "road_id"])
-    return u.select("passage_id", composite_key(F.col("area_id"), F.col("road_id")).alias("area_road"))
+    return u.select("passage_id", C.composite_key(F.col("area_id"), F.col("road_id")).alias("area_road"))
 
 
 def salt_key(spark: SparkSession, root: str, salts: int = 10) -> DataFrame:

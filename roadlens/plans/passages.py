@@ -10,7 +10,7 @@ from roadlens.operators import filters as FL
 from roadlens.operators import prepare as PR
 from roadlens.operators import tasks as TK
 from roadlens.operators.common import unique_passages
-from roadlens.sources.tables import Tables, watchlist_plates
+from roadlens.sources.tables import Tables, read_watchlist, watchlist_plates
 
 FILTER_START = "2024-03-05"
 FILTER_END = "2024-03-20"
@@ -58,6 +58,12 @@ def validate_tasks(spark: SparkSession, root: str) -> DataFrame:
     return TK.validity(Tables(spark, root).tasks).select("task_id", "task_type", "valid", "reason")
 
 
+def scan_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct plates of the watchlist exactly as written; a missing list is an error."""
+    t = Tables(spark, root)
+    return read_watchlist(spark, t.path("watchlist"))
+
+
 def watchlist_history_hits(spark: SparkSession, root: str) -> DataFrame:
     """Stored passages of watchlisted plates; the semi-join runs before the de-duplication.
 
@@ -86,6 +92,8 @@ WHERE action_time > TIMESTAMPTZ '2024-03-10 07:00:00+00' AND action_time < TIMES
 
 PROJECT_DETAILS_SQL = "SELECT date, monitor_id, camera_id, car, action_time, speed, road_id FROM passages"
 
+SCAN_WATCHLIST_SQL = "SELECT DISTINCT plate FROM watchlist WHERE plate IS NOT NULL AND plate <> ''"
+
 WATCHLIST_HISTORY_HITS_SQL = """
 SELECT DISTINCT passage_id, car, monitor_id, camera_id, action_time, speed FROM passages
 WHERE car IN (SELECT plate FROM watchlist WHERE plate IS NOT NULL AND plate <> '')

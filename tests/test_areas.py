@@ -16,7 +16,7 @@ CASES = [
     ("summary_area_inner", PA.SUMMARY_AREA_INNER_SQL),
     ("summary_area_lookup", PA.SUMMARY_AREA_LOOKUP_SQL),
     ("filter_area_name", PA.FILTER_AREA_NAME_SQL),
-    ("composite_key_query", PA.COMPOSITE_KEY_SQL),
+    ("composite_key", PA.COMPOSITE_KEY_SQL),
     ("unsalt_key", PA.UNSALT_KEY_SQL),
     ("pack_records", PA.PACK_RECORDS_SQL),
     ("unpack_records", PA.UNPACK_RECORDS_SQL),

@@ -13,6 +13,7 @@ CASES = [
     ("filter_dates", PP.FILTER_DATES_SQL),
     ("filter_time_monitors", PP.FILTER_TIME_MONITORS_SQL),
     ("project_details", PP.PROJECT_DETAILS_SQL),
+    ("scan_watchlist", PP.SCAN_WATCHLIST_SQL),
     ("watchlist_history_hits", PP.WATCHLIST_HISTORY_HITS_SQL),
     ("batch_congestion", PP.BATCH_CONGESTION_SQL),
     ("normalize_passages", PP.NORMALIZE_PASSAGES_SQL),
@@ -90,3 +91,10 @@ def test_task_params_and_validation(spark):
     with pytest.raises(LookupError):
         TK.task_params(tasks, 99)
     assert TK.task_params(tasks, 3).count() == 1
+
+
+def test_missing_watchlist_is_an_error(spark, tmp_path):
+    from roadlens.sources.tables import read_watchlist
+
+    with pytest.raises(FileNotFoundError):
+        read_watchlist(spark, str(tmp_path / "no_such_list.parquet"))
