@@ -82,3 +82,50 @@ def live_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
     run.await_all()
     return LV.read_changelog(spark, run.paths, "congestion").select(
         "window_start", "window_end", "monitor_id", "speed_sum", "car_count")
+
+
+# Reference SQL (DuckDB dialect) over the message table read as a whole.
+
+_PARSED_SQL = r"""
+WITH m AS (SELECT topic, kafka_partition, msg_offset, arrival_time, value, string_split(value, chr(9)) AS f
+           FROM feed_messages WHERE value IS NOT NULL),
+p AS (SELECT *, CASE WHEN regexp_full_match(f[5], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN try_strptime(f[5], '%Y-%m-%d %H:%M:%S') END AS t,
+                CASE WHEN regexp_full_match(f[6], '-?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS sp
+      FROM m WHERE len(f) = 8)
+SELECT msg_offset, topic, kafka_partition, arrival_time, value,
+       CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE)
+       END AS date,
+       nullif(f[2], '') AS monitor_id, nullif(f[3], '') AS camera_id, nullif(f[4], '') AS car, t AS action_time,
+       sp AS speed, nullif(f[7], '') AS road_id, nullif(f[8], '') AS area_id
+FROM p WHERE t IS NOT NULL AND sp IS NOT NULL
+"""
+
+STREAM_SOURCE_SQL = "SELECT topic, kafka_partition, msg_offset, value FROM feed_messages"
+
+STREAM_PARSE_SQL = f"""
+SELECT msg_offset, topic, kafka_partition, date, monitor_id, camera_id, car, action_time, speed, road_id, area_id
+FROM ({_PARSED_SQL})
+"""
+
+_WINDOWS_SQL = """
+WITH w AS (SELECT r.*, k FROM ({rows}) r, range(6) t(k))
+SELECT to_timestamp((floor(epoch({t}) / 10) - k) * 10) AS window_start,
+       to_timestamp((floor(epoch({t}) / 10) - k) * 10 + 60) AS window_end,
+       monitor_id, CAST(sum(speed) AS BIGINT) AS speed_sum, CAST(count(*) AS BIGINT) AS car_count
+FROM w GROUP BY 1, 2, 3
+"""
+
+STREAM_CONGESTION_SQL = _WINDOWS_SQL.format(
+    rows=f"SELECT DISTINCT value, monitor_id, action_time, speed FROM ({_PARSED_SQL})", t="action_time")
+
+LIVE_MONITORING_JOB_SQL = STREAM_CONGESTION_SQL
+
+STREAM_CONGESTION_ARRIVAL_SQL = _WINDOWS_SQL.format(
+    rows=f"SELECT monitor_id, arrival_time, speed FROM ({_PARSED_SQL})", t="arrival_time")
+
+STREAM_WATCHLIST_SQL = f"""
+SELECT topic, kafka_partition, msg_offset, arrival_time, car, monitor_id, camera_id, action_time, speed
+FROM ({_PARSED_SQL}) r
+WHERE EXISTS (SELECT 1 FROM watchlist w WHERE w.plate = r.car AND w.listed_at <= r.arrival_time)
+"""
