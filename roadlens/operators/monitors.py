@@ -18,24 +18,23 @@ from roadlens.operators.common import unique_passages
 def monitor_summary(p: DataFrame) -> DataFrame:
     """Per monitor: area of its latest passage with an area, distinct cameras seen, passage count.
 
+    The area and the camera set are unchanged by copies of a passage, so they
+    are aggregated straight from the rows (partial aggregates, no
+    de-duplication); only the count needs passages once, and its
+    de-duplication shuffles just (passage_id, monitor_id).
     -> monitor_id, area_id, camera_ids, camera_count, car_count
     """
-    u = unique_passages(p, ["monitor_id", "camera_id", "area_id", "action_time"])
     latest = F.when(F.col("area_id").isNotNull(), F.struct("action_time", "passage_id"))
-    return (
-        u.groupBy("monitor_id")
-        .agg(
-            F.max_by("area_id", latest).alias("area_id"),
-            F.array_sort(F.collect_set("camera_id")).alias("camera_ids"),
-            F.count(F.lit(1)).alias("car_count"),
-        )
-        .select(
-            "monitor_id",
-            "area_id",
-            "camera_ids",
-            F.size("camera_ids").alias("camera_count"),
-            "car_count",
-        )
+    sets = p.groupBy("monitor_id").agg(
+        F.max_by("area_id", latest).alias("area_id"),
+        F.array_sort(F.collect_set("camera_id")).alias("camera_ids"),
+    )
+    return sets.join(passage_counts(p), "monitor_id").select(
+        "monitor_id",
+        "area_id",
+        "camera_ids",
+        F.size("camera_ids").alias("camera_count"),
+        "car_count",
     )
 
 
