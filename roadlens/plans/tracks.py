@@ -129,3 +129,39 @@ SELECT DISTINCT passage_id, strftime(action_time, '%Y-%m-%d_%H') AS date_hour,
        strftime(action_time, '%Y%m%d') AS day_key, strftime(action_time, '%Y%m%d%H%M') AS minute_key
 FROM passages
 """
+
+_ROUTE_SQL = """
+SELECT route FROM (
+    SELECT task_id, list_filter(list_transform(string_split(trim(json_extract_string(task_param, '$.roadFlow[0]')), ','),
+                                           lambda x: trim(x)), lambda x: x <> '') AS route
+    FROM tasks WHERE task_type = 'route_funnel' AND json_valid(task_param))
+WHERE len(route) > 0 ORDER BY task_id LIMIT 1
+"""
+
+_ROUTE_MATCHES_SQL = """
+WITH r AS ({route}),
+t AS (SELECT car, list(monitor_id ORDER BY action_time, passage_id) AS track
+      FROM (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages
+            WHERE car IS NOT NULL {where}) GROUP BY car),
+s AS (SELECT i AS step, list_slice(route, 1, i) AS pre FROM r, range(1, len(route) + 1) g(i))
+SELECT car, CAST(step AS INTEGER) AS step, array_to_string(pre, ',') AS prefix,
+       CAST(len(list_filter(range(1, len(track) + 1), lambda j: list_slice(track, j, j + step - 1) = pre)) AS BIGINT)
+           AS matches
+FROM t, s
+"""
+
+ROUTE_MATCHES_SQL = _ROUTE_MATCHES_SQL.format(route=_ROUTE_SQL, where="")
+
+ROUTE_COUNTS_SQL = f"""
+WITH r AS ({_ROUTE_SQL}),
+s AS (SELECT CAST(i AS INTEGER) AS step, array_to_string(list_slice(route, 1, i), ',') AS prefix
+      FROM r, range(1, len(route) + 1) g(i)),
+m AS (SELECT step, sum(matches) AS n FROM ({ROUTE_MATCHES_SQL}) GROUP BY step)
+SELECT s.step, s.prefix, CAST(coalesce(m.n, 0) AS BIGINT) AS matches FROM s LEFT JOIN m USING (step)
+"""
+
+ROUTE_CONVERSION_SQL = f"""
+WITH c AS ({ROUTE_COUNTS_SQL}),
+l AS (SELECT step, prefix, matches, lag(matches) OVER (ORDER BY step) AS prev FROM c)
+SELECT step, prefix, CAST((200 * matches + prev) // (2 * prev) AS DOUBLE) / 100 AS rate FROM l WHERE prev > 0
+"""

@@ -14,6 +14,9 @@ CASES = [
     ("copresence_index_last_visit", PT.COPRESENCE_INDEX_LAST_VISIT_SQL),
     ("passage_gaps", PT.PASSAGE_GAPS_SQL),
     ("time_keys", PT.TIME_KEYS_SQL),
+    ("route_matches", PT.ROUTE_MATCHES_SQL),
+    ("route_counts", PT.ROUTE_COUNTS_SQL),
+    ("route_conversion", PT.ROUTE_CONVERSION_SQL),
 ]
 
 
