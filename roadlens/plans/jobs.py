@@ -291,3 +291,106 @@ def sink_console(spark: SparkSession, root: str) -> DataFrame:
     """Print the busiest roads of each area (20 rows reach the driver) and return them."""
     t = Tables(spark, root)
     return show(A.top_roads(A.road_flow(t.passages)))
+
+
+# Reference SQL (DuckDB dialect). A task's parameter is the first element of
+# its JSON array, trimmed; dates must be yyyy-MM-dd.
+
+_DATE_PARAM = (
+    "CASE WHEN regexp_full_match(trim(json_extract_string(task_param, '$.{k}[0]')), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    " THEN TRY_CAST(trim(json_extract_string(task_param, '$.{k}[0]')) AS DATE) END"
+)
+_INT_PARAM = (
+    "CASE WHEN regexp_full_match(trim(json_extract_string(task_param, '$.{k}[0]')), '[+-]?[0-9]+')"
+    " THEN TRY_CAST(trim(json_extract_string(task_param, '$.{k}[0]')) AS INTEGER) END"
+)
+
+TASK_VIEW_SQL = f"""
+SELECT task_id, task_type, {_DATE_PARAM.format(k='startDate')} AS s, {_DATE_PARAM.format(k='endDate')} AS e,
+       {_INT_PARAM.format(k='topNum')} AS top_num, {_INT_PARAM.format(k='extractNum')} AS extract_num,
+       trim(json_extract_string(task_param, '$.roadFlow[0]')) AS road_flow
+FROM tasks WHERE json_valid(task_param) AND starts_with(ltrim(task_param), '{{')
+"""
+
+
+def _first_valid_sql(task_type: str, extra: str = "") -> str:
+    return (f"SELECT * FROM ({TASK_VIEW_SQL}) WHERE task_type = '{task_type}' AND s IS NOT NULL AND e IS NOT NULL "
+            f"AND s <= e {extra} ORDER BY task_id LIMIT 1")
+
+
+def _health_totals_sql(passages: str, keys: str = "") -> str:
+    return f"""
+WITH reg AS (SELECT monitor_id, list_sort(list_distinct(list(camera_id))) AS ids FROM monitor_cameras GROUP BY monitor_id),
+seen AS (SELECT monitor_id, list_distinct(list(camera_id) FILTER (WHERE camera_id IS NOT NULL)) AS ids
+         FROM ({passages}) GROUP BY monitor_id),
+h AS (SELECT r.monitor_id, len(r.ids) AS n_reg,
+             CASE WHEN s.monitor_id IS NULL THEN r.ids
+                  WHEN len(coalesce(s.ids, [])) = len(r.ids) THEN []
+                  ELSE list_sort(list_filter(r.ids, lambda x: NOT list_contains(coalesce(s.ids, []), x))) END AS bad,
+             (s.monitor_id IS NOT NULL AND len(coalesce(s.ids, [])) = len(r.ids)) AS ok
+      FROM reg r LEFT JOIN seen s USING (monitor_id))
+SELECT {keys} CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS normal_monitor_count,
+       CAST(coalesce(sum(n_reg - len(bad)), 0) AS BIGINT) AS normal_camera_count,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS abnormal_monitor_count,
+       CAST(coalesce(sum(len(bad)), 0) AS BIGINT) AS abnormal_camera_count,
+       coalesce(map_from_entries(list((monitor_id, bad)) FILTER (WHERE NOT ok)), MAP {{}}) AS abnormal_monitor_camera_infos
+FROM h
+"""
+
+
+_REPORT_TASK = _first_valid_sql("monitor_report", "AND top_num > 0")
+
+MONITOR_REPORT_JOB_SQL = f"""
+SELECT (SELECT task_id FROM ({_REPORT_TASK})) AS task_id, *
+FROM ({_health_totals_sql(f"SELECT * FROM passages WHERE date BETWEEN (SELECT s FROM ({_REPORT_TASK})) "
+                          f"AND (SELECT e FROM ({_REPORT_TASK}))")})
+"""
+
+SINK_RESULTS_SQL = f"""
+WITH p AS (SELECT DISTINCT passage_id, monitor_id FROM passages
+           WHERE date BETWEEN (SELECT s FROM ({_REPORT_TASK})) AND (SELECT e FROM ({_REPORT_TASK}))),
+c AS (SELECT monitor_id, count(*) AS n FROM p GROUP BY monitor_id)
+SELECT CAST((SELECT task_id FROM ({_REPORT_TASK})) AS BIGINT) AS task_id, monitor_id, CAST(n AS BIGINT) AS car_count
+FROM c WHERE monitor_id IN (SELECT monitor_id FROM monitor_cameras)
+ORDER BY n DESC, monitor_id LIMIT (SELECT top_num FROM ({_REPORT_TASK}))
+"""
+
+_ROADS_TASK = _first_valid_sql("top_roads")
+
+TOP_ROADS_JOB_SQL = f"""
+WITH a AS (SELECT CASE WHEN length(area_id) < 2 THEN lpad(area_id, 2, '0') ELSE area_id END AS area_id FROM area_info),
+u AS (SELECT DISTINCT passage_id, CASE WHEN length(area_id) < 2 THEN lpad(area_id, 2, '0') ELSE area_id END AS area_id,
+             road_id, monitor_id
+      FROM passages WHERE road_id IS NOT NULL
+        AND date BETWEEN (SELECT s FROM ({_ROADS_TASK})) AND (SELECT e FROM ({_ROADS_TASK}))),
+m AS (SELECT area_id, road_id, monitor_id, count(*) AS n FROM u WHERE area_id IN (SELECT area_id FROM a)
+      GROUP BY area_id, road_id, monitor_id),
+f AS (SELECT area_id, road_id, CAST(sum(n) AS BIGINT) AS car_count,
+             map_from_entries(list((monitor_id, CAST(n AS BIGINT)))) AS monitor_infos FROM m GROUP BY area_id, road_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY car_count DESC, road_id) AS rn FROM f)
+SELECT area_id, road_id, car_count, monitor_infos,
+       CASE WHEN car_count > 170 THEN 'A LEVEL' WHEN car_count > 160 THEN 'B LEVEL'
+            WHEN car_count > 150 THEN 'C LEVEL' ELSE 'D LEVEL' END AS flow_level
+FROM r WHERE rn <= 3
+"""
+
+ALL_TASKS_MONITOR_STATE_SQL = f"""
+WITH tk AS (SELECT task_id, s, e FROM ({TASK_VIEW_SQL}) WHERE task_type = 'monitor_report' AND s IS NOT NULL
+            AND e IS NOT NULL AND s <= e),
+reg AS (SELECT monitor_id, list_sort(list_distinct(list(camera_id))) AS ids FROM monitor_cameras GROUP BY monitor_id),
+seen AS (SELECT tk.task_id, p.monitor_id,
+                list_distinct(list(p.camera_id) FILTER (WHERE p.camera_id IS NOT NULL)) AS ids
+         FROM tk JOIN passages p ON p.date BETWEEN tk.s AND tk.e GROUP BY tk.task_id, p.monitor_id),
+h AS (SELECT tk.task_id, r.monitor_id, len(r.ids) AS n_reg,
+             CASE WHEN s.monitor_id IS NULL THEN r.ids
+                  WHEN len(coalesce(s.ids, [])) = len(r.ids) THEN []
+                  ELSE list_sort(list_filter(r.ids, lambda x: NOT list_contains(coalesce(s.ids, []), x))) END AS bad,
+             (s.monitor_id IS NOT NULL AND len(coalesce(s.ids, [])) = len(r.ids)) AS ok
+      FROM tk CROSS JOIN reg r LEFT JOIN seen s ON s.task_id = tk.task_id AND s.monitor_id = r.monitor_id)
+SELECT CAST(task_id AS BIGINT) AS task_id, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS normal_monitor_count,
+       CAST(coalesce(sum(n_reg - len(bad)), 0) AS BIGINT) AS normal_camera_count,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS abnormal_monitor_count,
+       CAST(coalesce(sum(len(bad)), 0) AS BIGINT) AS abnormal_camera_count,
+       coalesce(map_from_entries(list((monitor_id, bad)) FILTER (WHERE NOT ok)), MAP {{}}) AS abnormal_monitor_camera_infos
+FROM h GROUP BY task_id
+"""

@@ -135,3 +135,10 @@ def test_follow_candidates_brute_force(spark):
             if tc == "T" and tm == m and abs(ts - s) <= 300:
                 brute.setdefault(car, set()).add(m)
     assert got == {("T", c): len(ms) for c, ms in brute.items() if len(ms) >= 3}
+
+
+@pytest.mark.parametrize("name", ["monitor_report_job", "sink_results", "top_roads_job", "all_tasks_monitor_state"])
+def test_jobs_match_sql(spark, folder, name):
+    from tests.oracle import assert_same, duck
+
+    assert_same(getattr(J, name)(spark, folder), duck(folder), getattr(J, f"{name.upper()}_SQL"))
