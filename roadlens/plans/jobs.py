@@ -159,13 +159,15 @@ def route_funnel(tables: Tables, task_id: int, echo: bool = True) -> JobResult:
 
 
 def passage_ingest(spark: SparkSession, raw: DataFrame, store: ResultStore) -> JobResult:
-    """Type the landing lines into a date-partitioned passages table and quarantine the rest."""
-    classified = PR.classify(raw).cache()
-    typed = classified.where(F.col("reason").isNull()).select("log_id", *PR.FACT_FIELDS)
-    rejects = classified.where(F.col("reason").isNotNull()).select("log_id", "reason")
+    """Type the landing lines into a date-partitioned passages table and quarantine the rest.
+
+    Typing is a per-line projection with no shuffle, so the log is scanned once
+    per output rather than cached: a cached copy of a whole day's landing log
+    would cost more memory and disk than a second scan.
+    """
+    typed, rejects = PR.normalize(raw)
     store.write(typed, "passages", partition_by=["date"])
     store.write(rejects, "passage_rejects")
-    classified.unpersist()
     stored = store.read("passages").select(*PR.TYPED_COLUMNS)
     return JobResult(stored, {"passages": stored, "passage_rejects": store.read("passage_rejects")})
 

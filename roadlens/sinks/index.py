@@ -14,9 +14,13 @@ KEYS = ["task_id", "monitor_id", "range_time"]
 def merge_index(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     """Union of both sides per key; cars = distinct (car, action_time) entries ordered by time then car.
 
-    One shuffle on the key; entries are de-duplicated and sorted inside each key's array.
+    With stored rows, one shuffle on the key; entries are de-duplicated and
+    sorted inside each key's array. Into an empty index, the new rows (already
+    one per key) only lose repeated entries, a row-local step with no shuffle.
     """
-    both = new if existing is None else existing.select(*KEYS, "cars").unionByName(new.select(*KEYS, "cars"))
+    if existing is None:
+        return _distinct_entries(new.select(*KEYS, "cars"))
+    both = existing.select(*KEYS, "cars").unionByName(new.select(*KEYS, "cars"))
     flat = both.select(*KEYS, F.explode("cars").alias("e")).select(
         *KEYS, F.struct(F.col("e.action_time").alias("t"), F.col("e.car").alias("c")).alias("v")
     )
@@ -25,6 +29,13 @@ def merge_index(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     return merged.select(*KEYS, cars.alias("cars"))
 
 
+def _distinct_entries(rows: DataFrame) -> DataFrame:
+    keyed = F.transform("cars", lambda e: F.struct(e["action_time"].alias("t"), e["car"].alias("c")))
+    ordered = F.array_sort(F.array_distinct(keyed))
+    cars = F.transform(ordered, lambda x: F.struct(x["c"].alias("car"), x["t"].alias("action_time")))
+    return rows.select(*KEYS, cars.alias("cars"))
+
+
 def upsert_index(store: ResultStore, new: DataFrame, task_id: int, table: str = INDEX_TABLE) -> DataFrame:
     """Merge ``new`` (one task's rows) into the stored index and commit it as the task's new version.
 
