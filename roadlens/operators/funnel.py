@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import half_up_ratio
-from roadlens.operators.tracks import CHUNK_SECONDS, with_next
+from roadlens.operators.tracks import CHUNK_SECONDS, HOT_CAR_ROWS, with_next
 
 
 def _prefix_flags(route: Sequence[str]) -> list[Column]:
@@ -42,24 +42,26 @@ def _stack(counts: DataFrame, route: Sequence[str], keys: Sequence[str]) -> Data
     return counts.select(*keys, F.inline(entries))
 
 
-def route_matches(p: DataFrame, route: Sequence[str], chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def route_matches(p: DataFrame, route: Sequence[str], chunk_seconds: int = CHUNK_SECONDS,
+                  hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
     """Per car and step: occurrences of the route prefix in the car's track, zeros included.
 
     -> car, step, prefix, matches
     """
     route = _check(route)
-    v = with_next(p, len(route) - 1, chunk_seconds)
+    v = with_next(p, len(route) - 1, chunk_seconds, hot_rows)
     counts = v.groupBy("car").agg(*[F.count_if(f).alias(f"m_{i + 1}") for i, f in enumerate(_prefix_flags(route))])
     return _stack(counts, route, ["car"]).select("car", F.col("step").cast("int"), "prefix", "matches")
 
 
-def route_counts(p: DataFrame, route: Sequence[str], chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def route_counts(p: DataFrame, route: Sequence[str], chunk_seconds: int = CHUNK_SECONDS,
+                 hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
     """Per step: occurrences summed over all cars (one global partial aggregate, then k rows).
 
     -> step, prefix, matches
     """
     route = _check(route)
-    v = with_next(p, len(route) - 1, chunk_seconds)
+    v = with_next(p, len(route) - 1, chunk_seconds, hot_rows)
     counts = v.agg(*[F.count_if(f).alias(f"m_{i + 1}") for i, f in enumerate(_prefix_flags(route))])
     return _stack(counts, route, []).select(F.col("step").cast("int"), "prefix", "matches")
 

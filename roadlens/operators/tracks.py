@@ -1,13 +1,18 @@
 """Car tracks: time-ordered passages per car, the gaps between them, the co-presence index.
 
-A car's track is ordered by (action_time, passage_id). Ordering a whole car in
-one window would put the hottest plate (the unread-plate placeholder holds a
-few percent of all rows) into one task, so every track operator works on
+A car's track is ordered by (action_time, passage_id). Most cars have a few
+passages and are ordered in one window per car. A few plates are hot (the
+unread-plate placeholder holds a few percent of all rows) and would put all
+their rows into one task, so a cheap per-plate count first finds the plates
+with more than ``HOT_CAR_ROWS`` passages and only those are ordered in
 *chunks*: the passages of one car within one time slice (an hour by default).
 Chunks are windowed independently, and what crosses a chunk boundary (the last
 passage of the previous chunk, the first passages of the next ones) comes from
 a small per-chunk table with one row per (car, chunk). Results are exact for
-any chunk size.
+any chunk size and any threshold.
+
+Track arrays are built the same way in two aggregation levels (per chunk, then
+per car), so the sorting of a hot car is spread over its chunks.
 """
 
 from __future__ import annotations
@@ -18,6 +23,51 @@ from pyspark.sql import functions as F
 from roadlens.functions.columns import bucket_label, five_minute_start
 
 CHUNK_SECONDS = 3600
+# A car with more passages than this is windowed in time chunks; every other car in one window.
+HOT_CAR_ROWS = 1_000_000
+# At most this many hot plates are collected to the driver as a filter list (checked, not assumed).
+HOT_CARS_MAX = 100_000
+
+
+def hot_cars(p: DataFrame, threshold: int = HOT_CAR_ROWS) -> list[str] | None:
+    """Plates with more than ``threshold`` passages (copies included), or None when they exceed HOT_CARS_MAX.
+
+    One partial aggregate per plate; at most HOT_CARS_MAX + 1 plates reach the driver.
+    """
+    counts = p.where(F.col("car").isNotNull()).groupBy("car").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.where(F.col("n") > F.lit(threshold)).select("car").limit(HOT_CARS_MAX + 1).collect()
+    if len(rows) > HOT_CARS_MAX:
+        return None
+    return sorted(r["car"] for r in rows)
+
+
+def _split(p: DataFrame, threshold: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """(ordinary cars' passages, hot cars' passages); either may be None when empty."""
+    hot = hot_cars(p, threshold)
+    rows = p.where(F.col("car").isNotNull())
+    if hot is None:
+        return None, rows
+    if not hot:
+        return rows, None
+    is_hot = F.col("car").isin(hot)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def _union(parts: list[DataFrame | None]) -> DataFrame:
+    kept = [d for d in parts if d is not None]
+    out = kept[0]
+    for d in kept[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def _car_visits(p: DataFrame) -> DataFrame:
+    """An ordinary car's passages, each once, for a single per-car window."""
+    return p.select("car", "passage_id", "action_time", "monitor_id").distinct()
+
+
+def _car_window() -> Window:
+    return Window.partitionBy("car").orderBy("action_time", "passage_id")
 
 
 def chunk_of(ts: Column, seconds: int = CHUNK_SECONDS) -> Column:
@@ -40,11 +90,27 @@ def _chunk_window() -> Window:
     return Window.partitionBy("car", "chunk").orderBy("action_time", "passage_id")
 
 
-def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Each passage with the car's previous passage (monitor, time), across chunk boundaries.
+def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+    """Each passage with the car's previous passage (monitor, time).
 
+    Ordinary cars use one window per car; cars with more than ``hot_rows``
+    passages are windowed per time chunk and stitched across chunk boundaries.
     -> passage_id, car, monitor_id, action_time, prev_monitor_id, prev_time
     """
+    cold, hot = _split(p, hot_rows)
+    parts = []
+    if cold is not None:
+        w = _car_window()
+        parts.append(_car_visits(cold).select(
+            "passage_id", "car", "monitor_id", "action_time",
+            F.lag("monitor_id").over(w).alias("prev_monitor_id"), F.lag("action_time").over(w).alias("prev_time"),
+        ))
+    if hot is not None:
+        parts.append(_previous_chunked(hot, chunk_seconds))
+    return _union(parts)
+
+
+def _previous_chunked(p: DataFrame, chunk_seconds: int) -> DataFrame:
     v = chunked_visits(p, chunk_seconds)
     w = _chunk_window()
     v = v.select(
@@ -69,24 +135,40 @@ def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame
     )
 
 
-def passage_gaps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def passage_gaps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
     """-> passage_id, car, monitor_id, action_time, prev_monitor_id, gap_seconds (NULL for a car's first passage)."""
-    v = with_previous(p, chunk_seconds)
+    v = with_previous(p, chunk_seconds, hot_rows)
     gap = F.timestamp_diff("SECOND", F.col("prev_time"), F.col("action_time")).cast("long")
     return v.select("passage_id", "car", "monitor_id", "action_time", "prev_monitor_id", gap.alias("gap_seconds"))
 
 
-def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Each passage with the monitors of the car's next ``k`` passages (next_1..next_k), across chunks.
+def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+    """Each passage with the monitors of the car's next ``k`` passages (next_1..next_k).
 
-    Inside a chunk ``lead`` gives them; near a chunk's end the missing ones come
-    from the heads (first k passages) of the following chunks. Every chunk holds
-    at least one passage, so the heads of the next k chunks always suffice.
-    -> car, chunk, passage_id, action_time, monitor_id, next_1..next_k
+    Ordinary cars use ``lead`` in one window per car. Cars with more than
+    ``hot_rows`` passages are windowed per time chunk: inside a chunk ``lead``
+    gives the next monitors; near a chunk's end the missing ones come from the
+    heads (first k passages) of the following chunks. Every chunk holds at
+    least one passage, so the heads of the next k chunks always suffice.
+    -> car, passage_id, action_time, monitor_id, next_1..next_k
     """
+    cold, hot = _split(p, hot_rows)
+    parts = []
+    if cold is not None:
+        w = _car_window()
+        parts.append(_car_visits(cold).select(
+            "car", "passage_id", "action_time", "monitor_id",
+            *[F.lead("monitor_id", j).over(w).alias(f"next_{j}") for j in range(1, k + 1)],
+        ))
+    if hot is not None:
+        parts.append(_next_chunked(hot, k, chunk_seconds))
+    return _union(parts)
+
+
+def _next_chunked(p: DataFrame, k: int, chunk_seconds: int) -> DataFrame:
     v = chunked_visits(p, chunk_seconds)
     if k == 0:
-        return v
+        return v.drop("chunk")
     w = _chunk_window()
     whole = Window.partitionBy("car", "chunk")
     v = v.select(
@@ -112,7 +194,7 @@ def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS) -> DataF
         .alias(f"next_{j}")
         for j in range(1, k + 1)
     ]
-    return j.select("car", "chunk", "passage_id", "action_time", "monitor_id", *nexts)
+    return j.select("car", "passage_id", "action_time", "monitor_id", *nexts)
 
 
 def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

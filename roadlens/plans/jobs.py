@@ -131,7 +131,7 @@ def follow_car_index(tables: Tables, task_id: int, store: ResultStore) -> JobRes
     index = _tag(TR.copresence(p), task_id)
     track = _tag(TR.tracks(p, timed=True).select("date", "car", "track"), task_id)
     written = _write(store, {"car_track": track}, task_id)
-    written[INDEX_TABLE] = upsert_index(store, index, task_id)
+    written[INDEX_TABLE] = upsert_index(store, index.drop("task_id"), task_id)
     return JobResult(index, written)
 
 
