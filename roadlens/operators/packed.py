@@ -68,3 +68,41 @@ def counted_concat(df: DataFrame, keys: Sequence[str], token: str, as_name: str
 def split_pieces(df: DataFrame, column: str, keys: Sequence[str], as_name: str = "token") -> DataFrame:
     """Explode packed text back into tokens, ready to be merged by ``counted_concat``."""
     return df.select(*keys, F.explode(F.split(F.col(column), r"\|")).alias(as_name))
+
+
+def _pieces(text: Column) -> Column:
+    return F.split(text, r"\|", -1)
+
+
+def _well_formed(pieces: Column) -> Column:
+    return F.filter(pieces, lambda x: x.rlike(PAIR_PATTERN))
+
+
+def field_of(text: Column, key: str) -> Column:
+    """The value of the first well-formed piece whose key is ``key``; NULL when absent."""
+    hits = F.filter(_well_formed(_pieces(text)), lambda x: F.split_part(x, F.lit(PAIR_SEP), F.lit(1)) == F.lit(key))
+    return F.split_part(F.try_element_at(hits, F.lit(1)), F.lit(PAIR_SEP), F.lit(2))
+
+
+def as_map(text: Column) -> Column:
+    """All well-formed pieces as a map; a repeated key keeps its last value."""
+    pairs = F.transform(
+        _well_formed(_pieces(text)),
+        lambda x: F.struct(F.split_part(x, F.lit(PAIR_SEP), F.lit(1)).alias("key"),
+                           F.split_part(x, F.lit(PAIR_SEP), F.lit(2)).alias("value")),
+    )
+    keys = F.transform(pairs, lambda e: e["key"])
+    last = F.filter(pairs, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.map_from_entries(last)
+
+
+def replace_field(text: Column, key: str, value: Column | str) -> Column:
+    """Replace the value of the first piece with ``key``; text without that key is returned unchanged."""
+    pieces = _pieces(text)
+    is_key = F.transform(pieces, lambda x: x.rlike(PAIR_PATTERN) & (F.split_part(x, F.lit(PAIR_SEP), F.lit(1)) == F.lit(key)))
+    first = F.array_position(is_key, F.lit(True))
+    v = value if isinstance(value, Column) else F.lit(value)
+    replaced = F.transform(
+        pieces, lambda x, i: F.when(i + 1 == first, F.concat(F.lit(key), F.lit(PAIR_SEP), v)).otherwise(x)
+    )
+    return F.when(first > 0, F.array_join(replaced, PIECE_SEP)).otherwise(text)

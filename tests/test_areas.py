@@ -82,3 +82,27 @@ def test_unpack_inverts_pack(spark, folder):
     a = {(r["area_id"], r["road_id"]): dict(r["monitor_infos"]) for r in flow.collect()}
     b = {(r["area_id"], r["road_id"]): dict(r["m"]) for r in back.collect()}
     assert a == b
+
+
+def test_field_lookup_map_and_replace(spark):
+    df = spark.createDataFrame([("a=1|b=2|a=3|junk|c=",)], "s string")
+    r = df.select(
+        PK.field_of(F.col("s"), "a").alias("a"),
+        PK.field_of(F.col("s"), "z").alias("z"),
+        PK.as_map(F.col("s")).alias("m"),
+        PK.replace_field(F.col("s"), "a", "9").alias("r"),
+        PK.replace_field(F.col("s"), "z", "9").alias("same"),
+    ).first()
+    assert (r["a"], r["z"]) == ("1", None)
+    assert r["m"] == {"a": "3", "b": "2", "c": ""}
+    assert r["r"] == "a=9|b=2|a=3|junk|c=" and r["same"] == "a=1|b=2|a=3|junk|c="
+
+
+def test_sql_functions(spark):
+    from roadlens.functions.sql import register
+
+    register(spark)
+    r = spark.sql("SELECT concat_string_string(NULL, '7', ':') AS k, remove_random_prefix('3_NATION_0:7') AS u, "
+                  "random_prefix('x', 10) AS s").first()
+    assert r["k"] == "null:7" and r["u"] == "NATION_0:7"
+    assert r["s"].endswith("_x") and 0 <= int(r["s"].split("_")[0]) < 10
