@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.columns import date_hour
 from roadlens.operators.common import bounded_broadcast
+from roadlens.session import shared_root
 
 # One quota row per (date, hour): a year of hours is under 9,000 rows.
 QUOTA_MAX_ROWS = 1_000_000
@@ -75,8 +76,12 @@ def draw(p: DataFrame, quota: DataFrame, seed: int) -> DataFrame:
     needed. The largest quota is a literal bound, which lets Spark run a partial
     top-k (WindowGroupLimit) before the shuffle: each input partition sends at
     most that many cars per hour.
+    The quota table (one row per hour cell) is checkpointed once, so its
+    distinct-count shuffle is not repeated for the bound and the join.
     -> car, date, date_hour
     """
+    shared_root(p.sparkSession)
+    quota = quota.select("date", "hour", "quota").checkpoint()
     top = quota.agg(F.max("quota")).first()[0]
     if not top:
         return p.sparkSession.createDataFrame([], "car string, date date, date_hour string")
@@ -84,7 +89,7 @@ def draw(p: DataFrame, quota: DataFrame, seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(int(seed)), F.col("date_hour"), F.col("car"))
     w = Window.partitionBy("date", "hour").orderBy(h, F.col("car"))
     ranked = cells.withColumn("dr", F.dense_rank().over(w)).where(F.col("dr") <= F.lit(int(top)))
-    q = bounded_broadcast(quota.select("date", "hour", "quota"), QUOTA_MAX_ROWS)
+    q = bounded_broadcast(quota, QUOTA_MAX_ROWS)
     kept = ranked.join(q, ["date", "hour"]).where(F.col("dr") <= F.col("quota"))
     return kept.select("car", "date", "date_hour").distinct()
 

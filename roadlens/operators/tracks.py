@@ -197,19 +197,27 @@ def _next_chunked(p: DataFrame, k: int, chunk_seconds: int) -> DataFrame:
     return j.select("car", "passage_id", "action_time", "monitor_id", *nexts)
 
 
-def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS,
+           hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
     """Per car: its monitors (or (monitor, time) visits) in time order, repeats kept, dated by the last passage.
 
-    Each chunk is sorted on its own (a set, so copies of a passage collapse);
-    the per-car step only orders the chunk list and concatenates it. The track
-    of one car is one value, so its size is bounded by that car's passages.
+    An ordinary car's visits are one sorted set (copies of a passage collapse).
+    A hot car's visits are sorted per chunk, and the per-car step only orders
+    the chunk list and concatenates it. The track of one car is one value, so
+    its size is bounded by that car's passages.
     -> car, date, track
     """
     visit = F.struct("action_time", "passage_id", "monitor_id", "date")
-    rows = p.where(F.col("car").isNotNull()).withColumn("chunk", chunk_of(F.col("action_time"), chunk_seconds))
-    seg = rows.groupBy("car", "chunk").agg(F.array_sort(F.collect_set(visit)).alias("seg"))
-    per_car = seg.groupBy("car").agg(F.array_sort(F.collect_list(F.struct("chunk", "seg"))).alias("segs"))
-    out = per_car.select("car", F.flatten(F.transform("segs", lambda s: s["seg"])).alias("flat"))
+    cold, hot = _split(p, hot_rows)
+    parts = []
+    if cold is not None:
+        parts.append(cold.groupBy("car").agg(F.array_sort(F.collect_set(visit)).alias("flat")))
+    if hot is not None:
+        rows = hot.withColumn("chunk", chunk_of(F.col("action_time"), chunk_seconds))
+        seg = rows.groupBy("car", "chunk").agg(F.array_sort(F.collect_set(visit)).alias("seg"))
+        per_car = seg.groupBy("car").agg(F.array_sort(F.collect_list(F.struct("chunk", "seg"))).alias("segs"))
+        parts.append(per_car.select("car", F.flatten(F.transform("segs", lambda s: s["seg"])).alias("flat")))
+    out = _union(parts)
     if timed:
         track = F.transform(
             "flat", lambda x: F.struct(x["monitor_id"].alias("monitor_id"), x["action_time"].alias("action_time"))

@@ -64,7 +64,7 @@ def test_gaps_and_tracks_exact_across_chunks(spark, chunk, hot_rows):
     p = passages(spark, rows)
     gaps = {r["passage_id"]: (r["prev_monitor_id"], r["gap_seconds"]) for r in TR.passage_gaps(p, chunk, hot_rows).collect()}
     assert gaps == {0: (None, None), 1: ("a", 50), 2: (None, None), 3: ("b", 150), 4: ("c", 0), 5: ("a", 2945)}
-    t = {r["car"]: list(r["track"]) for r in TR.tracks(p, chunk_seconds=chunk).collect()}
+    t = {r["car"]: list(r["track"]) for r in TR.tracks(p, chunk_seconds=chunk, hot_rows=hot_rows).collect()}
     assert t == {"C1": ["a", "b", "c", "c"], "C2": ["a", "x"]}
 
 
@@ -99,3 +99,5 @@ def test_hot_split_equals_plain_on_real_tracks(spark, folder):
     assert rows_of(FN.route_counts(p, route, hot_rows=500)) == plain
     gaps_plain = sorted(rows_of(TR.passage_gaps(p)))
     assert sorted(rows_of(TR.passage_gaps(p, hot_rows=500))) == gaps_plain
+    tracks_plain = sorted(rows_of(TR.tracks(p, timed=True)))
+    assert sorted(rows_of(TR.tracks(p, timed=True, hot_rows=500))) == tracks_plain
