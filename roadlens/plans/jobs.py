@@ -396,3 +396,34 @@ SELECT CAST(task_id AS BIGINT) AS task_id, CAST(count(*) FILTER (WHERE ok) AS BI
        coalesce(map_from_entries(list((monitor_id, bad)) FILTER (WHERE NOT ok)), MAP {{}}) AS abnormal_monitor_camera_infos
 FROM h GROUP BY task_id
 """
+
+_FUNNEL_TASK = _first_valid_sql("route_funnel", "AND len(list_filter(string_split(road_flow, ','), lambda x: trim(x) <> '')) > 0")
+
+ROUTE_FUNNEL_JOB_SQL = """
+WITH r AS (SELECT list_filter(list_transform(string_split(road_flow, ','), lambda x: trim(x)), lambda x: x <> '') AS route,
+                  s, e FROM ({task})),
+t AS (SELECT car, list(monitor_id ORDER BY action_time, passage_id) AS track
+      FROM (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages
+            WHERE car IS NOT NULL AND date BETWEEN (SELECT s FROM r) AND (SELECT e FROM r)) GROUP BY car),
+st AS (SELECT i AS step, list_slice(route, 1, i) AS pre FROM r, range(1, len(route) + 1) g(i)),
+m AS (SELECT step, sum(len(list_filter(range(1, len(track) + 1), lambda j: list_slice(track, j, j + step - 1) = pre)))
+             AS n FROM t, st GROUP BY step),
+c AS (SELECT CAST(st.step AS INTEGER) AS step, array_to_string(st.pre, ',') AS prefix,
+             CAST(coalesce(m.n, 0) AS BIGINT) AS matches FROM st LEFT JOIN m USING (step)),
+l AS (SELECT *, lag(matches) OVER (ORDER BY step) AS prev FROM c)
+SELECT step, prefix, matches,
+       CASE WHEN prev > 0 THEN CAST((200 * matches + prev) // (2 * prev) AS DOUBLE) / 100 END AS rate
+FROM l
+""".format(task=_FUNNEL_TASK)
+
+_FOLLOW_TASK = _first_valid_sql("follow_car")
+
+FOLLOW_CAR_INDEX_JOB_SQL = f"""
+WITH u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages
+           WHERE car IS NOT NULL AND date BETWEEN (SELECT s FROM ({_FOLLOW_TASK})) AND (SELECT e FROM ({_FOLLOW_TASK})))
+SELECT CAST((SELECT task_id FROM ({_FOLLOW_TASK})) AS BIGINT) AS task_id, monitor_id,
+       strftime(time_bucket(INTERVAL 5 MINUTE, action_time), '%Y-%m-%d %H:%M') || '~'
+           || strftime(time_bucket(INTERVAL 5 MINUTE, action_time) + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M') AS range_time,
+       list({{'car': car, 'action_time': action_time}} ORDER BY action_time, car, passage_id) AS cars
+FROM u GROUP BY monitor_id, time_bucket(INTERVAL 5 MINUTE, action_time)
+"""

@@ -202,3 +202,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY monitor_id ORDER BY speed DESC,
 SELECT monitor_id, CAST(rk AS INTEGER) AS rank, passage_id, date, camera_id, car, action_time, speed, road_id
 FROM r WHERE rk <= 10
 """
+
+NETWORK_HEALTH_DAILY_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM passages),
+reg AS (SELECT monitor_id, list_sort(list_distinct(list(camera_id))) AS ids FROM monitor_cameras GROUP BY monitor_id),
+seen AS (SELECT date, monitor_id, list_distinct(list(camera_id) FILTER (WHERE camera_id IS NOT NULL)) AS ids
+         FROM passages GROUP BY date, monitor_id),
+h AS (SELECT d.date, r.monitor_id, len(r.ids) AS n_reg,
+             CASE WHEN s.monitor_id IS NULL THEN r.ids
+                  WHEN len(coalesce(s.ids, [])) = len(r.ids) THEN []
+                  ELSE list_sort(list_filter(r.ids, lambda x: NOT list_contains(coalesce(s.ids, []), x))) END AS bad,
+             (s.monitor_id IS NOT NULL AND len(coalesce(s.ids, [])) = len(r.ids)) AS ok
+      FROM d CROSS JOIN reg r LEFT JOIN seen s ON s.date = d.date AND s.monitor_id = r.monitor_id)
+SELECT date, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS normal_monitor_count,
+       CAST(coalesce(sum(n_reg - len(bad)), 0) AS BIGINT) AS normal_camera_count,
+       CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS abnormal_monitor_count,
+       CAST(coalesce(sum(len(bad)), 0) AS BIGINT) AS abnormal_camera_count,
+       coalesce(map_from_entries(list((monitor_id, bad)) FILTER (WHERE NOT ok)), MAP {}) AS abnormal_monitor_camera_infos
+FROM h GROUP BY date
+"""

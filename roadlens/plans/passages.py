@@ -124,3 +124,30 @@ SELECT log_id, dd AS date,
        CASE WHEN length(a) < 2 THEN lpad(a, 2, '0') ELSE a END AS area_id
 FROM p WHERE ts IS NOT NULL AND (s IS NULL OR sp IS NOT NULL) AND (d IS NULL OR dd IS NOT NULL)
 """
+
+PASSAGE_INGEST_JOB_SQL = NORMALIZE_PASSAGES_SQL
+
+FILTER_CARS_SQL = """
+WITH t AS (SELECT task_id, list_filter(list_transform(string_split(trim(json_extract_string(task_param, '$.cars[0]')), ','),
+                                                     lambda x: trim(x)), lambda x: x <> '') AS cars
+           FROM tasks WHERE json_valid(task_param)),
+c AS (SELECT cars FROM t WHERE len(cars) > 0 ORDER BY task_id LIMIT 1)
+SELECT * FROM passages
+WHERE date BETWEEN DATE '2024-03-05' AND DATE '2024-03-20' AND list_contains((SELECT cars FROM c), car)
+"""
+
+_DATE = ("CASE WHEN regexp_full_match(trim(json_extract_string(task_param, '$.{k}[0]')), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+         " THEN TRY_CAST(trim(json_extract_string(task_param, '$.{k}[0]')) AS DATE) END")
+_INT = ("CASE WHEN regexp_full_match(trim(json_extract_string(task_param, '$.{k}[0]')), '[+-]?[0-9]+')"
+        " THEN TRY_CAST(trim(json_extract_string(task_param, '$.{k}[0]')) AS INTEGER) END")
+_LIST = ("list_filter(list_transform(string_split(trim(json_extract_string(task_param, '$.{k}[0]')), ','),"
+         " lambda x: trim(x)), lambda x: x <> '')")
+
+TASK_PARAMS_SQL = f"""
+WITH v AS (SELECT task_id, task_type, CASE WHEN json_valid(task_param) THEN task_param END AS task_param FROM tasks)
+SELECT task_id, task_type, {_DATE.format(k='startDate')} AS start_date, {_DATE.format(k='endDate')} AS end_date,
+       {_INT.format(k='topNum')} AS top_num, {_INT.format(k='extractNum')} AS extract_num,
+       {_LIST.format(k='roadFlow')} AS road_flow, {_LIST.format(k='cars')} AS cars,
+       trim(json_extract_string(task_param, '$.areaName[0]')) AS area_name
+FROM v
+"""

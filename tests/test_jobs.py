@@ -137,7 +137,8 @@ def test_follow_candidates_brute_force(spark):
     assert got == {("T", c): len(ms) for c, ms in brute.items() if len(ms) >= 3}
 
 
-@pytest.mark.parametrize("name", ["monitor_report_job", "sink_results", "top_roads_job", "all_tasks_monitor_state"])
+@pytest.mark.parametrize("name", ["monitor_report_job", "sink_results", "top_roads_job", "all_tasks_monitor_state",
+                                  "route_funnel_job", "follow_car_index_job"])
 def test_jobs_match_sql(spark, folder, name):
     from tests.oracle import assert_same, duck
 

@@ -16,6 +16,7 @@ CASES = [
     ("top_speeding_monitors", PM.TOP_SPEEDING_MONITORS_SQL),
     ("speeding_monitor_passages", PM.SPEEDING_MONITOR_PASSAGES_SQL),
     ("fastest_passages", PM.FASTEST_PASSAGES_SQL),
+    ("network_health_daily", PM.NETWORK_HEALTH_DAILY_SQL),
 ]
 
 

@@ -17,6 +17,8 @@ CASES = [
     ("watchlist_history_hits", PP.WATCHLIST_HISTORY_HITS_SQL),
     ("batch_congestion", PP.BATCH_CONGESTION_SQL),
     ("normalize_passages", PP.NORMALIZE_PASSAGES_SQL),
+    ("filter_cars", PP.FILTER_CARS_SQL),
+    ("task_params", PP.TASK_PARAMS_SQL),
 ]
 
 
