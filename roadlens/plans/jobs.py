@@ -427,3 +427,13 @@ SELECT CAST((SELECT task_id FROM ({_FOLLOW_TASK})) AS BIGINT) AS task_id, monito
        list({{'car': car, 'action_time': action_time}} ORDER BY action_time, car, passage_id) AS cars
 FROM u GROUP BY monitor_id, time_bucket(INTERVAL 5 MINUTE, action_time)
 """
+
+SINK_UPSERT_INDEX_SQL = """
+WITH u AS (SELECT DISTINCT monitor_id, car, action_time FROM passages
+           WHERE car IS NOT NULL AND (date <= DATE '2024-03-15' OR date >= DATE '2024-03-14'))
+SELECT CAST(1 AS BIGINT) AS task_id, monitor_id,
+       strftime(time_bucket(INTERVAL 5 MINUTE, action_time), '%Y-%m-%d %H:%M') || '~'
+           || strftime(time_bucket(INTERVAL 5 MINUTE, action_time) + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M') AS range_time,
+       list({'car': car, 'action_time': action_time} ORDER BY action_time, car) AS cars
+FROM u GROUP BY monitor_id, time_bucket(INTERVAL 5 MINUTE, action_time)
+"""

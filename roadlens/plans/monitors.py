@@ -221,3 +221,7 @@ SELECT date, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS normal_monitor_count,
        coalesce(map_from_entries(list((monitor_id, bad)) FILTER (WHERE NOT ok)), MAP {}) AS abnormal_monitor_camera_infos
 FROM h GROUP BY date
 """
+
+SCAN_PASSAGES_SQL = "SELECT * FROM passages"
+
+SCAN_REGISTRY_SQL = "SELECT DISTINCT monitor_id, camera_id FROM monitor_cameras"

@@ -138,7 +138,7 @@ def test_follow_candidates_brute_force(spark):
 
 
 @pytest.mark.parametrize("name", ["monitor_report_job", "sink_results", "top_roads_job", "all_tasks_monitor_state",
-                                  "route_funnel_job", "follow_car_index_job"])
+                                  "route_funnel_job", "follow_car_index_job", "sink_upsert_index"])
 def test_jobs_match_sql(spark, folder, name):
     from tests.oracle import assert_same, duck
 

@@ -4,6 +4,8 @@ from roadlens.plans import monitors as PM
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("scan_passages", PM.SCAN_PASSAGES_SQL),
+    ("scan_registry", PM.SCAN_REGISTRY_SQL),
     ("monitor_summary", PM.MONITOR_SUMMARY_SQL),
     ("registry_summary", PM.REGISTRY_SUMMARY_SQL),
     ("monitor_health", PM.MONITOR_HEALTH_SQL),
