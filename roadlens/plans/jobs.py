@@ -64,8 +64,7 @@ def _task(tables: Tables, task_id: int, task_type: str) -> TK.TaskSpec:
 
 
 def _write(store: ResultStore, tables: dict[str, DataFrame], task_id: int) -> dict[str, DataFrame]:
-    for name, df in tables.items():
-        store.write(df, name, task_id)
+    store.write_all(tables, task_id)
     return {name: store.read(name).where(F.col("task_id") == task_id) for name in tables}
 
 
