@@ -8,14 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.common import in_dates
+from roadlens.operators.common import in_dates as in_dates
 from roadlens.schema import DETAIL_COLUMNS
 
 # Literal plate lists up to this size become an IN filter pushed into the scan; longer ones a semi-join.
 INLINE_PLATES_MAX = 10_000
 
-__all__ = ["in_dates", "for_cars", "at_monitors", "details"]
-
 
 def for_cars(p: DataFrame, start, end, cars: Sequence[str] | DataFrame) -> DataFrame:
     """Rows in [start, end] (on date) whose car equals a listed plate exactly; NULL never matches.
