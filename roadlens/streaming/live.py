@@ -34,17 +34,25 @@ WINDOW_KEY = ["window_start", "monitor_id"]
 
 
 def window_totals(records: DataFrame, clock: str = "event", watermark: str | None = None,
-                  size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+                  size: str = WINDOW, slide: str = SLIDE, dedup_within: str | None = None) -> DataFrame:
     """-> window_start, window_end, monitor_id, speed_sum, car_count over a stream of parsed records.
 
     ``clock='event'`` windows on action_time and counts a repeated message
     (identical value) once; ``clock='arrival'`` windows on the message's
     arrival time and counts every message, as a processing-time job would.
+
+    Without a watermark, repeated messages are recognised for the whole run,
+    which keeps every distinct value in state. ``dedup_within`` (for example
+    '10 minutes') bounds that state: a copy is recognised when it arrives
+    within that time of the original (an arrival-time watermark), and no
+    record is dropped for a late action_time.
     """
     if clock == "event":
         t = "action_time"
         if watermark:
             records = records.withWatermark(t, watermark).dropDuplicatesWithinWatermark(["value"])
+        elif dedup_within:
+            records = records.withWatermark("arrival_time", dedup_within).dropDuplicatesWithinWatermark(["value"])
         else:
             records = records.dropDuplicates(["value"])
     elif clock == "arrival":
@@ -153,19 +161,21 @@ class LiveRun:
             q.stop()
 
 
-def start_live(messages: DataFrame, watchlist_path: str, root: str, trigger: str | None = TRIGGER) -> LiveRun:
+def start_live(messages: DataFrame, watchlist_path: str, root: str, trigger: str | None = TRIGGER,
+               dedup_within: str | None = None) -> LiveRun:
     """Start the live job: window totals, watchlist alerts and the quarantine of malformed messages.
 
     Each query has its own checkpoint under ``root``; starting again with the
     same ``root`` resumes every query where it stopped, so no message is lost
     or counted twice across a restart. ``trigger=None`` processes what is
-    available and stops (for replays and tests).
+    available and stops (for replays and tests). ``dedup_within`` bounds the
+    state kept to recognise re-sent messages (see ``window_totals``).
     """
     paths = LivePaths(root)
     parsed = parse(messages)
     records = valid(parsed)
     queries = {
-        "congestion": start_changelog(window_totals(records), paths, "congestion", trigger),
+        "congestion": start_changelog(window_totals(records, dedup_within=dedup_within), paths, "congestion", trigger),
         "alerts": start_alerts(records, watchlist_path, paths, "alerts", trigger),
         "malformed": start_files(malformed(parsed), paths, "malformed", "append", trigger),
     }

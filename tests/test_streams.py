@@ -84,3 +84,13 @@ def test_watchlist_edit_applies_from_next_batch(spark, tmp_path):
     LV.start_alerts(records, str(watch_dir), paths, trigger=None).awaitTermination()
     got = sorted(r["msg_offset"] for r in LV.read_alerts(spark, paths).collect())
     assert got == [1, 3]
+
+
+def test_bounded_dedup_equals_exact_on_this_feed(spark, folder, tmp_path):
+    records = FD.valid(FD.parse(FD.subscribe(spark, PS.TOPICS, f"{folder}/feed_messages*.parquet")))
+    paths = LV.LivePaths(str(tmp_path / "run"))
+    LV.start_changelog(LV.window_totals(records, dedup_within="10 minutes"), paths, "c", trigger=None).awaitTermination()
+    got = sorted(tuple(r) for r in LV.read_changelog(spark, paths, "c").select(
+        "window_start", "window_end", "monitor_id", "speed_sum", "car_count").collect())
+    want = sorted(tuple(r) for r in PS.stream_congestion(spark, folder).collect())
+    assert got == want
