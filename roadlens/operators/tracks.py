@@ -238,8 +238,10 @@ def copresence(p: DataFrame, minutes: int = 5, visits: str = "all") -> DataFrame
     """
     rows = p.where(F.col("car").isNotNull())
     if visits == "last":
-        latest = rows.groupBy("car", "monitor_id").agg(F.max(F.struct("action_time", "passage_id")).alias("l"))
-        rows = latest.select("car", "monitor_id", F.col("l.action_time").alias("action_time"), F.col("l.passage_id").alias("passage_id"))
+        # Only (car, action_time) of the latest visit is listed; passages tied on the latest time give the
+        # same entry, so the latest time alone (a hash aggregate) identifies it.
+        rows = rows.groupBy("car", "monitor_id").agg(F.max("action_time").alias("action_time")).withColumn(
+            "passage_id", F.lit(None).cast("long"))
     elif visits != "all":
         raise ValueError(f"visits must be 'all' or 'last', not {visits!r}")
     start = five_minute_start(F.col("action_time"), minutes)

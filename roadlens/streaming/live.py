@@ -143,8 +143,8 @@ def start_alerts(records: DataFrame, watchlist_path: str, paths: LivePaths, name
 
 
 def read_alerts(spark: SparkSession, paths: LivePaths, name: str = "alerts") -> DataFrame:
-    """Alerts once per message (a replayed micro-batch may have written a message's alert twice)."""
-    return spark.read.parquet(paths.out(name)).dropDuplicates(MESSAGE_KEY).select(*ALERT_COLUMNS)
+    """Alerts once per message: a replayed micro-batch writes identical rows, which ``distinct`` removes."""
+    return spark.read.parquet(paths.out(name)).select(*ALERT_COLUMNS).distinct()
 
 
 @dataclass
