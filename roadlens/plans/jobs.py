@@ -171,9 +171,9 @@ def passage_ingest(spark: SparkSession, raw: DataFrame, store: ResultStore) -> J
     return JobResult(stored, {"passages": stored, "passage_rejects": store.read("passage_rejects")})
 
 
-def monitor_report_tasks(tables: Tables) -> tuple[DataFrame, DataFrame]:
+def monitor_report_tasks(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runnable monitor_report tasks (task_id, start_date, end_date) and skipped ones (task_id, reason)."""
-    d = TK.validity(tables.tasks).where(F.col("task_type") == "monitor_report")
+    d = TK.validity(tasks).where(F.col("task_type") == "monitor_report")
     ok = F.col("json_ok") & F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (
         F.col("start_date") <= F.col("end_date")
     )
@@ -190,7 +190,7 @@ def all_monitor_states(tables: Tables) -> tuple[DataFrame, DataFrame]:
     (tasks x days rows, no range join), so the fact table is scanned once for
     all tasks. -> (states: task_id + totals, skipped: task_id, reason)
     """
-    runnable, skipped = monitor_report_tasks(tables)
+    runnable, skipped = monitor_report_tasks(tables.tasks)
     lo, hi = runnable.agg(F.min("start_date"), F.max("end_date")).first()
     empty = tables.spark.createDataFrame(
         [], "task_id long, normal_monitor_count long, normal_camera_count long, abnormal_monitor_count long, "

@@ -143,3 +143,22 @@ def test_jobs_match_sql(spark, folder, name):
     from tests.oracle import assert_same, duck
 
     assert_same(getattr(J, name)(spark, folder), duck(folder), getattr(J, f"{name.upper()}_SQL"))
+
+
+def test_skipped_tasks_are_reported(spark, tmp_path):
+    # made-up task rows: one runnable, three that cannot run
+    rows = [
+        (1, "monitor_report", '{"startDate": ["2024-03-01"], "endDate": ["2024-03-02"], "topNum": ["5"]}'),
+        (2, "monitor_report", '{"startDate": ["2024-03-05"], "endDate": ["2024-03-01"]}'),
+        (3, "monitor_report", '{"startDate": ["2024-03-05"'),
+        (4, "monitor_report", None),
+        (5, "car_sample", '{"startDate": ["2024-03-01"], "endDate": ["2024-03-02"], "extractNum": ["5"]}'),
+    ]
+    tasks = spark.createDataFrame(
+        [(i, f"t{i}", "x", None, None, ty, "new", js) for i, ty, js in rows],
+        "task_id long, task_name string, create_time string, start_time string, finish_time string, "
+        "task_type string, task_status string, task_param string")
+    runnable, skipped = J.monitor_report_tasks(tasks)
+    assert [r["task_id"] for r in runnable.collect()] == [1]
+    got = {r["task_id"]: r["reason"] for r in skipped.collect()}
+    assert set(got) == {2, 3, 4} and all(got.values())

@@ -100,3 +100,11 @@ def test_missing_watchlist_is_an_error(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         read_watchlist(spark, str(tmp_path / "no_such_list.parquet"))
+
+
+def test_accepted_and_rejected_lines_partition_the_log(spark, folder):
+    accepted = {r["log_id"] for r in PP.normalize_passages(spark, folder).select("log_id").collect()}
+    rejected = {r["log_id"]: r["reason"] for r in PP.normalize_rejects(spark, folder).collect()}
+    every = {r["log_id"] for r in spark.read.parquet(f"{folder}/passage_log.parquet").select("log_id").collect()}
+    assert accepted | set(rejected) == every and not accepted & set(rejected)
+    assert all(rejected.values())

@@ -78,3 +78,12 @@ def test_approx_counts_within_tolerance(spark, folder):
     approx = {(r["date"], r["hour"]): r["cars"] for r in PS.hourly_distinct_cars_approx(spark, folder).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[k] - v) <= 0.1 * v for k, v in exact.items())
+
+
+def test_monitor_approx_counts_within_tolerance(spark, folder):
+    p = spark.read.parquet(f"{folder}/passages.parquet").where("car is not null")
+    exact = {(r["monitor_id"], r["date"]): r["n"] for r in p.groupBy("monitor_id", F.to_date("action_time").alias("date"))
+             .agg(F.count_distinct("car").alias("n")).collect()}
+    approx = {(r["monitor_id"], r["date"]): r["cars"] for r in PS.monitor_distinct_cars_approx(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[k] - v) <= 0.1 * v for k, v in exact.items())
