@@ -57,6 +57,7 @@ def test_parse_rules(spark):
 
 
 def test_watchlist_edit_applies_from_next_batch(spark, tmp_path):
+    # made-up feed messages and watchlist plates, landed in two batches
     feed_dir = tmp_path / "feed"
     watch_dir = tmp_path / "watch"
     schema = "topic string, kafka_partition int, msg_offset long, arrival_time timestamp, value string"
