@@ -197,6 +197,32 @@ def _next_chunked(p: DataFrame, k: int, chunk_seconds: int) -> DataFrame:
     return j.select("car", "passage_id", "action_time", "monitor_id", *nexts)
 
 
+def track_steps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+    """A car's track as rows: one per passage with its position (step, from 1) in the car's time order.
+
+    The long form of ``tracks`` for cars whose track is too long to hold as one
+    value. Ordinary cars are numbered in one window each. A hot car is numbered
+    per time chunk, and each chunk's numbers are shifted by the passages of the
+    car's earlier chunks (a running sum over the small per-chunk count table),
+    so no task ever orders a whole hot car.
+    -> car, step, passage_id, action_time, monitor_id, date
+    """
+    cold, hot = _split(p, hot_rows)
+    cols = ["car", "step", "passage_id", "action_time", "monitor_id", "date"]
+    parts = []
+    if cold is not None:
+        v = cold.select("car", "passage_id", "action_time", "monitor_id", "date").distinct()
+        parts.append(v.withColumn("step", F.row_number().over(_car_window()).cast("long")).select(*cols))
+    if hot is not None:
+        v = chunked_visits(hot, chunk_seconds, extra=("date",))
+        v = v.withColumn("pos", F.row_number().over(_chunk_window()))
+        sizes = v.groupBy("car", "chunk").agg(F.count(F.lit(1)).alias("n"))
+        before = Window.partitionBy("car").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select("car", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+        parts.append(v.join(offsets, ["car", "chunk"]).withColumn("step", F.col("offset") + F.col("pos")).select(*cols))
+    return _union(parts)
+
+
 def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS,
            hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
     """Per car: its monitors (or (monitor, time) visits) in time order, repeats kept, dated by the last passage.

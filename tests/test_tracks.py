@@ -101,3 +101,14 @@ def test_hot_split_equals_plain_on_real_tracks(spark, folder):
     assert sorted(rows_of(TR.passage_gaps(p, hot_rows=500))) == gaps_plain
     tracks_plain = sorted(rows_of(TR.tracks(p, timed=True)))
     assert sorted(rows_of(TR.tracks(p, timed=True, hot_rows=500))) == tracks_plain
+
+
+@pytest.mark.parametrize("chunk,hot_rows", [(3600, 1_000_000), (3600, 0), (60, 0), (86400, 500)])
+def test_track_steps_number_each_car_in_time_order(spark, folder, chunk, hot_rows):
+    p = spark.read.parquet(f"{folder}/passages.parquet")
+    steps = TR.track_steps(p, chunk, hot_rows)
+    got = {}
+    for r in steps.collect():
+        got.setdefault(r["car"], {})[r["step"]] = r["monitor_id"]
+    arrays = {r["car"]: list(r["track"]) for r in TR.tracks(p).collect()}
+    assert {car: [m[i] for i in range(1, len(m) + 1)] for car, m in got.items()} == arrays
