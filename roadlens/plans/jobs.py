@@ -54,8 +54,9 @@ def _tag(df: DataFrame, task_id: int) -> DataFrame:
     return df.select(F.lit(task_id).cast("long").alias("task_id"), *df.columns)
 
 
-def _task(tables: Tables, task_id: int, task_type: str) -> TK.TaskSpec:
-    spec = TK.fetch(tables.tasks, task_id)
+def _task(tables: Tables, task: int | TK.TaskSpec, task_type: str) -> TK.TaskSpec:
+    spec = task if isinstance(task, TK.TaskSpec) else TK.fetch(tables.tasks, task)
+    task_id = spec.task_id
     if spec.task_type != task_type:
         raise ValueError(f"task {task_id} is a {spec.task_type} task, not {task_type}")
     if spec.start_date is None or spec.end_date is None or spec.start_date > spec.end_date:
@@ -68,9 +69,10 @@ def _write(store: ResultStore, tables: dict[str, DataFrame], task_id: int) -> di
     return {name: store.read(name).where(F.col("task_id") == task_id) for name in tables}
 
 
-def monitor_report(tables: Tables, task_id: int, store: ResultStore) -> JobResult:
+def monitor_report(tables: Tables, task_id: int | TK.TaskSpec, store: ResultStore) -> JobResult:
     """Health totals, busiest monitors and their passages, fastest passages at the top speeding monitors."""
     spec = _task(tables, task_id, "monitor_report")
+    task_id = spec.task_id
     if not spec.top_num or spec.top_num <= 0:
         raise ValueError(f"task {task_id} needs a positive topNum")
     p = in_dates(tables.passages, spec.start_date, spec.end_date)
@@ -97,9 +99,10 @@ def monitor_report(tables: Tables, task_id: int, store: ResultStore) -> JobResul
     return JobResult(result, written)
 
 
-def car_sample(tables: Tables, task_id: int, store: ResultStore, seed: int = 42) -> JobResult:
+def car_sample(tables: Tables, task_id: int | TK.TaskSpec, store: ResultStore, seed: int = 42) -> JobResult:
     """A seeded, time-stratified sample of cars, all their in-range passages and their tracks."""
     spec = _task(tables, task_id, "car_sample")
+    task_id = spec.task_id
     if not spec.extract_num or spec.extract_num <= 0:
         raise ValueError(f"task {task_id} needs a positive extractNum")
     p = in_dates(tables.passages, spec.start_date, spec.end_date).where(F.col("car").isNotNull())
@@ -123,9 +126,10 @@ def car_sample(tables: Tables, task_id: int, store: ResultStore, seed: int = 42)
     return JobResult(result, written)
 
 
-def follow_car_index(tables: Tables, task_id: int, store: ResultStore) -> JobResult:
+def follow_car_index(tables: Tables, task_id: int | TK.TaskSpec, store: ResultStore) -> JobResult:
     """Timed tracks of every car and the five-minute co-presence index, merged into the stored index."""
     spec = _task(tables, task_id, "follow_car")
+    task_id = spec.task_id
     p = in_dates(tables.passages, spec.start_date, spec.end_date)
     index = _tag(TR.copresence(p), task_id)
     track = _tag(TR.tracks(p, timed=True).select("date", "car", "track"), task_id)
@@ -134,9 +138,10 @@ def follow_car_index(tables: Tables, task_id: int, store: ResultStore) -> JobRes
     return JobResult(index, written)
 
 
-def top_roads(tables: Tables, task_id: int, areas: DataFrame, n: int = 3, echo: bool = True) -> JobResult:
+def top_roads(tables: Tables, task_id: int | TK.TaskSpec, areas: DataFrame, n: int = 3, echo: bool = True) -> JobResult:
     """The ``n`` busiest roads of each named area with per-monitor counts and a flow grade; shown on the console."""
     spec = _task(tables, task_id, "top_roads")
+    task_id = spec.task_id
     p = in_dates(tables.passages, spec.start_date, spec.end_date).where(F.col("road_id").isNotNull())
     named = A.with_area(unique_passages(p, ["area_id", "road_id", "monitor_id"]), areas, "inner")
     result = A.top_roads(A.road_flow(named), n)
@@ -145,9 +150,10 @@ def top_roads(tables: Tables, task_id: int, areas: DataFrame, n: int = 3, echo:
     return JobResult(result, {})
 
 
-def route_funnel(tables: Tables, task_id: int, echo: bool = True) -> JobResult:
+def route_funnel(tables: Tables, task_id: int | TK.TaskSpec, echo: bool = True) -> JobResult:
     """Prefix occurrence counts and step conversion along the task's route; shown on the console."""
     spec = _task(tables, task_id, "route_funnel")
+    task_id = spec.task_id
     if not spec.road_flow:
         raise ValueError(f"task {task_id} lists no roadFlow checkpoints")
     p = in_dates(tables.passages, spec.start_date, spec.end_date)
@@ -222,8 +228,8 @@ def _store(spark: SparkSession, label: str) -> ResultStore:
     return ResultStore(spark, new_run_dir(spark, label))
 
 
-def _first_valid(tables: Tables, task_type: str) -> int:
-    return TK.first_task(tables.tasks, task_type, valid=True).task_id
+def _first_valid(tables: Tables, task_type: str) -> TK.TaskSpec:
+    return TK.first_task(tables.tasks, task_type, valid=True)
 
 
 def monitor_report_job(spark: SparkSession, root: str) -> DataFrame:
