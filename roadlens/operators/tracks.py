@@ -5,7 +5,9 @@ passages and are ordered in one window per car. A few plates are hot (the
 unread-plate placeholder holds a few percent of all rows) and would put all
 their rows into one task, so a cheap per-plate count first finds the plates
 with more than ``HOT_CAR_ROWS`` passages and only those are ordered in
-*chunks*: the passages of one car within one time slice (an hour by default).
+*chunks*: the passages of one car within one time slice. A plate's slice width
+follows from its count and time span so that a chunk holds about
+``HOT_CHUNK_ROWS`` passages (at most an hour, at least a second).
 Chunks are windowed independently, and what crosses a chunk boundary (the last
 passage of the previous chunk, the first passages of the next ones) comes from
 a small per-chunk table with one row per (car, chunk). Results are exact for
@@ -29,28 +31,50 @@ HOT_CAR_ROWS = 1_000_000
 HOT_CARS_MAX = 100_000
 
 
-def hot_cars(p: DataFrame, threshold: int = HOT_CAR_ROWS) -> list[str] | None:
-    """Plates with more than ``threshold`` passages (copies included), or None when they exceed HOT_CARS_MAX.
+# A hot car's chunks are sized to hold about this many passages (never wider than chunk_seconds, never under 1 s).
+HOT_CHUNK_ROWS = 1_000_000
 
-    One partial aggregate per plate; at most HOT_CARS_MAX + 1 plates reach the driver.
+
+def hot_cars(p: DataFrame, threshold: int = HOT_CAR_ROWS) -> list | None:
+    """Plates with more than ``threshold`` passages (copies included), with their count and time span.
+
+    One partial aggregate per plate; at most HOT_CARS_MAX + 1 rows reach the
+    driver. None when there are more hot plates than that.
+    -> rows of (car, n, lo, hi) with lo/hi the first and last epoch second
     """
-    counts = p.where(F.col("car").isNotNull()).groupBy("car").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.where(F.col("n") > F.lit(threshold)).select("car").limit(HOT_CARS_MAX + 1).collect()
+    secs = F.unix_seconds("action_time")
+    counts = p.where(F.col("car").isNotNull()).groupBy("car").agg(
+        F.count(F.lit(1)).alias("n"), F.min(secs).alias("lo"), F.max(secs).alias("hi")
+    )
+    rows = counts.where(F.col("n") > F.lit(threshold)).limit(HOT_CARS_MAX + 1).collect()
     if len(rows) > HOT_CARS_MAX:
         return None
-    return sorted(r["car"] for r in rows)
+    return sorted(rows, key=lambda r: r["car"])
+
+
+def _chunk_width(n: int, lo: int, hi: int, chunk_seconds: int) -> int:
+    """Seconds per chunk so that a car's chunks hold about HOT_CHUNK_ROWS passages each."""
+    span = max(1, hi - lo + 1)
+    return max(1, min(chunk_seconds, span * HOT_CHUNK_ROWS // max(1, n)))
 
 
-def _split(p: DataFrame, threshold: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """(ordinary cars' passages, hot cars' passages); either may be None when empty."""
+def _split(p: DataFrame, threshold: int, chunk_seconds: int = CHUNK_SECONDS) -> tuple[DataFrame | None, DataFrame | None]:
+    """(ordinary cars' passages, hot cars' passages with a ``width`` column); either may be None.
+
+    The per-plate chunk widths ride a broadcast of the hot-plate table, whose
+    size is bounded by HOT_CARS_MAX.
+    """
     hot = hot_cars(p, threshold)
     rows = p.where(F.col("car").isNotNull())
     if hot is None:
-        return None, rows
+        return None, rows.withColumn("width", F.lit(chunk_seconds).cast("long"))
     if not hot:
         return rows, None
-    is_hot = F.col("car").isin(hot)
-    return rows.where(~is_hot), rows.where(is_hot)
+    widths = p.sparkSession.createDataFrame(
+        [(r["car"], _chunk_width(r["n"], r["lo"], r["hi"], chunk_seconds)) for r in hot], "car string, width long"
+    )
+    hot_list = F.broadcast(widths)
+    return rows.join(hot_list.select("car"), "car", "left_anti"), rows.join(hot_list, "car")
 
 
 def _union(parts: list[DataFrame | None]) -> DataFrame:
@@ -70,19 +94,24 @@ def _car_window() -> Window:
     return Window.partitionBy("car").orderBy("action_time", "passage_id")
 
 
-def chunk_of(ts: Column, seconds: int = CHUNK_SECONDS) -> Column:
-    return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")
+def chunk_of(ts: Column, seconds: int | Column = CHUNK_SECONDS) -> Column:
+    width = seconds if isinstance(seconds, Column) else F.lit(seconds)
+    return F.floor(F.unix_seconds(ts) / width).cast("long")
 
 
 def chunked_visits(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Passages with a car, each once, hash-partitioned by (car, chunk).
 
+    The chunk width is the row's ``width`` column when present (set per hot
+    plate by ``_split``), else ``chunk_seconds``.
+
     The explicit repartition is the only shuffle: de-duplication and the
     per-chunk windows that follow are satisfied by that partitioning.
     -> car, chunk, passage_id, action_time, monitor_id, extra...
     """
     cols = ["car", "passage_id", "action_time", "monitor_id", *extra]
-    rows = p.where(F.col("car").isNotNull()).select(*cols).withColumn("chunk", chunk_of(F.col("action_time"), chunk_seconds))
+    width = F.col("width") if "width" in p.columns else F.lit(chunk_seconds)
+    rows = p.where(F.col("car").isNotNull()).select(*cols, chunk_of(F.col("action_time"), width).alias("chunk"))
     return rows.repartition("car", "chunk").distinct()
 
 
@@ -97,7 +126,7 @@ def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: in
     passages are windowed per time chunk and stitched across chunk boundaries.
     -> passage_id, car, monitor_id, action_time, prev_monitor_id, prev_time
     """
-    cold, hot = _split(p, hot_rows)
+    cold, hot = _split(p, hot_rows, chunk_seconds)
     parts = []
     if cold is not None:
         w = _car_window()
@@ -152,7 +181,7 @@ def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS, hot_rows
     least one passage, so the heads of the next k chunks always suffice.
     -> car, passage_id, action_time, monitor_id, next_1..next_k
     """
-    cold, hot = _split(p, hot_rows)
+    cold, hot = _split(p, hot_rows, chunk_seconds)
     parts = []
     if cold is not None:
         w = _car_window()
@@ -207,7 +236,7 @@ def track_steps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int
     so no task ever orders a whole hot car.
     -> car, step, passage_id, action_time, monitor_id, date
     """
-    cold, hot = _split(p, hot_rows)
+    cold, hot = _split(p, hot_rows, chunk_seconds)
     cols = ["car", "step", "passage_id", "action_time", "monitor_id", "date"]
     parts = []
     if cold is not None:
@@ -234,12 +263,12 @@ def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS
     -> car, date, track
     """
     visit = F.struct("action_time", "passage_id", "monitor_id", "date")
-    cold, hot = _split(p, hot_rows)
+    cold, hot = _split(p, hot_rows, chunk_seconds)
     parts = []
     if cold is not None:
         parts.append(cold.groupBy("car").agg(F.array_sort(F.collect_set(visit)).alias("flat")))
     if hot is not None:
-        rows = hot.withColumn("chunk", chunk_of(F.col("action_time"), chunk_seconds))
+        rows = hot.withColumn("chunk", chunk_of(F.col("action_time"), F.col("width")))
         seg = rows.groupBy("car", "chunk").agg(F.array_sort(F.collect_set(visit)).alias("seg"))
         per_car = seg.groupBy("car").agg(F.array_sort(F.collect_list(F.struct("chunk", "seg"))).alias("segs"))
         parts.append(per_car.select("car", F.flatten(F.transform("segs", lambda s: s["seg"])).alias("flat")))

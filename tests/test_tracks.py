@@ -112,3 +112,11 @@ def test_track_steps_number_each_car_in_time_order(spark, folder, chunk, hot_row
         got.setdefault(r["car"], {})[r["step"]] = r["monitor_id"]
     arrays = {r["car"]: list(r["track"]) for r in TR.tracks(p).collect()}
     assert {car: [m[i] for i in range(1, len(m) + 1)] for car, m in got.items()} == arrays
+
+
+def test_hot_chunk_width_targets_rows_per_chunk():
+    month = 30 * 86400
+    assert TR._chunk_width(10**5, 0, month, 3600) == 3600
+    assert TR._chunk_width(10**10, 0, month, 3600) == month * TR.HOT_CHUNK_ROWS // 10**10
+    assert TR._chunk_width(10**13, 0, month, 3600) == 1
+    assert TR._chunk_width(5, 7, 7, 3600) == 1
