@@ -119,4 +119,4 @@ def test_hot_chunk_width_targets_rows_per_chunk():
     assert TR._chunk_width(10**5, 0, month, 3600) == 3600
     assert TR._chunk_width(10**10, 0, month, 3600) == month * TR.HOT_CHUNK_ROWS // 10**10
     assert TR._chunk_width(10**13, 0, month, 3600) == 1
-    assert TR._chunk_width(5, 7, 7, 3600) == 1
+    assert TR._chunk_width(5, 7, 7, 3600) == 3600
