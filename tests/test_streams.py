@@ -95,3 +95,32 @@ def test_bounded_dedup_equals_exact_on_this_feed(spark, folder, tmp_path):
         "window_start", "window_end", "monitor_id", "speed_sum", "car_count").collect())
     want = sorted(tuple(r) for r in PS.stream_congestion(spark, folder).collect())
     assert got == want
+
+
+def test_late_row_dropped_only_with_watermark(spark, tmp_path):
+    # made-up feed messages: batch 2 carries a record ten minutes older than batch 1's
+    tab = "\t"
+    schema = "topic string, kafka_partition int, msg_offset long, arrival_time timestamp, value string"
+
+    def message(offset, minute):
+        value = tab.join(["2024-03-30", "0007", "00001", f"P{offset}", f"2024-03-30 08:{minute:02d}:05", "50", "1", "05"])
+        return ("checkpoint_feed_north", 0, offset, dt.datetime(2024, 3, 30, 8, 30, offset), value)
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "feed" / name))
+
+    def run(label, **kw):
+        paths = LV.LivePaths(str(tmp_path / label))
+        records = FD.valid(FD.parse(FD.subscribe(spark, "checkpoint_feed_north", str(tmp_path / "feed" / "*" / "*.parquet"),
+                                                 max_files_per_trigger=1)))
+        if kw.get("watermark"):
+            LV.start_files(LV.window_totals(records, **kw), paths, "c", trigger=None).awaitTermination()
+            return spark.read.parquet(paths.out("c"))
+        LV.start_changelog(LV.window_totals(records, **kw), paths, "c", trigger=None).awaitTermination()
+        return LV.read_changelog(spark, paths, "c")
+
+    land("b1", [message(1, 20)])
+    land("b2", [message(2, 10)])
+    exact = run("exact").agg(F.sum("car_count")).first()[0]
+    late = run("late", watermark="1 minute").agg(F.sum("car_count")).first()[0]
+    assert exact == 12 and late == 6
