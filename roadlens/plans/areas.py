@@ -91,7 +91,7 @@ def unpack_records(spark: SparkSession, root: str) -> DataFrame:
     return PK.unpack(pack_records(spark, root), "monitor_infos_text", ["area_id", "road_id"])
 
 
-# Reference SQL (DuckDB dialect).
+# The same queries in SQL (DuckDB dialect).
 
 _PAD_AREA = "CASE WHEN length({c}) < 2 THEN lpad({c}, 2, '0') ELSE {c} END"
 

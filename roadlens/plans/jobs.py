@@ -300,7 +300,7 @@ def sink_console(spark: SparkSession, root: str) -> DataFrame:
     return show(A.top_roads(A.road_flow(t.passages)))
 
 
-# Reference SQL (DuckDB dialect). A task's parameter is the first element of
+# The same queries in SQL (DuckDB dialect). A task's parameter is the first element of
 # its JSON array, trimmed; dates must be yyyy-MM-dd.
 
 _DATE_PARAM = (

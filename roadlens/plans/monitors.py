@@ -101,7 +101,7 @@ def fastest_passages(spark: SparkSession, root: str, n: int = 5, per_monitor: in
     return SP.fastest(M.passages_at(p, top), per_monitor)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The same queries in SQL (DuckDB dialect, tables registered as views under their names).
 # Tests compare each query above with the statement of the same name.
 
 MONITOR_SUMMARY_SQL = """

@@ -80,7 +80,7 @@ def batch_congestion(spark: SparkSession, root: str) -> DataFrame:
     return CG.window_totals(Tables(spark, root).passages)
 
 
-# Reference SQL (DuckDB dialect).
+# The same queries in SQL (DuckDB dialect).
 
 FILTER_DATES_SQL = "SELECT * FROM passages WHERE date BETWEEN DATE '2024-03-05' AND DATE '2024-03-20'"
 

@@ -38,7 +38,7 @@ def sampled_car_details(spark: SparkSession, root: str, n: int = 3000, seed: int
     return unique_passages(SA.passages_of(p, sample, n), DETAIL_WITH_ID)
 
 
-# Reference SQL (DuckDB dialect).
+# The same queries in SQL (DuckDB dialect).
 
 HOURLY_DISTINCT_CARS_SQL = """
 SELECT CAST(action_time AS DATE) AS date, CAST(hour(action_time) AS INTEGER) AS hour,

@@ -84,7 +84,7 @@ def live_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "window_end", "monitor_id", "speed_sum", "car_count")
 
 
-# Reference SQL (DuckDB dialect) over the message table read as a whole.
+# The same queries in SQL (DuckDB dialect) over the message table read as a whole.
 
 _PARSED_SQL = r"""
 WITH m AS (SELECT topic, kafka_partition, msg_offset, arrival_time, value, string_split(value, chr(9)) AS f

@@ -80,7 +80,7 @@ def route_conversion(spark: SparkSession, root: str) -> DataFrame:
     return FN.conversion(FN.route_counts(t.passages, funnel_route(t)))
 
 
-# Reference SQL (DuckDB dialect).
+# The same queries in SQL (DuckDB dialect).
 
 CAR_TRACKS_SQL = """
 WITH u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time, date FROM passages WHERE car IS NOT NULL)
