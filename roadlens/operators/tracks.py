@@ -13,8 +13,9 @@ passage of the previous chunk, the first passages of the next ones) comes from
 a small per-chunk table with one row per (car, chunk). Results are exact for
 any chunk size and any threshold.
 
-Track arrays are built the same way in two aggregation levels (per chunk, then
-per car), so the sorting of a hot car is spread over its chunks.
+Track arrays of ordinary cars are one sorted set per car; a hot car's array is
+built in two aggregation levels (per chunk, then per car), so its sorting is
+spread over its chunks. ``track_steps`` returns the same order as rows.
 """
 
 from __future__ import annotations
@@ -27,10 +28,8 @@ from roadlens.functions.columns import bucket_label, five_minute_start
 CHUNK_SECONDS = 3600
 # A car with more passages than this is windowed in time chunks; every other car in one window.
 HOT_CAR_ROWS = 1_000_000
-# At most this many hot plates are collected to the driver as a filter list (checked, not assumed).
+# At most this many hot plates (with their chunk widths) reach the driver and are broadcast (checked, not assumed).
 HOT_CARS_MAX = 100_000
-
-
 # A hot car's chunks are sized to hold about this many passages (never wider than chunk_seconds, never under 1 s).
 HOT_CHUNK_ROWS = 1_000_000
 
