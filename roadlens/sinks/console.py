@@ -12,15 +12,16 @@ def show(df: DataFrame, n: int = 20, truncate: bool = False) -> DataFrame:
     return df
 
 
-def console_stream(df: DataFrame, checkpoint: str, mode: str = "update", trigger_seconds: int = 5,
+def console_stream(df: DataFrame, checkpoint: str, mode: str = "update", trigger_seconds: int | None = 5,
                    rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch of a streaming query to stdout."""
-    return (
+    """Print each micro-batch of a streaming query to stdout (``trigger_seconds=None``: what is available, then stop)."""
+    writer = (
         df.writeStream.format("console")
         .outputMode(mode)
         .option("numRows", rows)
         .option("truncate", "false")
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{trigger_seconds} seconds")
-        .start()
     )
+    if trigger_seconds is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()

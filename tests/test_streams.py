@@ -124,3 +124,13 @@ def test_late_row_dropped_only_with_watermark(spark, tmp_path):
     exact = run("exact").agg(F.sum("car_count")).first()[0]
     late = run("late", watermark="1 minute").agg(F.sum("car_count")).first()[0]
     assert exact == 12 and late == 6
+
+
+def test_console_stream_prints_window_totals(spark, tmp_path):
+    from roadlens.sinks.console import console_stream
+    from tests.conftest import data_dir
+
+    records = FD.valid(FD.parse(FD.subscribe(spark, PS.TOPICS, f"{data_dir('sf0.001')}/feed_messages*.parquet")))
+    q = console_stream(LV.window_totals(records), str(tmp_path / "cp"), trigger_seconds=None, rows=5)
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) > 0
