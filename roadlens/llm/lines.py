@@ -14,11 +14,10 @@ from roadlens.llm.components import components
 from roadlens.llm.storage import stored
 
 # Words are counted by hash in so many cells, a table of fixed size for any corpus.
-CELLS = 1 << 17
+CELLS = 1 << 20
+CHUNK = 1 << 12
 # Lines compared at once; a larger candidate group is split into blocks of about this many.
 BLOCK = 2000
-# Rows of a word are compared by their distance in the list up to this one, beyond it word by word.
-NEAR = 8
 NEWLINE = 10
 
 
@@ -51,8 +50,25 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, part, cuts in W.slices(data, bounds):
             starts, ends, _ = W.word_spans(part, cuts)
             total += np.bincount(W.span_hashes(part, starts, ends) & np.uint64(CELLS - 1), minlength=CELLS)
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "n"])
+    chunks = total.astype(np.int64).reshape(-1, CHUNK)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(chunks))), pa.array([c.tobytes() for c in chunks], pa.binary())], ["chunk", "counts"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist()):
+            total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["chunk", "counts"])
+
+
+def word_counts(texts: DataFrame) -> np.ndarray:
+    """How often the words of each cell stand in the whole corpus."""
+    counts = np.zeros(CELLS, np.int64)
+    parts = texts.select("text").mapInArrow(_cells, "chunk long, counts binary").repartition("chunk").mapInArrow(_summed, "chunk long, counts binary")
+    for row in parts.toArrow().to_pylist():
+        counts[row["chunk"] * CHUNK : (row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], np.int64)
+    return counts
 
 
 def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -67,10 +83,14 @@ def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.Re
                 size = np.diff(of_line)
                 line = np.repeat(np.arange(len(size)), size)
                 ids = W.sequence_hashes(words, of_line)
-                # Bit b of the sketch tells whether an odd number of words hash to b: lines
+                # Bit b of a sketch tells whether an odd number of words hash to b: lines
                 # differ in at least as many words as their sketches differ in bits.
-                sketch = np.zeros(len(size), np.uint64)
-                np.bitwise_xor.at(sketch, line, np.uint64(1) << (words >> np.uint64(58)))
+                bit = np.uint64(1) << (words >> np.uint64(58))
+                in_high = (words >> np.uint64(57)) & np.uint64(1) == 1
+                sketches = []
+                for part_of in (in_high, ~in_high):
+                    total = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(part_of, bit, np.uint64(0)))])
+                    sketches.append(pa.array((total[of_line[1:]] ^ total[of_line[:-1]]).view(np.int64)))
                 order = np.lexsort((words, counts[(words & np.uint64(CELLS - 1)).astype(np.int64)], line))
                 place = np.arange(len(words)) - of_line[line]
                 # Of equal lines in this slice, one is enough to find partners.
@@ -81,8 +101,8 @@ def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.Re
                 rare = np.bincount(line[keep], minlength=len(size))
                 lists = lambda n, values: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), values)
                 fields = pa.StructArray.from_arrays(
-                    [pa.array(ids.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(sketch.view(np.int64)), lists(rare, pa.array(words[order][keep].view(np.int64)))],
-                    ["id", "size", "sketch", "rare"],
+                    [pa.array(ids.view(np.int64)), pa.array(size.astype(np.int32)), *sketches, lists(rare, pa.array(words[order][keep].view(np.int64)))],
+                    ["id", "size", "sketch", "sketch2", "rare"],
                 )
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists(np.diff(of_text), fields)], ["doc_id", "lines"])
 
@@ -93,37 +113,36 @@ def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     """Links between lines that share a rare word and may be alike by size and sketch."""
     slack = (1 - threshold) / (1 + threshold)
 
-    def may_match(a, b, size, sketch):
-        differ = np.bitwise_count(sketch[a] ^ sketch[b])
+    def may_match(a, b, size, sketch, sketch2):
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).astype(int) + np.bitwise_count(sketch2[a] ^ sketch2[b])
         small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
         return (small >= threshold * large - 1e-9) & (differ <= slack * (size[a] + size[b]) + 1e-9)
 
     def links(rows: pa.Table) -> pa.RecordBatch:
         word, line, size = (rows[c].to_numpy() for c in ("word", "id", "size"))
-        sketch = rows["sketch"].to_numpy().view(np.uint64)
+        sketch, sketch2 = (rows[c].to_numpy().view(np.uint64) for c in ("sketch", "sketch2"))
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (line[1:] != line[:-1])
-        word, line, size, sketch = word[new], line[new], size[new], sketch[new]
+        word, line, size, sketch, sketch2 = word[new], line[new], size[new], sketch[new], sketch2[new]
+        # Rows of a word are compared at distance 1, 2, ... in its list. Two that share a
+        # root are linked already, by links that were found; so only new links are kept.
         a, b = [], []
-        at = np.arange(len(word))
-        for k in range(1, NEAR + 1):
+        at, k, root = np.arange(len(word)), 0, np.arange(len(word))
+        while len(at):
+            k += 1
             at = at[at + k < len(word)]
             at = at[word[at] == word[at + k]]
-            alike = at[may_match(at, at + k, size, sketch)]
+            for own in (at, at + k):
+                root[own] = root[root[own]]
+            apart = at[root[at] != root[at + k]]
+            alike = apart[may_match(apart, apart + k, size, sketch, sketch2)]
             a.append(alike)
             b.append(alike + k)
-        starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])) if len(word) else np.zeros(0, int)
-        ends = np.append(starts[1:], len(word))
-        for lo, hi in zip(starts[ends - starts > NEAR + 1].tolist(), ends[ends - starts > NEAR + 1].tolist()):
-            root = np.arange(lo, hi)
-            for i in range(lo, hi - 1):
-                alike = np.flatnonzero(may_match(i, np.arange(i + 1, hi), size, sketch)) + i + 1 - lo
-                old = np.unique(root[np.append(alike, i - lo)])
-                if len(old) > 1:
-                    root[np.isin(root, old)] = old[0]
-            a.append(root)
-            b.append(np.arange(lo, hi))
-        a, b = np.concatenate(a), np.concatenate(b)
+            one, other = root[alike], root[alike + k]
+            least = np.minimum(one, other)
+            np.minimum.at(root, one, least)
+            np.minimum.at(root, other, least)
+        a, b = np.concatenate([*a, at]), np.concatenate([*b, at])
         pairs = np.unique(np.column_stack([line[a], line[b]])[line[a] != line[b]], axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -193,15 +212,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     block by block. No pair is lost and none is written out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    counts = np.zeros(CELLS, np.int64)
-    totals = texts.select("text").mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     described = stored(
-        texts.mapInArrow(_describer(counts, threshold), "doc_id long, lines array<struct<id:bigint,size:int,sketch:bigint,rare:array<bigint>>>"),
+        texts.mapInArrow(_describer(word_counts(texts), threshold), "doc_id long, lines array<struct<id:bigint,size:int,sketch:bigint,sketch2:bigint,rare:array<bigint>>>"),
         "line-words",
     )
-    rare = described.select(F.explode("lines").alias("line")).where("size(line.rare) > 0").select(F.explode("line.rare").alias("word"), "line.id", "line.size", "line.sketch")
-    links = stored(rare.repartition("word").sortWithinPartitions("word", "id").mapInArrow(_proposer(threshold), "a long, b long"), "line-links")
+    rare = described.select(F.explode("lines").alias("line")).where("size(line.rare) > 0").select(F.explode("line.rare").alias("word"), "line.id", "line.size", "line.sketch", "line.sketch2")
+    links = stored(rare.repartition("word").sortWithinPartitions("word", "id").mapInArrow(_proposer(threshold), "a long, b long").distinct(), "line-links")
     candidates = components(links, "line-groups")
 
     every = described.select("doc_id", F.posexplode("lines.id").alias("number", "id")).where("id <> 0")
