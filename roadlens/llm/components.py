@@ -30,7 +30,8 @@ def components(edges: DataFrame, label: str = "components") -> DataFrame:
     node, component; a component's smallest node is listed as its own. Edges
     from a node to itself and edges with a NULL end are ignored.
     """
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Every step reads the edges several times, so what makes them runs once.
+    now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), label)
     before = None
     while True:
         now = stored(_small_star(_large_star(now)), label)
