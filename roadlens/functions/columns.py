@@ -26,9 +26,9 @@ MINUTE_KEY_FORMAT = "yyyyMMddHHmm"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def pad_id(c: Column, width: int) -> Column:
@@ -104,10 +104,10 @@ def half_up_ratio(num: Column, den: Column, digits: int = 2) -> Column:
     NULL when the denominator is 0 or NULL.
     """
     scale = 10**digits
-    n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
-    # floor((2*scale*n + d) / (2*d)) is round-half-up of scale*n/d; decimals keep it exact.
-    q = F.floor((F.lit(2 * scale).cast("decimal(38,0)") * n + d) / (F.lit(2).cast("decimal(38,0)") * d))
+    n = num.cast("decimal(20,0)")
+    d = den.cast("decimal(20,0)")
+    # (2*scale*n + d) div (2*d) is round-half-up of scale*n/d; a decimal quotient would be rounded itself.
+    q = F.call_function("div", F.lit(2 * scale) * n + d, F.lit(2) * d)
     return F.when(d > 0, q.cast("double") / F.lit(float(scale)))
 
 

@@ -2,7 +2,9 @@
 
 Each is a SQL function with a SQL body, which Catalyst inlines into the plan:
 no Python runs per row. ``group_concat_distinct`` is an aggregate and is
-available as ``roadlens.operators.packed.counted_concat``.
+available as ``roadlens.operators.packed.counted_concat``. ``random_prefix``
+takes the row's own id, so that copies of one key spread over all prefixes and
+a retried task gives the same ones.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ FUNCTIONS = {
         "concat(coalesce(a, 'null'), sep, coalesce(b, 'null'))",
     ),
     "random_prefix": (
-        "v STRING, n INT", "STRING",
-        "concat(CAST(pmod(xxhash64(v), n) AS STRING), '_', v)",
+        "v STRING, n INT, row_id STRING", "STRING",
+        "concat(CAST(pmod(xxhash64(row_id), n) AS STRING), '_', v)",
     ),
     "remove_random_prefix": (
         "v STRING", "STRING",

@@ -1,7 +1,6 @@
 """Area and road operators: area names, road flow, salted road flow, busiest roads.
 
-The area dimension is fixed and small, so it is broadcast behind a row-count
-check; road flow is counted per (area, road, monitor) first, a partial
+Whether the small area dimension is broadcast is left to the planner; road flow is counted per (area, road, monitor) first, a partial
 aggregate that no hot checkpoint can overload, and only then folded into one
 map per road.
 """
@@ -12,15 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import composite_key, flow_level, pad_id, salt, salted, unsalted
-from roadlens.operators.common import bounded_broadcast, unique_passages
-
-# The area dimension is fixed (tens of districts); broadcast only within this bound.
-AREAS_MAX_ROWS = 100_000
+from roadlens.operators.common import unique_passages
 
 
 def with_area(df: DataFrame, areas: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``area_name`` on two-digit ``area_id``; ``how='inner'`` drops unknown areas, ``'left'`` keeps them."""
-    a = bounded_broadcast(areas.select("area_id", "area_name"), AREAS_MAX_ROWS)
+    a = areas.select("area_id", "area_name")
     return df.withColumn("area_id", pad_id(F.col("area_id"), 2)).join(a, "area_id", how)
 
 

@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: de-duplication, bounded broadcasts, date ranges."""
+"""Helpers shared by the operators: de-duplication, date ranges."""
 
 from __future__ import annotations
 
@@ -21,17 +21,6 @@ def unique_passages(p: DataFrame, columns: Iterable[str] | None = None) -> DataF
     return p.select(*cols).distinct()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned as is, and the planner (with AQE's runtime statistics) picks a
-    shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 

@@ -11,24 +11,17 @@ from pyspark.sql import functions as F
 from roadlens.operators.common import in_dates as in_dates
 from roadlens.schema import DETAIL_COLUMNS
 
-# Literal plate lists up to this size become an IN filter pushed into the scan; longer ones a semi-join.
-INLINE_PLATES_MAX = 10_000
-
 
 def for_cars(p: DataFrame, start, end, cars: Sequence[str] | DataFrame) -> DataFrame:
     """Rows in [start, end] (on date) whose car equals a listed plate exactly; NULL never matches.
 
-    A short list is an ``IN`` predicate pushed into the scan; a long list or a
+    A list, such as a task's, is an ``IN`` predicate pushed into the scan; a
     DataFrame of plates (column ``car``) is a left semi-join.
     """
     rows = in_dates(p, start, end)
     if isinstance(cars, DataFrame):
         return rows.join(cars.select("car").distinct(), "car", "left_semi")
-    plates = sorted(set(cars))
-    if len(plates) <= INLINE_PLATES_MAX:
-        return rows.where(F.col("car").isin(plates))
-    listed = p.sparkSession.createDataFrame([(c,) for c in plates], "car string")
-    return rows.join(listed, "car", "left_semi")
+    return rows.where(F.col("car").isin(sorted(set(cars))))
 
 
 def at_monitors(p: DataFrame, start: dt.datetime | str, end: dt.datetime | str, monitors: Sequence[str]) -> DataFrame:

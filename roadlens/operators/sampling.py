@@ -14,14 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import date_hour
-from roadlens.operators.common import bounded_broadcast
 from roadlens.session import shared_root
 
-# One quota row per (date, hour): a year of hours is under 9,000 rows.
-QUOTA_MAX_ROWS = 1_000_000
-# A sample's car list is at most n plates; broadcast it up to this many.
-SAMPLE_BROADCAST_MAX = 5_000_000
-
 
 def _cells(p: DataFrame) -> DataFrame:
     t = F.col("action_time")
@@ -89,13 +83,10 @@ def draw(p: DataFrame, quota: DataFrame, seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(int(seed)), F.col("date_hour"), F.col("car"))
     w = Window.partitionBy("date", "hour").orderBy(h, F.col("car"))
     ranked = cells.withColumn("dr", F.dense_rank().over(w)).where(F.col("dr") <= F.lit(int(top)))
-    q = bounded_broadcast(quota, QUOTA_MAX_ROWS)
-    kept = ranked.join(q, ["date", "hour"]).where(F.col("dr") <= F.col("quota"))
+    kept = ranked.join(quota, ["date", "hour"]).where(F.col("dr") <= F.col("quota"))
     return kept.select("car", "date", "date_hour").distinct()
 
 
-def passages_of(p: DataFrame, sample: DataFrame, max_cars: int) -> DataFrame:
-    """Passages of the sampled cars in any hour; the car list is at most ``max_cars`` (the sample size n)."""
-    cars = sample.select("car").distinct()
-    cars = F.broadcast(cars) if max_cars <= SAMPLE_BROADCAST_MAX else cars
-    return p.join(cars, "car", "left_semi")
+def passages_of(p: DataFrame, sample: DataFrame) -> DataFrame:
+    """Passages of the sampled cars in any hour."""
+    return p.join(sample.select("car").distinct(), "car", "left_semi")

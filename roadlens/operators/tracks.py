@@ -1,21 +1,16 @@
 """Car tracks: time-ordered passages per car, the gaps between them, the co-presence index.
 
-A car's track is ordered by (action_time, passage_id). Most cars have a few
-passages and are ordered in one window per car. A few plates are hot (the
-unread-plate placeholder holds a few percent of all rows) and would put all
-their rows into one task, so a cheap per-plate count first finds the plates
-with more than ``HOT_CAR_ROWS`` passages and only those are ordered in
-*chunks*: the passages of one car within one time slice. A plate's slice width
-follows from its count and time span so that a chunk holds about
-``HOT_CHUNK_ROWS`` passages (at most an hour, at least a second).
-Chunks are windowed independently, and what crosses a chunk boundary (the last
-passage of the previous chunk, the first passages of the next ones) comes from
-a small per-chunk table with one row per (car, chunk). Results are exact for
-any chunk size and any threshold.
-
-Track arrays of ordinary cars are one sorted set per car; a hot car's array is
-built in two aggregation levels (per chunk, then per car), so its sorting is
-spread over its chunks. ``track_steps`` returns the same order as rows.
+A car's track is ordered by (action_time, passage_id). The plate of unread cars
+holds a few percent of all rows and would put them into one task, so every car
+is ordered in *chunks*: its passages within one hour. Chunks are windowed
+independently, and what crosses a chunk boundary (the last passage of the
+previous chunk, the first passages of the next ones) comes from a small
+per-chunk table with one row per (car, chunk). Results are the same for any
+chunk size.
+
+Track arrays are built in two aggregation levels (per chunk, then per car), so
+their sorting is spread over the chunks. ``track_steps`` returns the same order
+as rows.
 """
 
 from __future__ import annotations
@@ -26,91 +21,21 @@ from pyspark.sql import functions as F
 from roadlens.functions.columns import bucket_label, five_minute_start
 
 CHUNK_SECONDS = 3600
-# A car with more passages than this is windowed in time chunks; every other car in one window.
-HOT_CAR_ROWS = 1_000_000
-# At most this many hot plates (with their chunk widths) reach the driver and are broadcast (checked, not assumed).
-HOT_CARS_MAX = 100_000
-# A hot car's chunks are sized to hold about this many passages (never wider than chunk_seconds, never under 1 s).
-HOT_CHUNK_ROWS = 1_000_000
-
-
-def hot_cars(p: DataFrame, threshold: int = HOT_CAR_ROWS) -> list | None:
-    """Plates with more than ``threshold`` passages (copies included), with their count and time span.
-
-    One partial aggregate per plate; at most HOT_CARS_MAX + 1 rows reach the
-    driver. None when there are more hot plates than that.
-    -> rows of (car, n, lo, hi) with lo/hi the first and last epoch second
-    """
-    secs = F.unix_seconds("action_time")
-    counts = p.where(F.col("car").isNotNull()).groupBy("car").agg(
-        F.count(F.lit(1)).alias("n"), F.min(secs).alias("lo"), F.max(secs).alias("hi")
-    )
-    rows = counts.where(F.col("n") > F.lit(threshold)).limit(HOT_CARS_MAX + 1).collect()
-    if len(rows) > HOT_CARS_MAX:
-        return None
-    return sorted(rows, key=lambda r: r["car"])
-
 
-def _chunk_width(n: int, lo: int, hi: int, chunk_seconds: int) -> int:
-    """Seconds per chunk so that a car's chunks hold about HOT_CHUNK_ROWS passages each."""
-    span = max(1, hi - lo + 1)
-    return max(1, min(chunk_seconds, span * HOT_CHUNK_ROWS // max(1, n)))
-
-
-def _split(p: DataFrame, threshold: int, chunk_seconds: int = CHUNK_SECONDS) -> tuple[DataFrame | None, DataFrame | None]:
-    """(ordinary cars' passages, hot cars' passages with a ``width`` column); either may be None.
-
-    The per-plate chunk widths ride a broadcast of the hot-plate table, whose
-    size is bounded by HOT_CARS_MAX.
-    """
-    hot = hot_cars(p, threshold)
-    rows = p.where(F.col("car").isNotNull())
-    if hot is None:
-        return None, rows.withColumn("width", F.lit(chunk_seconds).cast("long"))
-    if not hot:
-        return rows, None
-    widths = p.sparkSession.createDataFrame(
-        [(r["car"], _chunk_width(r["n"], r["lo"], r["hi"], chunk_seconds)) for r in hot], "car string, width long"
-    )
-    hot_list = F.broadcast(widths)
-    return rows.join(hot_list.select("car"), "car", "left_anti"), rows.join(hot_list, "car")
 
-
-def _union(parts: list[DataFrame | None]) -> DataFrame:
-    kept = [d for d in parts if d is not None]
-    out = kept[0]
-    for d in kept[1:]:
-        out = out.unionByName(d)
-    return out
-
-
-def _car_visits(p: DataFrame) -> DataFrame:
-    """An ordinary car's passages, each once, for a single per-car window."""
-    return p.select("car", "passage_id", "action_time", "monitor_id").distinct()
-
-
-def _car_window() -> Window:
-    return Window.partitionBy("car").orderBy("action_time", "passage_id")
-
-
-def chunk_of(ts: Column, seconds: int | Column = CHUNK_SECONDS) -> Column:
-    width = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.floor(F.unix_seconds(ts) / width).cast("long")
+def chunk_of(ts: Column, seconds: int = CHUNK_SECONDS) -> Column:
+    return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")
 
 
 def chunked_visits(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Passages with a car, each once, hash-partitioned by (car, chunk).
 
-    The chunk width is the row's ``width`` column when present (set per hot
-    plate by ``_split``), else ``chunk_seconds``.
-
     The explicit repartition is the only shuffle: de-duplication and the
     per-chunk windows that follow are satisfied by that partitioning.
     -> car, chunk, passage_id, action_time, monitor_id, extra...
     """
     cols = ["car", "passage_id", "action_time", "monitor_id", *extra]
-    width = F.col("width") if "width" in p.columns else F.lit(chunk_seconds)
-    rows = p.where(F.col("car").isNotNull()).select(*cols, chunk_of(F.col("action_time"), width).alias("chunk"))
+    rows = p.where(F.col("car").isNotNull()).select(*cols, chunk_of(F.col("action_time"), chunk_seconds).alias("chunk"))
     return rows.repartition("car", "chunk").distinct()
 
 
@@ -118,27 +43,11 @@ def _chunk_window() -> Window:
     return Window.partitionBy("car", "chunk").orderBy("action_time", "passage_id")
 
 
-def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Each passage with the car's previous passage (monitor, time).
 
-    Ordinary cars use one window per car; cars with more than ``hot_rows``
-    passages are windowed per time chunk and stitched across chunk boundaries.
     -> passage_id, car, monitor_id, action_time, prev_monitor_id, prev_time
     """
-    cold, hot = _split(p, hot_rows, chunk_seconds)
-    parts = []
-    if cold is not None:
-        w = _car_window()
-        parts.append(_car_visits(cold).select(
-            "passage_id", "car", "monitor_id", "action_time",
-            F.lag("monitor_id").over(w).alias("prev_monitor_id"), F.lag("action_time").over(w).alias("prev_time"),
-        ))
-    if hot is not None:
-        parts.append(_previous_chunked(hot, chunk_seconds))
-    return _union(parts)
-
-
-def _previous_chunked(p: DataFrame, chunk_seconds: int) -> DataFrame:
     v = chunked_visits(p, chunk_seconds)
     w = _chunk_window()
     v = v.select(
@@ -163,37 +72,21 @@ def _previous_chunked(p: DataFrame, chunk_seconds: int) -> DataFrame:
     )
 
 
-def passage_gaps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+def passage_gaps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """-> passage_id, car, monitor_id, action_time, prev_monitor_id, gap_seconds (NULL for a car's first passage)."""
-    v = with_previous(p, chunk_seconds, hot_rows)
+    v = with_previous(p, chunk_seconds)
     gap = F.timestamp_diff("SECOND", F.col("prev_time"), F.col("action_time")).cast("long")
     return v.select("passage_id", "car", "monitor_id", "action_time", "prev_monitor_id", gap.alias("gap_seconds"))
 
 
-def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Each passage with the monitors of the car's next ``k`` passages (next_1..next_k).
 
-    Ordinary cars use ``lead`` in one window per car. Cars with more than
-    ``hot_rows`` passages are windowed per time chunk: inside a chunk ``lead``
-    gives the next monitors; near a chunk's end the missing ones come from the
-    heads (first k passages) of the following chunks. Every chunk holds at
-    least one passage, so the heads of the next k chunks always suffice.
+    Inside a chunk ``lead`` gives the next monitors; near its end the missing
+    ones come from the heads (first k passages) of the following chunks. Every
+    chunk holds at least one passage, so the heads of the next k always suffice.
     -> car, passage_id, action_time, monitor_id, next_1..next_k
     """
-    cold, hot = _split(p, hot_rows, chunk_seconds)
-    parts = []
-    if cold is not None:
-        w = _car_window()
-        parts.append(_car_visits(cold).select(
-            "car", "passage_id", "action_time", "monitor_id",
-            *[F.lead("monitor_id", j).over(w).alias(f"next_{j}") for j in range(1, k + 1)],
-        ))
-    if hot is not None:
-        parts.append(_next_chunked(hot, k, chunk_seconds))
-    return _union(parts)
-
-
-def _next_chunked(p: DataFrame, k: int, chunk_seconds: int) -> DataFrame:
     v = chunked_visits(p, chunk_seconds)
     if k == 0:
         return v.drop("chunk")
@@ -225,60 +118,43 @@ def _next_chunked(p: DataFrame, k: int, chunk_seconds: int) -> DataFrame:
     return j.select("car", "passage_id", "action_time", "monitor_id", *nexts)
 
 
-def track_steps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+def track_steps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """A car's track as rows: one per passage with its position (step, from 1) in the car's time order.
 
     The long form of ``tracks`` for cars whose track is too long to hold as one
-    value. Ordinary cars are numbered in one window each. A hot car is numbered
-    per time chunk, and each chunk's numbers are shifted by the passages of the
-    car's earlier chunks (a running sum over the small per-chunk count table),
-    so no task ever orders a whole hot car.
+    value. Passages are numbered per chunk, and each chunk's numbers are shifted
+    by the passages of the car's earlier chunks (a running sum over the small
+    per-chunk count table).
     -> car, step, passage_id, action_time, monitor_id, date
     """
-    cold, hot = _split(p, hot_rows, chunk_seconds)
-    cols = ["car", "step", "passage_id", "action_time", "monitor_id", "date"]
-    parts = []
-    if cold is not None:
-        v = cold.select("car", "passage_id", "action_time", "monitor_id", "date").distinct()
-        parts.append(v.withColumn("step", F.row_number().over(_car_window()).cast("long")).select(*cols))
-    if hot is not None:
-        v = chunked_visits(hot, chunk_seconds, extra=("date",))
-        v = v.withColumn("pos", F.row_number().over(_chunk_window()))
-        sizes = v.groupBy("car", "chunk").agg(F.count(F.lit(1)).alias("n"))
-        before = Window.partitionBy("car").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select("car", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-        parts.append(v.join(offsets, ["car", "chunk"]).withColumn("step", F.col("offset") + F.col("pos")).select(*cols))
-    return _union(parts)
+    v = chunked_visits(p, chunk_seconds, extra=("date",))
+    v = v.withColumn("pos", F.row_number().over(_chunk_window()))
+    sizes = v.groupBy("car", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("car").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("car", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    steps = v.join(offsets, ["car", "chunk"]).withColumn("step", F.col("offset") + F.col("pos"))
+    return steps.select("car", "step", "passage_id", "action_time", "monitor_id", "date")
 
 
-def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS,
-           hot_rows: int = HOT_CAR_ROWS) -> DataFrame:
+def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Per car: its monitors (or (monitor, time) visits) in time order, repeats kept, dated by the last passage.
 
-    An ordinary car's visits are one sorted set (copies of a passage collapse).
-    A hot car's visits are sorted per chunk, and the per-car step only orders
-    the chunk list and concatenates it. The track of one car is one value, so
-    its size is bounded by that car's passages.
+    Visits are sorted per chunk, where copies of a passage collapse, and the
+    per-car step only orders the chunks and concatenates them. The track of one
+    car is one value, so its size is bounded by that car's passages.
     -> car, date, track
     """
-    visit = F.struct("action_time", "passage_id", "monitor_id", "date")
-    cold, hot = _split(p, hot_rows, chunk_seconds)
-    parts = []
-    if cold is not None:
-        parts.append(cold.groupBy("car").agg(F.array_sort(F.collect_set(visit)).alias("flat")))
-    if hot is not None:
-        rows = hot.withColumn("chunk", chunk_of(F.col("action_time"), F.col("width")))
-        seg = rows.groupBy("car", "chunk").agg(F.array_sort(F.collect_set(visit)).alias("seg"))
-        per_car = seg.groupBy("car").agg(F.array_sort(F.collect_list(F.struct("chunk", "seg"))).alias("segs"))
-        parts.append(per_car.select("car", F.flatten(F.transform("segs", lambda s: s["seg"])).alias("flat")))
-    out = _union(parts)
+    visits = F.array_sort(F.collect_set(F.struct("action_time", "passage_id", "monitor_id")))
+    last = F.max(F.struct("action_time", "passage_id", "date"))
+    rows = p.where(F.col("car").isNotNull()).withColumn("chunk", chunk_of(F.col("action_time"), chunk_seconds))
+    seg = rows.groupBy("car", "chunk").agg(visits.alias("seg"), last.alias("last"))
     if timed:
-        track = F.transform(
-            "flat", lambda x: F.struct(x["monitor_id"].alias("monitor_id"), x["action_time"].alias("action_time"))
-        )
+        seen = lambda x: F.struct(x["monitor_id"].alias("monitor_id"), x["action_time"].alias("action_time"))
     else:
-        track = F.transform("flat", lambda x: x["monitor_id"])
-    return out.select("car", F.element_at("flat", -1)["date"].alias("date"), track.alias("track"))
+        seen = lambda x: x["monitor_id"]
+    seg = seg.select("car", "chunk", F.transform("seg", seen).alias("seg"), "last")
+    per_car = seg.groupBy("car").agg(F.array_sort(F.collect_list(F.struct("chunk", "seg"))).alias("segs"), F.max("last").alias("last"))
+    return per_car.select("car", F.col("last.date").alias("date"), F.flatten(F.transform("segs", lambda s: s["seg"])).alias("track"))
 
 
 def copresence(p: DataFrame, minutes: int = 5, visits: str = "all") -> DataFrame:

@@ -80,9 +80,9 @@ def monitor_report(tables: Tables, task_id: int | TK.TaskSpec, store: ResultStor
     health = M.monitor_health(p, tables.registry, counts=stats).cache()
     state = _tag(M.totals(health), task_id)
     top = M.top_monitors(health, spec.top_num)
-    top_details = unique_passages(M.passages_at(p, top), DETAIL_WITH_ID).drop("passage_id")
+    top_details = unique_passages(M.passages_at(p, top), DETAIL_WITH_ID)
     speeding = SP.top_speeding(stats, 5)
-    fastest = SP.fastest(M.passages_at(p, speeding), 10).select(*DETAIL_WITH_ID[1:])
+    fastest = SP.fastest(M.passages_at(p, speeding), 10)
     written = _write(
         store,
         {
@@ -108,9 +108,9 @@ def car_sample(tables: Tables, task_id: int | TK.TaskSpec, store: ResultStore, s
     p = in_dates(tables.passages, spec.start_date, spec.end_date).where(F.col("car").isNotNull())
     quota = SA.quotas(SA.hourly_cars(p), spec.extract_num).cache()
     sample = SA.draw(p, quota, seed).cache()
-    sampled = SA.passages_of(p, sample, spec.extract_num)
+    sampled = SA.passages_of(p, sample)
     details = unique_passages(sampled, DETAIL_WITH_ID).drop("passage_id")
-    track = TR.tracks(sampled).select("date", "car", "track")
+    track = TR.tracks(sampled, timed=True).select("date", "car", "track")
     written = _write(
         store,
         {
@@ -143,7 +143,7 @@ def top_roads(tables: Tables, task_id: int | TK.TaskSpec, areas: DataFrame, n: i
     spec = _task(tables, task_id, "top_roads")
     task_id = spec.task_id
     p = in_dates(tables.passages, spec.start_date, spec.end_date).where(F.col("road_id").isNotNull())
-    named = A.with_area(unique_passages(p, ["area_id", "road_id", "monitor_id"]), areas, "inner")
+    named = A.with_area(p.select("passage_id", "area_id", "road_id", "monitor_id"), areas, "inner")
     result = A.top_roads(A.road_flow(named), n)
     if echo:
         show(result)
@@ -171,7 +171,8 @@ def passage_ingest(spark: SparkSession, raw: DataFrame, store: ResultStore) -> J
     would cost more memory and disk than a second scan.
     """
     typed, rejects = PR.normalize(raw)
-    store.write(typed, "passages", partition_by=["date"])
+    # Rows of a date meet in few tasks, however large the log, and a large date is split.
+    store.write(typed.hint("rebalance", "date"), "passages", partition_by=["date"])
     store.write(rejects, "passage_rejects")
     stored = store.read("passages").select(*PR.TYPED_COLUMNS)
     return JobResult(stored, {"passages": stored, "passage_rejects": store.read("passage_rejects")})
@@ -249,12 +250,12 @@ def follow_car_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_roads_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return top_roads(t, _first_valid(t, "top_roads"), t.areas, echo=False).result
+    return top_roads(t, _first_valid(t, "top_roads"), t.areas).result
 
 
 def route_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return route_funnel(t, _first_valid(t, "route_funnel"), echo=False).result
+    return route_funnel(t, _first_valid(t, "route_funnel")).result
 
 
 def passage_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -268,8 +269,7 @@ def all_tasks_monitor_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skipped_monitor_tasks(spark: SparkSession, root: str) -> DataFrame:
-    _, skipped = all_monitor_states(Tables(spark, root))
-    return skipped
+    return monitor_report_tasks(Tables(spark, root).tasks)[1]
 
 
 def sink_results(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +295,7 @@ def sink_upsert_index(spark: SparkSession, root: str, task_id: int = 1, stored_u
 
 
 def sink_console(spark: SparkSession, root: str) -> DataFrame:
-    """Print the busiest roads of each area (20 rows reach the driver) and return them."""
+    """Print the busiest roads of each area and return them."""
     t = Tables(spark, root)
     return show(A.top_roads(A.road_flow(t.passages)))
 

@@ -35,7 +35,7 @@ def stratified_sample(spark: SparkSession, root: str, n: int = 3000, seed: int =
 def sampled_car_details(spark: SparkSession, root: str, n: int = 3000, seed: int = 42) -> DataFrame:
     p = Tables(spark, root).passages
     sample = SA.draw(p, SA.quotas(SA.hourly_cars(p), n), seed)
-    return unique_passages(SA.passages_of(p, sample, n), DETAIL_WITH_ID)
+    return unique_passages(SA.passages_of(p, sample), DETAIL_WITH_ID)
 
 
 # The same queries in SQL (DuckDB dialect).

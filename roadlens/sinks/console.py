@@ -1,4 +1,4 @@
-"""Console output for inspection: a bounded number of batch rows, or a streaming console sink."""
+"""Console output for inspection: a small result, or a streaming console sink."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def show(df: DataFrame, n: int = 20, truncate: bool = False) -> DataFrame:
-    """Print the first ``n`` rows (only those reach the driver) and return ``df`` unchanged."""
+def show(df: DataFrame, n: int = 2**31 - 2, truncate: bool = False) -> DataFrame:
+    """Print the rows of a small result, or its first ``n``, and return ``df`` unchanged."""
     df.show(n, truncate=truncate)
     return df
 

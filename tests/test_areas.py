@@ -103,6 +103,16 @@ def test_sql_functions(spark):
 
     register(spark)
     r = spark.sql("SELECT concat_string_string(NULL, '7', ':') AS k, remove_random_prefix('3_NATION_0:7') AS u, "
-                  "random_prefix('x', 10) AS s").first()
+                  "random_prefix('x', 10, '1') AS s").first()
     assert r["k"] == "null:7" and r["u"] == "NATION_0:7"
     assert r["s"].endswith("_x") and 0 <= int(r["s"].split("_")[0]) < 10
+
+
+def test_random_prefix_spreads_one_key(spark):
+    from roadlens.functions.sql import register
+
+    register(spark)
+    query = "SELECT random_prefix('hot', 10, CAST(id AS STRING)) AS k FROM range(1000) ORDER BY id"
+    keys = [r["k"] for r in spark.sql(query).collect()]
+    assert set(keys) == {f"{i}_hot" for i in range(10)}
+    assert keys == [r["k"] for r in spark.sql(query).collect()]

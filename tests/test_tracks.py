@@ -38,9 +38,9 @@ def passages(spark, rows):
     )
 
 
-def counts(spark, track, route, chunk=3600, spacing=60, hot_rows=0):
+def counts(spark, track, route, chunk=3600, spacing=60):
     p = passages(spark, [("C1", m, i * spacing) for i, m in enumerate(track)])
-    return [r["matches"] for r in FN.route_counts(p, route, chunk, hot_rows).orderBy("step").collect()]
+    return [r["matches"] for r in FN.route_counts(p, route, chunk).orderBy("step").collect()]
 
 
 def test_funnel_golden_case(spark):
@@ -52,19 +52,19 @@ def test_funnel_overlaps_and_whole_ids(spark):
     assert counts(spark, ["11", "2"], ["1", "2"]) == [0, 0]
 
 
-@pytest.mark.parametrize("chunk,hot_rows", [(1, 0), (60, 0), (120, 0), (3600, 0), (60, 1000)])
-def test_funnel_exact_across_chunk_boundaries(spark, chunk, hot_rows):
+@pytest.mark.parametrize("chunk", [1, 60, 120, 3600])
+def test_funnel_exact_across_chunk_boundaries(spark, chunk):
     track = ["1", "2", "3", "1", "2", "3", "4", "1", "2", "1", "2", "3", "4", "5"]
-    assert counts(spark, track, ["1", "2", "3", "4", "5"], chunk=chunk, spacing=37, hot_rows=hot_rows) == [4, 4, 3, 2, 1]
+    assert counts(spark, track, ["1", "2", "3", "4", "5"], chunk=chunk, spacing=37) == [4, 4, 3, 2, 1]
 
 
-@pytest.mark.parametrize("chunk,hot_rows", [(1, 0), (30, 0), (3600, 0), (30, 2), (30, 1000)])
-def test_gaps_and_tracks_exact_across_chunks(spark, chunk, hot_rows):
+@pytest.mark.parametrize("chunk", [1, 30, 3600, 10**9])
+def test_gaps_and_tracks_exact_across_chunks(spark, chunk):
     rows = [("C1", "a", 0), ("C1", "b", 50), ("C2", "a", 55), ("C1", "c", 200), ("C1", "c", 200), ("C2", "x", 3000)]
     p = passages(spark, rows)
-    gaps = {r["passage_id"]: (r["prev_monitor_id"], r["gap_seconds"]) for r in TR.passage_gaps(p, chunk, hot_rows).collect()}
+    gaps = {r["passage_id"]: (r["prev_monitor_id"], r["gap_seconds"]) for r in TR.passage_gaps(p, chunk).collect()}
     assert gaps == {0: (None, None), 1: ("a", 50), 2: (None, None), 3: ("b", 150), 4: ("c", 0), 5: ("a", 2945)}
-    t = {r["car"]: list(r["track"]) for r in TR.tracks(p, chunk_seconds=chunk, hot_rows=hot_rows).collect()}
+    t = {r["car"]: list(r["track"]) for r in TR.tracks(p, chunk_seconds=chunk).collect()}
     assert t == {"C1": ["a", "b", "c", "c"], "C2": ["a", "x"]}
 
 
@@ -96,27 +96,19 @@ def test_hot_split_equals_plain_on_real_tracks(spark, folder):
     p = spark.read.parquet(f"{folder}/passages.parquet")
     route = ["0007", "0004", "0016", "0026", "0010"]
     plain = rows_of(FN.route_counts(p, route))
-    assert rows_of(FN.route_counts(p, route, hot_rows=500)) == plain
+    assert rows_of(FN.route_counts(p, route, chunk_seconds=600)) == plain
     gaps_plain = sorted(rows_of(TR.passage_gaps(p)))
-    assert sorted(rows_of(TR.passage_gaps(p, hot_rows=500))) == gaps_plain
+    assert sorted(rows_of(TR.passage_gaps(p, chunk_seconds=600))) == gaps_plain
     tracks_plain = sorted(rows_of(TR.tracks(p, timed=True)))
-    assert sorted(rows_of(TR.tracks(p, timed=True, hot_rows=500))) == tracks_plain
+    assert sorted(rows_of(TR.tracks(p, timed=True, chunk_seconds=600))) == tracks_plain
 
 
-@pytest.mark.parametrize("chunk,hot_rows", [(3600, 1_000_000), (3600, 0), (60, 0), (86400, 500)])
-def test_track_steps_number_each_car_in_time_order(spark, folder, chunk, hot_rows):
+@pytest.mark.parametrize("chunk", [3600, 60, 86400])
+def test_track_steps_number_each_car_in_time_order(spark, folder, chunk):
     p = spark.read.parquet(f"{folder}/passages.parquet")
-    steps = TR.track_steps(p, chunk, hot_rows)
+    steps = TR.track_steps(p, chunk)
     got = {}
     for r in steps.collect():
         got.setdefault(r["car"], {})[r["step"]] = r["monitor_id"]
     arrays = {r["car"]: list(r["track"]) for r in TR.tracks(p).collect()}
     assert {car: [m[i] for i in range(1, len(m) + 1)] for car, m in got.items()} == arrays
-
-
-def test_hot_chunk_width_targets_rows_per_chunk():
-    month = 30 * 86400
-    assert TR._chunk_width(10**5, 0, month, 3600) == 3600
-    assert TR._chunk_width(10**10, 0, month, 3600) == month * TR.HOT_CHUNK_ROWS // 10**10
-    assert TR._chunk_width(10**13, 0, month, 3600) == 1
-    assert TR._chunk_width(5, 7, 7, 3600) == 3600
