@@ -91,13 +91,15 @@ def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.Re
                 for part_of in (in_high, ~in_high):
                     total = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(part_of, bit, np.uint64(0)))])
                     sketches.append(pa.array((total[of_line[1:]] ^ total[of_line[:-1]]).view(np.int64)))
-                order = np.lexsort((words, counts[(words & np.uint64(CELLS - 1)).astype(np.int64)], line))
+                often = counts[(words & np.uint64(CELLS - 1)).astype(np.int64)]
+                order = np.lexsort((words, often, line))
                 place = np.arange(len(words)) - of_line[line]
                 # Of equal lines in this slice, one is enough to find partners.
                 first = np.zeros(len(size), bool)
                 first[np.unique(ids, return_index=True)[1]] = True
                 need = np.ceil(threshold * size - 1e-9).astype(np.int64)
-                keep = (place < (size - need + 1)[line]) & first[line]
+                # A word that stands once in the corpus leads to no other line.
+                keep = (place < (size - need + 1)[line]) & first[line] & (often[order] > 1)
                 rare = np.bincount(line[keep], minlength=len(size))
                 lists = lambda n, values: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), values)
                 fields = pa.StructArray.from_arrays(
