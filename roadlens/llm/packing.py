@@ -26,7 +26,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Windows that are filled together from the documents' last parts.
 GROUP_WINDOWS = 128
 # Bytes of text tokenized at once.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 1 << 20
 
 # How a byte-level tokenizer parts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
