@@ -64,3 +64,19 @@ def fastest(p: DataFrame, n: int = 10) -> DataFrame:
     ranked = p.where(F.col("speed").isNotNull()).withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= n)
     cols = ["monitor_id", "rank", "passage_id", "date", "camera_id", "car", "action_time", "speed", "road_id"]
     return ranked.select(*cols).distinct().withColumn("rank", F.col("rank").cast("int")).select(*cols)
+
+
+def speed_profile(p: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per monitor and hour of the day: passages, failed readings and the quartiles of the other speeds.
+
+    A failed reading is a NULL or negative speed. The quartiles come from a
+    mergeable sketch, off by at most a share 1 / ``accuracy`` of the readings.
+    -> monitor_id, hour, passages, failed, q1, median, q3
+    """
+    u = unique_passages(p, ["monitor_id", "action_time", "speed"])
+    good = F.when(F.col("speed") >= 0, F.col("speed"))
+    rows = u.groupBy("monitor_id", F.hour("action_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("passages"), F.count_if(good.isNull()).alias("failed"),
+        F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy).alias("q"),
+    )
+    return rows.select("monitor_id", "hour", "passages", "failed", *[F.get("q", F.lit(i)).alias(n) for i, n in enumerate(("q1", "median", "q3"))])

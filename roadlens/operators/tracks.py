@@ -46,7 +46,7 @@ def _chunk_window() -> Window:
 def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Each passage with the car's previous passage (monitor, time).
 
-    -> passage_id, car, monitor_id, action_time, prev_monitor_id, prev_time
+    -> passage_id, car, chunk, monitor_id, action_time, prev_monitor_id, prev_time
     """
     v = chunked_visits(p, chunk_seconds)
     w = _chunk_window()
@@ -65,6 +65,7 @@ def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame
     return j.select(
         "passage_id",
         "car",
+        "chunk",
         "monitor_id",
         "action_time",
         F.when(first, F.col("prev_tail.monitor_id")).otherwise(F.col("lag_monitor")).alias("prev_monitor_id"),

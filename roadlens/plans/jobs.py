@@ -26,6 +26,7 @@ from roadlens.operators import sampling as SA
 from roadlens.operators import speed as SP
 from roadlens.operators import tasks as TK
 from roadlens.operators import tracks as TR
+from roadlens.operators import trips as TP
 from roadlens.operators.common import in_dates, unique_passages
 from roadlens.sinks.console import show
 from roadlens.sinks.index import INDEX_TABLE, upsert_index
@@ -133,7 +134,9 @@ def follow_car_index(tables: Tables, task_id: int | TK.TaskSpec, store: ResultSt
     p = in_dates(tables.passages, spec.start_date, spec.end_date)
     index = _tag(TR.copresence(p), task_id)
     track = _tag(TR.tracks(p, timed=True).select("date", "car", "track"), task_id)
-    written = _write(store, {"car_track": track}, task_id)
+    # The task's own rows are stored first, so that they are computed once for the merge and the result.
+    written = _write(store, {"car_track": track, "copresence_batch": index}, task_id)
+    index = written["copresence_batch"]
     written[INDEX_TABLE] = upsert_index(store, index.drop("task_id"), task_id)
     return JobResult(index, written)
 
@@ -192,10 +195,10 @@ def monitor_report_tasks(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
 def all_monitor_states(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Health totals for every runnable monitor_report task in one pass over the passages.
 
-    Passages are reduced once to seen-camera sets per (load date, monitor); each
-    task picks up its dates by an equi-join on date with its exploded date range
-    (tasks x days rows, no range join), so the fact table is scanned once for
-    all tasks. -> (states: task_id + totals, skipped: task_id, reason)
+    Passages are reduced once to seen-camera sets per (load date, monitor). Health
+    is computed once per distinct date range, however many tasks ask for it, from
+    an equi-join on date with the exploded ranges; tasks then look up their range.
+    -> (states: task_id + totals, skipped: task_id, reason)
     """
     runnable, skipped = monitor_report_tasks(tables.tasks)
     lo, hi = runnable.agg(F.min("start_date"), F.max("end_date")).first()
@@ -206,16 +209,17 @@ def all_monitor_states(tables: Tables) -> tuple[DataFrame, DataFrame]:
         return empty, skipped
     p = in_dates(tables.passages, lo, hi)
     daily = M.seen_cameras(p, ["date", "monitor_id"])
-    task_days = runnable.select("task_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
-    per_task = (
-        daily.join(task_days, "date")
-        .groupBy("task_id", "monitor_id")
+    span = ["start_date", "end_date"]
+    ranges = runnable.select(*span).distinct()
+    per_range = (
+        daily.join(ranges.select("*", F.explode(F.sequence(*span)).alias("date")), "date")
+        .groupBy(*span, "monitor_id")
         .agg(F.array_distinct(F.flatten(F.collect_list("seen_ids"))).alias("seen_ids"))
     )
-    ids = runnable.select(F.collect_list("task_id")).scalar()
-    reg = M.registry_summary(tables.registry).withColumn("task_id", F.explode(ids))
-    health = M.health_rules(reg, per_task, ["monitor_id", "task_id"])
-    states = M.totals(health, ["task_id"]).select(F.col("task_id").cast("long"), *STATE_COLUMNS)
+    every_range = ranges.select(F.collect_list(F.struct(*span))).scalar()
+    reg = M.registry_summary(tables.registry).select("*", F.inline(every_range))
+    health = M.health_rules(reg, per_range, ["monitor_id", *span])
+    states = runnable.join(M.totals(health, span), span).select(F.col("task_id").cast("long"), *STATE_COLUMNS)
     return states, skipped
 
 
@@ -263,6 +267,13 @@ def passage_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return passage_ingest(spark, t.passage_log, _store(spark, "passage_ingest")).result
 
 
+def trip_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store every trip as table car_trips, then count trips by first and last checkpoint."""
+    store = _store(spark, "trip_flows")
+    store.write(TP.trips(Tables(spark, root).passages), "car_trips")
+    return TP.trip_flows(store.read("car_trips"))
+
+
 def all_tasks_monitor_state(spark: SparkSession, root: str) -> DataFrame:
     states, _ = all_monitor_states(Tables(spark, root))
     return states

@@ -101,6 +101,11 @@ def fastest_passages(spark: SparkSession, root: str, n: int = 5, per_monitor: in
     return SP.fastest(M.passages_at(p, top), per_monitor)
 
 
+def monitor_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Speed quartiles and failed readings per checkpoint and hour of the day, to spot radar faults."""
+    return SP.speed_profile(Tables(spark, root).passages)
+
+
 # The same queries in SQL (DuckDB dialect, tables registered as views under their names).
 # Tests compare each query above with the statement of the same name.
 

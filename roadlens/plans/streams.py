@@ -8,7 +8,9 @@ sink's final contents as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadlens.schema import FACT_FIELDS
 from roadlens.session import new_run_dir
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as FD
@@ -43,6 +45,30 @@ def stream_parse(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths.out("records")).select(*FD.PARSED_COLUMNS)
 
 
+def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that can't be read as passages, with a reason, so that faulty senders can be found."""
+    paths = _paths(spark, "stream_rejects")
+    rejects = FD.malformed(FD.parse(_messages(spark, root)))
+    LV.start_files(rejects, paths, "malformed", trigger=None).awaitTermination()
+    return spark.read.schema(rejects.schema).parquet(paths.out("malformed"))
+
+
+def feed_archive_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the feed as typed passages by date, each message text once; malformed messages are set aside.
+
+    A text that came before is recognised by its digest, which keeps the state
+    small, however late it comes again. Both queries resume from their checkpoints.
+    """
+    paths = _paths(spark, "feed_archive")
+    parsed = FD.parse(_messages(spark, root))
+    once = FD.valid(parsed).withColumn("digest", F.sha2("value", 256)).dropDuplicates(["digest"]).select(*FACT_FIELDS)
+    archive = LV.start_files(once, paths, "passages", trigger=None, partition_by=("date",))
+    rejects = LV.start_files(FD.malformed(parsed), paths, "malformed", trigger=None)
+    archive.awaitTermination()
+    rejects.awaitTermination()
+    return spark.read.schema(once.schema).parquet(paths.out("passages")).select(*FACT_FIELDS)
+
+
 def _congestion(spark: SparkSession, root: str, label: str, **kw) -> DataFrame:
     paths = _paths(spark, label)
     records = FD.valid(FD.parse(_messages(spark, root)))
@@ -129,3 +155,8 @@ SELECT topic, kafka_partition, msg_offset, arrival_time, car, monitor_id, camera
 FROM ({_PARSED_SQL}) r
 WHERE EXISTS (SELECT 1 FROM watchlist w WHERE w.plate = r.car AND w.listed_at <= r.arrival_time)
 """
+
+FEED_ARCHIVE_JOB_SQL = f"""
+SELECT date, monitor_id, camera_id, car, action_time, speed, road_id, area_id
+FROM (SELECT DISTINCT value, date, monitor_id, camera_id, car, action_time, speed, road_id, area_id FROM ({_PARSED_SQL}))
+"""

@@ -16,6 +16,7 @@ from roadlens.operators import follow as FO
 from roadlens.operators import funnel as FN
 from roadlens.operators import tasks as TK
 from roadlens.operators import tracks as TR
+from roadlens.operators import trips as TP
 from roadlens.operators.common import unique_passages
 from roadlens.sources.tables import Tables
 
@@ -28,6 +29,21 @@ def car_tracks_timed(spark: SparkSession, root: str) -> DataFrame:
     return TR.tracks(Tables(spark, root).passages, timed=True)
 
 
+def track_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Every car's track as rows, for tracks of any length."""
+    return TR.track_steps(Tables(spark, root).passages).select("car", "step", "passage_id", "monitor_id", "action_time")
+
+
+def section_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Typical travel time between checkpoints passed in succession, by hour of the day."""
+    return TP.travel_times(Tables(spark, root).passages)
+
+
+def cloned_plates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Plates seen at two checkpoints almost at once, a sign that two cars carry them."""
+    return TP.cloned_plates(Tables(spark, root).passages)
+
+
 def copresence_index(spark: SparkSession, root: str) -> DataFrame:
     return TR.copresence(Tables(spark, root).passages)
 
@@ -165,3 +181,41 @@ WITH c AS ({ROUTE_COUNTS_SQL}),
 l AS (SELECT step, prefix, matches, lag(matches) OVER (ORDER BY step) AS prev FROM c)
 SELECT step, prefix, CAST((200 * matches + prev) // (2 * prev) AS DOUBLE) / 100 AS rate FROM l WHERE prev > 0
 """
+
+TRACK_STEPS_SQL = """
+WITH u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages WHERE car IS NOT NULL)
+SELECT car, row_number() OVER (PARTITION BY car ORDER BY action_time, passage_id) AS step, passage_id, monitor_id, action_time FROM u
+"""
+
+_LEGS = """
+WITH u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages WHERE car <> '未识别'),
+l AS (SELECT *, lag(monitor_id) OVER w AS prev_monitor, lag(action_time) OVER w AS prev_time
+      FROM u WINDOW w AS (PARTITION BY car ORDER BY action_time, passage_id))
+"""
+
+SECTION_TRAVEL_TIMES_SQL = f"""
+{_LEGS},
+j AS (SELECT prev_monitor AS a, monitor_id AS b, CAST(hour(prev_time) AS INTEGER) AS h, (epoch_us(action_time) - epoch_us(prev_time)) // 1000000 AS s
+      FROM l WHERE prev_monitor <> monitor_id AND action_time - prev_time <= INTERVAL 30 MINUTE),
+r AS (SELECT *, cume_dist() OVER (PARTITION BY a, b, h ORDER BY s) AS share FROM j)
+SELECT a AS from_monitor_id, b AS to_monitor_id, h AS hour, count(*) AS journeys, min(s) FILTER (WHERE share >= 0.5) AS median_seconds
+FROM r GROUP BY a, b, h
+"""
+
+CLONED_PLATES_JOB_SQL = """
+WITH u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages WHERE car <> '未识别')
+SELECT a.car, a.passage_id AS first_passage_id, a.monitor_id AS first_monitor_id, a.action_time AS first_time,
+       b.passage_id AS second_passage_id, b.monitor_id AS second_monitor_id, b.action_time AS second_time
+FROM u a JOIN u b ON a.car = b.car AND a.monitor_id <> b.monitor_id AND (a.action_time, a.passage_id) < (b.action_time, b.passage_id)
+                  AND b.action_time - a.action_time < INTERVAL 10 SECOND
+"""
+
+TRIP_FLOWS_JOB_SQL = f"""
+{_LEGS},
+n AS (SELECT *, sum(CASE WHEN prev_time IS NULL OR action_time - prev_time > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY car ORDER BY action_time, passage_id) AS trip FROM l),
+t AS (SELECT car, arg_min(monitor_id, (action_time, passage_id)) AS o, arg_max(monitor_id, (action_time, passage_id)) AS d,
+             epoch_us(max(action_time)) - epoch_us(min(action_time)) AS us FROM n GROUP BY car, trip HAVING count(*) > 1)
+SELECT o AS origin, d AS destination, count(*) AS trips, count(DISTINCT car) AS cars, CAST(sum(us) AS DOUBLE) / count(*) / 1000000 AS avg_seconds
+FROM t GROUP BY o, d
+"""

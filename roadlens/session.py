@@ -41,7 +41,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``. When the session names none (local
     development), a folder under the warehouse directory is used and registered
-    as the checkpoint directory, so ``DataFrame.checkpoint()`` works too.
+    as the checkpoint directory, so ``DataFrame.checkpoint()`` works too. A
+    cluster session that names none is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +54,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # Spark appends a per-application folder to the directory it was given.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/roadlens_work"
     sc.setCheckpointDir(root)

@@ -118,13 +118,14 @@ def read_changelog(spark: SparkSession, paths: LivePaths, name: str, key=WINDOW_
 
 
 def start_files(df: DataFrame, paths: LivePaths, name: str, mode: str = "append",
-                trigger: str | None = TRIGGER) -> StreamingQuery:
+                trigger: str | None = TRIGGER, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append-mode output as Parquet files; the file sink's log makes it exactly-once."""
     w = (
         df.writeStream.format("parquet")
         .outputMode(mode)
         .option("path", paths.out(name))
         .option("checkpointLocation", paths.checkpoint(name))
+        .partitionBy(*partition_by)
     )
     return _trigger(w, trigger).start()
 
