@@ -28,10 +28,14 @@ from roadlens.operators import tasks as TK
 from roadlens.operators import tracks as TR
 from roadlens.operators import trips as TP
 from roadlens.operators.common import in_dates, unique_passages
-from roadlens.sinks.console import show
+from roadlens.plans.streams import TOPICS
+from roadlens.session import new_run_dir
+from roadlens.sinks.console import console_stream, show
 from roadlens.sinks.index import INDEX_TABLE, upsert_index
 from roadlens.sinks.store import ResultStore
 from roadlens.sources.tables import Tables
+from roadlens.streaming import feed as FD
+from roadlens.streaming import live as LV
 
 DETAIL_WITH_ID = ["passage_id", "date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id"]
 STATE_COLUMNS = [
@@ -228,8 +232,6 @@ def all_monitor_states(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _store(spark: SparkSession, label: str) -> ResultStore:
-    from roadlens.session import new_run_dir
-
     return ResultStore(spark, new_run_dir(spark, label))
 
 
@@ -306,8 +308,10 @@ def sink_upsert_index(spark: SparkSession, root: str, task_id: int = 1, stored_u
 
 
 def sink_console(spark: SparkSession, root: str) -> DataFrame:
-    """Print the busiest roads of each area and return them."""
+    """Print the live feed's window totals, then the busiest roads of each area; return the roads."""
     t = Tables(spark, root)
+    records = FD.valid(FD.parse(FD.subscribe(spark, TOPICS, t.feed_glob)))
+    console_stream(LV.window_totals(records), new_run_dir(spark, "sink_console"), trigger_seconds=None).awaitTermination()
     return show(A.top_roads(A.road_flow(t.passages)))
 
 
