@@ -73,7 +73,7 @@ def test_sample_details_cover_the_whole_range(spark):
     p = passages(spark, rows)
     sample = spark.createDataFrame([("A", T0.date(), "2024-01-01_09"), ("A", T0.date(), "2024-01-01_10")],
                                    "car string, date date, date_hour string")
-    assert SA.passages_of(p, sample, 10).count() == 4
+    assert SA.passages_of(p, sample).count() == 4
 
 
 @pytest.mark.parametrize("parts", [1, 13])
