@@ -97,12 +97,27 @@ def fit(labels: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]], size:
     return QualityModel((vectors @ (out[1] - out[0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def _trainer(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels: list[int] = []
+        examples = []
+        for batch in batches:
+            labels += batch["label"].to_pylist()
+            examples += [
+                (np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float32)) for b, s in zip(batch["buckets"], batch["shares"])
+            ]
+        model = fit(np.array(labels, int), examples, seed=seed)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
+
+    return train
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, examples: int = 4000, seed: int = 0) -> QualityModel:
     """Fit the classifier to ``labels`` (doc_id, label 0 or 1) of ``docs`` (doc_id, text).
 
     It learns from at most ``examples`` labelled rows, those with the smallest
-    hash of doc_id; only their features come to the driver. Rows with another
-    or no label are left out. Without any label it scores every text 0.5.
+    hash of doc_id. One task gathers their features and trains; only the learned
+    weights come to the driver. Rows with another or no label are left out. Without any label it scores every text 0.5.
     """
     chosen = (
         labels.select(F.col("doc_id").alias("labelled"), F.col("label").cast("int").alias("label"))
@@ -110,11 +125,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, examples: int = 4000, seed
         .orderBy(F.xxhash64(F.lit(seed), "labelled"), "labelled", "label").limit(examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("label", "text")
-    rows = texts.mapInArrow(_counted, "label int, buckets binary, shares binary").toArrow().to_pylist()
+    counted = texts.mapInArrow(_counted, "label int, buckets binary, shares binary")
     # The order of rows depends on how tasks end; that of training must not.
-    rows.sort(key=lambda r: (r["label"], r["buckets"], r["shares"]))
-    found = [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
-    return fit(np.array([r["label"] for r in rows], int), found, seed=seed)
+    ordered = counted.repartition(1).sortWithinPartitions("label", "buckets", "shares")
+    learned = ordered.mapInArrow(_trainer(seed), "weights binary, bias double").first()
+    if learned is None:  # no labelled text, so no task
+        return fit(np.zeros(0, int), [], seed=seed)
+    return QualityModel(np.frombuffer(learned["weights"], np.float32), learned["bias"])
 
 
 def _scorer(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
