@@ -71,7 +71,7 @@ def _task(tables: Tables, task: int | TK.TaskSpec, task_type: str) -> TK.TaskSpe
 
 def _write(store: ResultStore, tables: dict[str, DataFrame], task_id: int) -> dict[str, DataFrame]:
     store.write_all(tables, task_id)
-    return {name: store.read(name).where(F.col("task_id") == task_id) for name in tables}
+    return {name: store.read(name, task_id) for name in tables}
 
 
 def monitor_report(tables: Tables, task_id: int | TK.TaskSpec, store: ResultStore) -> JobResult:

@@ -45,8 +45,7 @@ def upsert_index(store: ResultStore, new: DataFrame, task_id: int, table: str =
     """
     existing = None
     if store.exists(table):
-        stored = store.read(table)
-        existing = stored.where(F.col("task_id") == F.lit(task_id)).withColumn("task_id", F.col("task_id").cast("long"))
+        existing = store.read(table, task_id).withColumn("task_id", F.col("task_id").cast("long"))
     merged = merge_index(existing, new.withColumn("task_id", F.lit(task_id).cast("long")))
     store.write(merged, table, task_id)
-    return store.read(table).where(F.col("task_id") == F.lit(task_id))
+    return store.read(table, task_id)

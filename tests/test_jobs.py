@@ -7,11 +7,12 @@ from roadlens.operators import follow as FO
 from roadlens.operators import monitors as M
 from roadlens.operators import tasks as TK
 from roadlens.plans import jobs as J
+from roadlens.plans import monitors as MP
 from roadlens.plans import passages as PP
 from roadlens.sinks.index import merge_index, upsert_index
 from roadlens.sinks.store import ResultStore
 from roadlens.sources.tables import Tables
-from tests.oracle import rows_of
+from tests.oracle import assert_same, duck, rows_of
 
 
 @pytest.fixture()
@@ -36,6 +37,18 @@ def test_store_empty_rerun_clears_rows(spark, store):
     assert store.read("t").count() == 0
 
 
+def test_store_opens_only_the_current_version(spark, store):
+    rows = spark.createDataFrame([(1, "x")], "task_id long, v string")
+    for _ in range(2):
+        store.write(rows, "t", 1)
+        version = store.write(rows, "t", 2)
+        whole = store.write(rows, "whole")
+    for read, folder in ((store.read("t", 2), f"task_id=2/version={version}/"), (store.read("whole"), f"whole/version={whole}/")):
+        assert read.count() == 1
+        assert read.inputFiles() and all(folder in f for f in read.inputFiles())
+    assert store.read("t", 3).count() == 0
+
+
 def index_rows(spark, rows):
     data = [(1, m, rt, [(c, dt.datetime(2024, 1, 1, 0, 0, s)) for c, s in cars]) for m, rt, cars in rows]
     return spark.createDataFrame(data, "task_id long, monitor_id string, range_time string, "
@@ -83,6 +96,30 @@ def test_monitor_report_matches_operators(spark, folder, store):
     assert rows_of(states) == rows_of(res.result)
 
 
+def test_monitor_report_stores_every_row(spark, folder, store):
+    t = Tables(spark, folder)
+    spec = TK.first_task(t.tasks, "monitor_report", valid=True)
+    written = J.monitor_report(t, spec, store).written
+    con = duck(folder)
+    con.execute(f"CREATE OR REPLACE VIEW passages AS SELECT * FROM read_parquet('{folder}/passages.parquet') "
+                f"WHERE date BETWEEN DATE '{spec.start_date}' AND DATE '{spec.end_date}'")
+    assert_same(written["topn_monitor_car_count"].drop("task_id"), con, MP.TOP_MONITORS_SQL)
+    assert_same(written["top10_speed_detail"].drop("task_id"), con, MP.FASTEST_PASSAGES_SQL)
+    details = written["topn_monitor_detail_info"].drop("task_id")
+    assert_same(details, con, f"SELECT DISTINCT {', '.join(details.columns)} FROM passages "
+                              f"WHERE monitor_id IN (SELECT monitor_id FROM ({MP.TOP_MONITORS_SQL}))")
+
+
+def test_ingest_rerun_replaces_passages_and_rejects(spark, folder, store):
+    raw = Tables(spark, folder).passage_log
+    first = J.passage_ingest(spark, raw, store).written
+    again = J.passage_ingest(spark, raw, store).written
+    assert sorted(rows_of(again["passages"]), key=repr) == sorted(rows_of(first["passages"]), key=repr)
+    reasons = ["log_id", "reason"]
+    want = PP.normalize_rejects(spark, folder).select(*reasons)
+    assert sorted(rows_of(again["passage_rejects"].select(*reasons))) == sorted(rows_of(want)) != []
+
+
 def test_unknown_task_is_an_error(spark, folder, store):
     with pytest.raises(LookupError):
         J.monitor_report(Tables(spark, folder), 10**15, store)
@@ -140,8 +177,6 @@ def test_follow_candidates_brute_force(spark):
 @pytest.mark.parametrize("name", ["monitor_report_job", "sink_results", "top_roads_job", "all_tasks_monitor_state",
                                   "route_funnel_job", "follow_car_index_job", "sink_upsert_index"])
 def test_jobs_match_sql(spark, folder, name):
-    from tests.oracle import assert_same, duck
-
     assert_same(getattr(J, name)(spark, folder), duck(folder), getattr(J, f"{name.upper()}_SQL"))
 
 
