@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 # Elements whose text never belongs to the article.
 DROPPED = frozenset(
-    "head script style noscript template iframe object embed svg canvas audio video map nav header footer aside form button select textarea dialog menu".split()
+    "head title script style noscript template iframe object embed svg canvas audio video map nav header footer aside form button select textarea dialog menu".split()
 )
 # Words in an element's class or id, and its roles, that mark the same kinds of parts.
 DROPPED_NAMES = frozenset(
@@ -31,6 +32,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that can hold an article; a region never ends inside a smaller one.
 CONTAINERS = frozenset("html body main article section div td center".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -39,6 +41,21 @@ class Block(NamedTuple):
     text: str
     tags: int
     path: tuple[int, ...]  # numbers of the containers around it, outermost first
+    article: int = 0  # number of the outermost article or main around it, or 0
+    heading: bool = False
+    links: int = 0
+    linked: int = 0  # characters that stand in links
+
+
+class Element(NamedTuple):
+    tag: str
+    dropped: bool = False
+    container: int = 0  # its number if it is a container, or 0
+    article: int = 0
+    link: bool = False
+
+
+PAGE = Element("")
 
 
 class BlockParser(HTMLParser):
@@ -47,18 +64,24 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, dropped, container number or 0
+        self.open: list[Element] = []
         self.parts: list[str] = []
-        self.tags = 0
+        self.tags = self.links = self.linked = 0
         self.containers = 0
 
     def _close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.tags, tuple(c for _, _, c in self.open if c)))
+            path = tuple(e.container for e in self.open if e.container)
+            heading = any(e.tag in HEADINGS for e in self.open)
+            self.blocks.append(Block(text, self.tags, path, self._inner().article, heading, self.links, self.linked))
             self.tags = 0
+        self.links = self.linked = 0
         self.parts.clear()
 
+    def _inner(self) -> Element:
+        return self.open[-1] if self.open else PAGE
+
     def _pop(self, at: int) -> None:
         del self.open[at:]
 
@@ -72,15 +95,19 @@ class BlockParser(HTMLParser):
             return
         if tag in SELF_CLOSING:
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == tag:
+                if self.open[at].tag == tag:
                     self._pop(at)
                     break
-                if self.open[at][2] or self.open[at][0] in ("ul", "ol", "dl", "table"):
+                if self.open[at].container or self.open[at].tag in ("ul", "ol", "dl", "table"):
                     break
-        dropped = bool(self.open) and self.open[-1][1] or tag in DROPPED or tag not in NEVER_DROPPED and _named_as_dropped(dict(attrs))
+        around, named = self._inner(), dict(attrs)
+        dropped = around.dropped or tag in DROPPED or tag not in NEVER_DROPPED and _named_as_dropped(named)
         if tag in CONTAINERS:
             self.containers += 1
-        self.open.append((tag, dropped, self.containers if tag in CONTAINERS else 0))
+        link = tag == "a" and "href" in named
+        self.links += link and not dropped
+        article = around.article or (self.containers if tag in ("article", "main") else 0)
+        self.open.append(Element(tag, dropped, self.containers if tag in CONTAINERS else 0, article, around.link or link))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -92,13 +119,16 @@ class BlockParser(HTMLParser):
             self._close_block()
         self.tags += 1
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 self._pop(at)
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        inner = self._inner()
+        if not inner.dropped:
             self.parts.append(data)
+            if inner.link:
+                self.linked += len(" ".join(data.split()))
 
     def close(self) -> None:
         super().close()
@@ -125,11 +155,14 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def main_blocks(blocks: list[Block], sigma: float = 1.0, mass: float = 0.8) -> list[Block]:
-    """The blocks of the page's content region.
+    """The page's blocks without its menus.
 
     Blocks whose smoothed text-to-tag ratio reaches one standard deviation form
-    the dense cluster. The region is the innermost container that holds at
-    least ``mass`` of that cluster's text, with all its blocks, short ones too.
+    the dense cluster. The innermost container that holds at least ``mass`` of
+    that cluster's text, or the article or main element around it, is the
+    article: all its blocks stay. Headlines and further sections can stand
+    outside it, so there only menus go: successive blocks, other than
+    headings, that consist mostly of links and hold more than one.
     """
     if not blocks:
         return []
@@ -141,8 +174,17 @@ def main_blocks(blocks: list[Block], sigma: float = 1.0, mass: float = 0.8) -> l
         for c in b.path:
             held[c] = held.get(c, 0) + n
     enough = [c for c, n in held.items() if n >= mass * (length * dense).sum()]
+    if not enough:
+        return blocks
     # Containers are numbered as they open, so the innermost of those that hold the text is the last.
-    return [b for b in blocks if not enough or max(enough) in b.path]
+    inner = max(enough)
+    articles = {b.article for b in blocks if inner in b.path} - {0}
+
+    def like_menu(b: Block) -> bool:
+        return inner not in b.path and b.article not in articles and not b.heading and 2 * b.linked > len(b.text)
+
+    runs = [(menu, list(run)) for menu, run in groupby(blocks, like_menu)]
+    return [b for menu, run in runs if not menu or sum(b.links for b in run) < 2 for b in run]
 
 
 def page_text(html: str | None) -> str:

@@ -148,6 +148,16 @@ def test_page_text_leaves_the_frame_out():
     assert html_text.page_text(None) == "" == html_text.page_text("<p></p>")
 
 
+def test_page_text_keeps_all_parts_of_an_article():
+    # Pages made up for this test.
+    long, short = "Many words of the first section stand here. " * 20, "The second section says less, but it says it. " * 3
+    menu = "<div><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul></div>"
+    want = f"Title\n\n{long.strip()}\n\n{short.strip()}"
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>"), ("", "")):
+        page = f"<body>{menu}{start}<h1><a href=/t>Title</a></h1><div class=body><p>{long}</p></div><section><p>{short}</p></section>{end}</body>"
+        assert html_text.page_text(page) == want
+
+
 def test_preferences_share_their_start(spark):
     # Chat turns made up for this test.
     start, good, bad = [("user", "Hi"), ("assistant", "Hello"), ("user", "Why?")], [("assistant", "Because.")], [("assistant", None)]
