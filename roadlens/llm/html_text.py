@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 # Elements whose text never belongs to the article.
 DROPPED = frozenset(
-    "head title script style noscript template iframe object embed svg canvas audio video map nav header footer aside form button select textarea dialog menu".split()
+    "head title script style noscript template iframe object embed svg canvas audio video map nav header footer aside button select textarea dialog menu".split()
 )
 # Words in an element's class or id, and its roles, that mark the same kinds of parts.
 DROPPED_NAMES = frozenset(
@@ -23,7 +23,9 @@ DROPPED_NAMES = frozenset(
     "newsletter subscribe subscription signup login search sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer masthead copyright "
     "comment comments disqus respond replies share sharing social related recommended widget pagination pager toolbar".split()
 )
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar toolbar".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar".split())
+# Captions of a form's controls; its other text stays if the form encloses the main text.
+CAPTIONS = frozenset("label legend".split())
 # Elements that hold the whole article, whatever they are called.
 NEVER_DROPPED = frozenset("html body main article".split())
 # Elements without content or end tag; a line break counts as white space.
@@ -45,6 +47,7 @@ class Block(NamedTuple):
     heading: bool = False
     links: int = 0
     linked: int = 0  # characters that stand in links
+    form: int = 0  # number of the form around it, or 0
 
 
 class Element(NamedTuple):
@@ -53,6 +56,7 @@ class Element(NamedTuple):
     container: int = 0  # its number if it is a container, or 0
     article: int = 0
     link: bool = False
+    form: int = 0
 
 
 PAGE = Element("")
@@ -68,13 +72,15 @@ class BlockParser(HTMLParser):
         self.parts: list[str] = []
         self.tags = self.links = self.linked = 0
         self.containers = 0
+        self.forms = 0
+        self.enclosing: set[int] = set()  # forms around an article or main element
 
     def _close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             path = tuple(e.container for e in self.open if e.container)
             heading = any(e.tag in HEADINGS for e in self.open)
-            self.blocks.append(Block(text, self.tags, path, self._inner().article, heading, self.links, self.linked))
+            self.blocks.append(Block(text, self.tags, path, self._inner().article, heading, self.links, self.linked, self._inner().form))
             self.tags = 0
         self.links = self.linked = 0
         self.parts.clear()
@@ -101,13 +107,20 @@ class BlockParser(HTMLParser):
                 if self.open[at].container or self.open[at].tag in ("ul", "ol", "dl", "table"):
                     break
         around, named = self._inner(), dict(attrs)
-        dropped = around.dropped or tag in DROPPED or tag not in NEVER_DROPPED and _named_as_dropped(named)
+        dropped = around.dropped or tag in DROPPED or tag in CAPTIONS and around.form > 0
+        dropped = dropped or tag not in NEVER_DROPPED and _named_as_dropped(tag, named, around.article > 0)
+        form = around.form
+        if not form and (tag == "form" or (named.get("role") or "").lower() == "form"):
+            self.forms += 1
+            form = self.forms
+        if tag in ("article", "main") and not dropped:
+            self.enclosing.add(around.form)
         if tag in CONTAINERS:
             self.containers += 1
         link = tag == "a" and "href" in named
         self.links += link and not dropped
         article = around.article or (self.containers if tag in ("article", "main") else 0)
-        self.open.append(Element(tag, dropped, self.containers if tag in CONTAINERS else 0, article, around.link or link))
+        self.open.append(Element(tag, dropped, self.containers if tag in CONTAINERS else 0, article, around.link or link, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,12 +146,24 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._close_block()
+        # A form encloses the main text if it holds an article, or most of the page's text.
+        held: dict[int, int] = {}
+        for b in self.blocks:
+            held[b.form] = held.get(b.form, 0) + len(b.text)
+        self.blocks = [b for b in self.blocks if not b.form or b.form in self.enclosing or 2 * held[b.form] > sum(held.values())]
 
 
-def _named_as_dropped(attrs: dict[str, str | None]) -> bool:
+def _named_as_dropped(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in DROPPED_ROLES:
         return True
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+    if tag in HEADINGS:
+        return False
+    names, own = (attrs.get("class") or "").split(), attrs.get("id") or ""
+    # Within an article an id is mostly the place a link leads to, made of a headline's
+    # words: a section's says nothing of its kind, another element's only as a whole.
+    if not in_article or tag != "section" and own.lower() in DROPPED_NAMES:
+        names.append(own)
+    for name in names:
         parts = re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", name).lower())
         # 'with-sidebar' says what stands beside the element.
         if DROPPED_NAMES.intersection(parts) and not {"with", "has", "no"}.intersection(parts):
@@ -204,7 +229,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """The main text of every page of ``pages`` (page_id, url, html; other columns are ignored).
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out. Character references are decoded and white space
+    and comments are left out. Of a form that encloses the main text, only the
+    controls and their captions are. Character references are decoded and white space
     within a block is one space. Returns page_id, url, text (empty for a page
     that is NULL, empty or without content), n_chars (code points). Repeated
     rows give repeated results.

@@ -158,6 +158,16 @@ def test_page_text_keeps_all_parts_of_an_article():
         assert html_text.page_text(page) == want
 
 
+def test_page_text_keeps_articles_in_forms_and_under_slugs():
+    # Pages made up for this test.
+    parts = "<h2 id=search-results>Results</h2><p>What the search for words found.</p><section id=related-work><h2 id=menu-design>Menus</h2><p>Who else wrote of them.</p></section>"
+    want = "Results\n\nWhat the search for words found.\n\nMenus\n\nWho else wrote of them."
+    controls = "<label>Find</label><input name=q><select><option>All</select><button>Go</button>"
+    assert html_text.page_text(f"<body><form id=form1>{controls}<article>{parts}</article></form></body>") == want
+    assert html_text.page_text(f"<body><form id=form1>{controls}<div><p>{want}</div></form></body>") == " ".join(want.split())
+    assert html_text.page_text(f"<body><form>Find it {controls}</form><article>{parts}<div id=comments>First!</div></article></body>") == want
+
+
 def test_preferences_share_their_start(spark):
     # Chat turns made up for this test.
     start, good, bad = [("user", "Hi"), ("assistant", "Hello"), ("user", "Why?")], [("assistant", "Because.")], [("assistant", None)]
