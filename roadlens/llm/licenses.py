@@ -76,6 +76,9 @@ FAMILIES = (
     ("mulan", "mulan", "mulan permissive software", ("1.0", "2.0")),
 )
 
+# SPDX identifiers that differ from the family's label.
+SPDX_NAMES = {"psf": "(?:psf|python)", "mulan": "mulanpsl"}
+
 # Creative Commons conditions: label, their letters and their words as patterns.
 CREATIVE_COMMONS = (
     ("by", "by", "attribution"),
@@ -115,16 +118,17 @@ def default_rules() -> list[Rule]:
     """The signatures in order: phrases, then each family with its versions, grants first."""
     rules = [Rule(label, words.split()[0] if label != "gpl" else "general public", words, 0, 0.9, True) for label, words in PHRASES]
     for label, keyword, name, versions in FAMILIES:
+        spdx = f"spdx licen[cs]e identifier {SPDX_NAMES.get(label, label.replace('-', ' '))}"
         for v in versions:
             full = f"{label}-{v}" if v else label
             exact = _version(v) if v else ""
             rules += [
                 Rule(full, keyword, f"{_GRANT}{name} licen[cs]e{exact}", 10, 1.0),
                 Rule(full, keyword, f"{name} licen[cs]e{exact}", 20, 0.9),
-                Rule(full, keyword, f"spdx licen[cs]e identifier {label.replace('-', ' ')}{exact}(?: only| or later)?", 5, 1.0),
+                Rule(full, "spdx", f"{spdx}{exact}(?: only| or later)?", 5, 1.0),
             ]
         if versions != ("",):
-            rules.append(Rule(label, keyword, f"(?:{_GRANT})?{name} licen[cs]e", 30, 0.8))
+            rules += [Rule(label, keyword, f"(?:{_GRANT})?{name} licen[cs]e", 30, 0.8), Rule(label, "spdx", spdx, 30, 0.9)]
     for label, letters, words in CREATIVE_COMMONS:
         for v in CREATIVE_COMMONS_VERSIONS:
             rules += [

@@ -72,6 +72,18 @@ def test_license_rules(spark):
     assert got[3]["n_words"] == 0 and got[3]["phrases"] == [] and got[4]["phrases"] == []
 
 
+def test_spdx_identifiers_need_no_long_name(spark):
+    ids = (
+        "Apache-2.0 MIT MIT-0 X11 ISC BSD-2-Clause BSD-3-Clause BSD-4-Clause 0BSD AGPL-3.0-only LGPL-2.1-or-later LGPL-2.0-only GPL-2.0-only GFDL-1.3-or-later "
+        "MPL-2.0 EPL-2.0 CPL-1.0 CDDL-1.0 EUPL-1.2 OSL-3.0 AFL-3.0 Artistic-2.0 BSL-1.0 BUSL-1.1 PSF-2.0 PHP-3.01 Ruby Zlib libpng-2.0 OpenSSL PostgreSQL Unlicense "
+        "WTFPL MS-PL MS-RL OFL-1.1 ODbL-1.0 ECL-2.0 UPL-1.0 CECILL-2.1 MulanPSL-2.0"
+    ).split()
+    df = spark.createDataFrame([(i, f"// SPDX-License-Identifier: {name}") for i, name in enumerate(ids)], "doc_id long, text string")
+    got = {ids[r["doc_id"]]: [d["label"] for d in r["detections"]] for r in licenses.scan_licenses(df).collect()}
+    plain = lambda name: name.lower().removesuffix("-only").removesuffix("-or-later").replace("mulanpsl", "mulan")
+    assert got == {name: [plain(name)] for name in ids}
+
+
 def test_mix_keeps_targets_and_bounds(spark):
     rng = np.random.default_rng(1)
     rows = [(i, "w " * int(n), [None, "a", "b", "c"][i % 4]) for i, n in enumerate(rng.integers(0, 60, 4000))]
