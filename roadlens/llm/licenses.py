@@ -79,6 +79,29 @@ FAMILIES = (
 # SPDX identifiers that differ from the family's label.
 SPDX_NAMES = {"psf": "(?:psf|python)", "mulan": "mulanpsl"}
 
+# Families whose label is also a usual short name. A clear one stands alone, if it
+# has a version; the others mean other things too and count only beside a grant or 'license'.
+CLEAR = ("gpl", "lgpl", "agpl", "gfdl", "mpl", "cddl", "eupl", "odbl", "wtfpl", "cecill", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "0bsd")
+UNCLEAR = ("apache", "mit", "mit-0", "isc", "bsd", "epl", "cpl", "osl", "afl", "bsl", "busl", "ofl", "ecl", "upl")
+
+# Sentences of the licenses' own texts: label, keyword, pattern.
+_FREELY = "permission is hereby granted free of charge"
+_ANY_USE = "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"
+TEXTS = (
+    ("mit", "permission is hereby granted", f"{_FREELY}(?: to any person obtaining a copy(?: of this software)?)?"),
+    ("bsl-1.0", "permission is hereby granted", f"{_FREELY} to any person or organization obtaining a copy of the software"),
+    ("ofl", "permission is hereby granted", f"{_FREELY} to any person obtaining a copy of the font software"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse or promote", "neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software"),
+    ("0bsd", "permission to use", _ANY_USE),
+    ("isc", "permission to use", f"{_ANY_USE} provided that the above copyright notice"),
+    ("postgresql", "permission to use", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("apache-2.0", "each contributor hereby", "subject to the terms and conditions of this licen[cs]e each contributor hereby grants to you"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+
 # Creative Commons conditions: label, their letters and their words as patterns.
 CREATIVE_COMMONS = (
     ("by", "by", "attribution"),
@@ -103,30 +126,44 @@ STATEMENTS = (
 )
 
 # A text without any of these holds no rule's words.
-STEMS = ("licen", " reserved ", " cc ", " cc0 ", "public domain", "proprietary")
+STEMS = (
+    "licen", " reserved ", " cc ", " cc0 ", "public domain", "proprietary",
+    "released under", "distributed under", "published under", "available under", "provided under",
+    *dict.fromkeys(" " + label.split("-")[0] for label in CLEAR), *dict.fromkeys(keyword for _, keyword, _ in TEXTS),
+)
 
 _GRANT = "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+# How file headers name the version of a GNU license.
+_PUBLISHED = "(?: as published by the free software foundation(?: either)?)?"
 
 
 def _version(v: str) -> str:
-    """A version over words: 2.0 is '2', 'v2' or '2 0', perhaps after 'version'."""
+    """A version over words: 2.0 is '2', 'v2' or '2 0', perhaps after 'version' or joined to the name."""
     major, minor = v.split(".")
-    return f"(?: version| v)? v?{major} {minor}" if minor != "0" else f"(?: version| v)? v?{major}(?: 0)?"
+    return f"(?: version| v)? ?v?{major} {minor}" if minor != "0" else f"(?: version| v)? ?v?{major}(?: 0)?"
 
 
 def default_rules() -> list[Rule]:
-    """The signatures in order: phrases, then each family with its versions, grants first."""
+    """The signatures in order: phrases, each family with its versions, grants first, then license texts and statements."""
     rules = [Rule(label, words.split()[0] if label != "gpl" else "general public", words, 0, 0.9, True) for label, words in PHRASES]
     for label, keyword, name, versions in FAMILIES:
         spdx = f"spdx licen[cs]e identifier {SPDX_NAMES.get(label, label.replace('-', ' '))}"
+        published = _PUBLISHED if name.endswith("general public") else ""
+        short, first = f"(?:gnu )?{label.replace('-', ' ')}", " " + label.split("-")[0]
         for v in versions:
             full = f"{label}-{v}" if v else label
             exact = _version(v) if v else ""
             rules += [
-                Rule(full, keyword, f"{_GRANT}{name} licen[cs]e{exact}", 10, 1.0),
-                Rule(full, keyword, f"{name} licen[cs]e{exact}", 20, 0.9),
+                Rule(full, keyword, f"{_GRANT}{name} licen[cs]e{published}{exact}", 10, 1.0),
+                Rule(full, keyword, f"{name} licen[cs]e{published}{exact}", 20, 0.9),
                 Rule(full, "spdx", f"{spdx}{exact}(?: only| or later)?", 5, 1.0),
             ]
+            if label in CLEAR:
+                rules.append(Rule(full, first, f"(?:{_GRANT})?{short}{exact}(?: only| or later)?(?: licen[cs]ed?)?", 25, 0.8))
+            elif label in UNCLEAR:
+                rules.append(Rule(full, first, f"(?:{_GRANT}{short}{exact}|{short}{exact} licen[cs]ed?)", 25, 0.8))
+        if versions != ("",) and label in CLEAR + UNCLEAR:
+            rules.append(Rule(label, first, f"(?:{_GRANT}{short}|{short} licen[cs]ed?)", 35, 0.7))
         if versions != ("",):
             rules += [Rule(label, keyword, f"(?:{_GRANT})?{name} licen[cs]e", 30, 0.8), Rule(label, "spdx", spdx, 30, 0.9)]
     for label, letters, words in CREATIVE_COMMONS:
@@ -139,6 +176,7 @@ def default_rules() -> list[Rule]:
             Rule(f"cc-{label}", " cc ", f"(?:{_GRANT})?(?:a )?cc {letters}", 30, 0.8),
             Rule(f"cc-{label}", "creative commons", f"(?:{_GRANT})?(?:a )?creative commons {words} licen[cs]e", 30, 0.8),
         ]
+    rules += [Rule(label, keyword, pattern, 8, 0.9) for label, keyword, pattern in TEXTS]
     return rules + [Rule(label, keyword, pattern, 90, confidence) for label, keyword, pattern, confidence in STATEMENTS]
 
 

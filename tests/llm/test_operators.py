@@ -84,6 +84,22 @@ def test_spdx_identifiers_need_no_long_name(spark):
     assert got == {name: [plain(name)] for name in ids}
 
 
+def test_license_texts_and_short_names(spark):
+    want = {
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": ["bsd-3-clause"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+        "Permission is hereby granted, free of charge": ["mit"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": ["isc"],
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License": ["lgpl-3.0"],
+        "This is GPLv3 code": ["gpl-3.0"], "Some LGPL 2.1 parts": ["lgpl-2.1"], "Released under MIT": ["mit"], "Available under the GPL": ["gpl"], "Apache-2.0 licensed": ["apache-2.0"],
+        "He studied at MIT, then saw an EPL match end 2-0": [],
+    }
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r["doc_id"]: [d["label"] for d in r["detections"]] for r in licenses.scan_licenses(df).collect()}
+    assert got == dict(enumerate(want.values()))
+
+
 def test_mix_keeps_targets_and_bounds(spark):
     rng = np.random.default_rng(1)
     rows = [(i, "w " * int(n), [None, "a", "b", "c"][i % 4]) for i, n in enumerate(rng.integers(0, 60, 4000))]
