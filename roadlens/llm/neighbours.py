@@ -123,16 +123,22 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(flat), -1)
 
 
-def _indexer(longest: float, degree: int, beam: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _indexer(degree: int, beam: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, ["shard"]):
             vectors = _vectors(group["vector"])
-            # One more coordinate gives all vectors the same length; the nearest
-            # then has the largest inner product.
-            rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
-            links, start = build_graph(np.column_stack([vectors, rest]).astype(np.float32), degree, beam)
+            # Vectors over twice the median length, half of them at most, come last and
+            # stay out of the graph: every query is compared with them.
+            length = np.sqrt((vectors**2).sum(1))
+            long = length > 2 * np.median(length)
+            order = np.argsort(long, kind="stable")
+            vectors, length, linked = vectors[order], length[order], int((~long).sum())
+            # One more coordinate gives the others the same length; the nearest then has
+            # the largest inner product. A far longer vector would drown their differences.
+            rest = np.sqrt(np.maximum(length[:linked].max() ** 2 - length[:linked] ** 2, 0))
+            links, start = build_graph(np.column_stack([vectors[:linked], rest]).astype(np.float32), degree, beam)
             row = {
-                "shard": group["shard"][0].as_py(), "start": start, "ids": group["ids"].to_pylist(),
+                "shard": group["shard"][0].as_py(), "start": start, "ids": group["ids"].take(pa.array(order)).to_pylist(),
                 "vectors": vectors.tobytes(), "rest": rest.tobytes(), "links": links.astype(np.int32).tobytes(),
             }
             yield pa.RecordBatch.from_pylist([row], schema=pa.schema([
@@ -149,15 +155,17 @@ def _searcher(k: int, beam: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             for row in batch.to_pylist():
                 ids = row["ids"]
                 exact = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-                longer = np.column_stack([exact, np.frombuffer(row["rest"])]).astype(np.float32)
-                links = np.frombuffer(row["links"], np.int32).reshape(len(ids), -1).astype(np.int64)
+                rest = np.frombuffer(row["rest"])
+                longer = np.column_stack([exact[: len(rest)], rest]).astype(np.float32)
+                links = np.frombuffer(row["links"], np.int32).reshape(len(rest), -1).astype(np.int64)
+                unlinked = np.arange(len(rest), len(ids))
                 asked = np.array([q["vector"] for q in row["queries"]])
                 out: list[tuple[int, int, float]] = []
                 for lo in range(0, len(asked), BATCH):
                     part = asked[lo : lo + BATCH]
                     found, _ = beam_search(longer, links, row["start"], np.column_stack([part, np.zeros(len(part))]).astype(np.float32), beam)
                     for i, near in enumerate(found):
-                        near, query = near[near >= 0], row["queries"][lo + i]["query_id"]
+                        near, query = np.concatenate([near[near >= 0], unlinked]), row["queries"][lo + i]["query_id"]
                         scores = exact[near] @ part[i]
                         best = sorted(((-s, v) for s, at in zip(scores.tolist(), near.tolist()) for v in ids[at] if v != query))[:k]
                         out += [(query, v, -s) for s, v in best]
@@ -190,7 +198,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, degree:
         "vec_id is not null and vector is not null and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('inf')) and exists(vector, x -> x <> 0)"
     )
     usable = clean(vectors)
-    shape = usable.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("longest"))
+    shape = usable.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"))
     most = shape.orderBy(F.desc("rows"), "n").first()
     if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -201,7 +209,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, degree:
     index = stored(
         nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("long"))
         .repartition(shards, "shard").sortWithinPartitions("shard", "vector")
-        .mapInArrow(_indexer(float(most["longest"]) ** 0.5, degree, beam), "shard long, start int, ids array<array<bigint>>, vectors binary, rest binary, links binary"),
+        .mapInArrow(_indexer(degree, beam), "shard long, start int, ids array<array<bigint>>, vectors binary, rest binary, links binary"),
         "vector-graphs",
     )
     asked = clean(queries).where(same).distinct()

@@ -146,6 +146,20 @@ def test_nearest_vectors_reach_their_recall(spark):
     assert found >= 0.9 * 10 * len(got)
 
 
+def test_one_long_vector_leaves_the_recall(spark):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(1500, 64))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    v[7] *= 10_000
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_vectors(df, df.where("vec_id % 20 = 0"), k=20).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    best = {q: set(np.argsort(-np.where(np.arange(1500) == q, -np.inf, v @ v[q]))[:20].tolist()) for q in range(0, 1500, 20)}
+    assert all((7 in got[q]) == (7 in best[q]) for q in best)
+    assert sum(len(got[q] & best[q]) for q in best) >= 0.9 * 20 * len(best)
+
+
 def test_packing_holds_every_id_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     tokenizer = packing.Tokenizer.from_file(path)
