@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import fingerprints, html_text, licenses, lines, mixing, neighbours, packing, quality, similar
+from roadlens.llm import fingerprints, html_text, licenses, lines, mixing, neighbours, packing, quality, similar, toxicity
 
 # A document scores as good from here on.
 GOOD = 0.7
 # One of so many parts of the documents is held out from training.
 FOLDS = 4
 HELD_OUT = 2
+# The same for toxicity, and the score from which on a document counts as toxic.
+TOXIC_FOLDS = 5
+TOXIC_HELD_OUT = 0
+TOXIC = 0.5
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,9 +62,9 @@ def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
 
 
-def fold(doc_id: Column) -> Column:
+def fold(doc_id: Column, folds: int = FOLDS) -> Column:
     """The part of the documents that one belongs to."""
-    return F.crc32(doc_id.cast("string")) % FOLDS
+    return F.crc32(doc_id.cast("string")) % folds
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +77,15 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity scores of all documents by a model that never saw the held-out part."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = fold(F.col("doc_id"), TOXIC_FOLDS) == TOXIC_HELD_OUT
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model, "score").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_pages(table(spark, root, "pages"))
