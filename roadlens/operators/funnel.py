@@ -1,9 +1,13 @@
 """Route funnel: how often cars pass a route's monitor prefixes consecutively, and step conversion.
 
 For a route m1..mk, a passage starts an occurrence of prefix i when it is at m1
-and the car's next i-1 passages are at m2..mi. Each passage is compared with
-its next k-1 monitors (``tracks.with_next``), so no track array is built and
-occurrences may overlap. Ids compare whole, so '1' never matches inside '11'.
+and the car's next i-1 passages are at m2..mi. Occurrences may overlap, and ids
+compare whole, so '1' never matches inside '11'.
+
+Each chunk of a track (see ``tracks``) is summed up on its own: the
+occurrences it holds, which of them are still open at its end, and its first
+k-1 monitors. A car's summaries in order then tell how its open occurrences go on,
+so no passage is looked at again.
 """
 
 from __future__ import annotations
@@ -14,17 +18,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import half_up_ratio
-from roadlens.operators.tracks import CHUNK_SECONDS, with_next
+from roadlens.operators.tracks import CHUNK_SECONDS, segments
+
+
+def _leading(same: Sequence[Column]) -> Column:
+    """How many of the conditions hold before the first that doesn't; the later ones are not evaluated."""
+    number = F.lit(len(same))
+    for i, condition in reversed(list(enumerate(same))):
+        number = F.when(condition, number).otherwise(i)
+    return number
+
+
+def _occurrences(p: DataFrame, route: Sequence[str], chunk_seconds: int) -> DataFrame:
+    """For each chunk, how many monitors of the route follow from each of its passages at the first one -> car, depths"""
+    k = len(route)
+    depth = lambda _, i: _leading([F.get("visits", i + j)["monitor_id"] == m for j, m in enumerate(route)])
+    parts = segments(p, chunk_seconds).select(
+        "car", "chunk", F.size("visits").alias("n"), F.transform("visits", depth).alias("depths"),
+        F.slice("visits.monitor_id", 1, max(1, k - 1)).alias("head"),
+    )
+    # An occurrence is open if it is not complete and reaches the chunk's end; it is kept as a negative number.
+    is_open = lambda d, i: (d < k) & (i + d == F.col("n"))
+    found = F.filter(F.transform("depths", lambda d, i: F.when(is_open(d, i), -d).otherwise(d)), lambda d: d != 0)
+    # Every chunk holds at least one passage, so the heads of the next k-1 suffice.
+    later = Window.partitionBy("car").orderBy("chunk").rowsBetween(1, max(1, k - 1))
+    parts = parts.select("car", "chunk", "head", found.alias("found")).select("car", "found", F.flatten(F.collect_list("head").over(later)).alias("next"))
+    whole = F.array(*[F.lit(m) for m in route])
+    goes_on = lambda d: _leading([F.get(whole, j - d) == F.get("next", F.lit(j)) for j in range(k - 1)]) - d
+    return parts.select("car", F.transform("found", lambda d: F.when(d < 0, goes_on(d)).otherwise(d)).alias("depths"))
 
 
-def _prefix_flags(route: Sequence[str]) -> list[Column]:
-    flags = []
-    cond = F.col("monitor_id") == F.lit(route[0])
-    flags.append(cond)
-    for i in range(1, len(route)):
-        cond = cond & (F.col(f"next_{i}") == F.lit(route[i]))
-        flags.append(cond)
-    return flags
+def _sums(route: Sequence[str]) -> list[Column]:
+    """Occurrences of each prefix: those of at least its length."""
+    return [F.coalesce(F.sum(F.size(F.filter("depths", lambda d: d >= i))), F.lit(0)).alias(f"m_{i}") for i, _ in _steps(route)]
 
 
 def _steps(route: Sequence[str]) -> list[tuple[int, str]]:
@@ -48,8 +74,7 @@ def route_matches(p: DataFrame, route: Sequence[str], chunk_seconds: int = CHUNK
     -> car, step, prefix, matches
     """
     route = _check(route)
-    v = with_next(p, len(route) - 1, chunk_seconds)
-    counts = v.groupBy("car").agg(*[F.count_if(f).alias(f"m_{i + 1}") for i, f in enumerate(_prefix_flags(route))])
+    counts = _occurrences(p, route, chunk_seconds).groupBy("car").agg(*_sums(route))
     return _stack(counts, route, ["car"]).select("car", F.col("step").cast("int"), "prefix", "matches")
 
 
@@ -59,8 +84,7 @@ def route_counts(p: DataFrame, route: Sequence[str], chunk_seconds: int = CHUNK_
     -> step, prefix, matches
     """
     route = _check(route)
-    v = with_next(p, len(route) - 1, chunk_seconds)
-    counts = v.agg(*[F.count_if(f).alias(f"m_{i + 1}") for i, f in enumerate(_prefix_flags(route))])
+    counts = _occurrences(p, route, chunk_seconds).agg(*_sums(route))
     return _stack(counts, route, []).select(F.col("step").cast("int"), "prefix", "matches")
 
 

@@ -1,12 +1,11 @@
 """Car tracks: time-ordered passages per car, the gaps between them, the co-presence index.
 
-A car's track is ordered by (action_time, passage_id). The plate of unread cars
-holds a few percent of all rows and would put them into one task, so every car
-is ordered in *chunks*: its passages within one hour. Chunks are windowed
-independently, and what crosses a chunk boundary (the last passage of the
-previous chunk, the first passages of the next ones) comes from a small
-per-chunk table with one row per (car, chunk). Results are the same for any
-chunk size.
+A car's track is ordered by (action_time, passage_id). No task orders all
+passages of one car: they are split into *chunks* of an hour, and of seconds
+for the plate of unread cars, which holds a few percent of all rows. A chunk is
+one row with its passages in order, and what crosses its borders comes from the
+same table with one row per (car, chunk). Results are the same for any chunk
+size.
 
 Track arrays are built in two aggregation levels (per chunk, then per car), so
 their sorting is spread over the chunks. ``track_steps`` returns the same order
@@ -19,57 +18,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import bucket_label, five_minute_start
+from roadlens.operators.follow import UNREAD_PLATE
 
 CHUNK_SECONDS = 3600
+UNREAD_CHUNK_SECONDS = 10
 
 
-def chunk_of(ts: Column, seconds: int = CHUNK_SECONDS) -> Column:
-    return F.floor(F.unix_seconds(ts) / F.lit(seconds)).cast("long")
+def chunk_of(ts: Column, seconds: int = CHUNK_SECONDS, car: str = "car") -> Column:
+    width = F.when(F.col(car) == UNREAD_PLATE, min(seconds, UNREAD_CHUNK_SECONDS)).otherwise(seconds)
+    return F.floor(F.unix_seconds(ts) / width).cast("long")
 
 
-def chunked_visits(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Passages with a car, each once, hash-partitioned by (car, chunk).
+def segments(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The track in pieces: each car's passages of one chunk in order, copies once.
 
-    The explicit repartition is the only shuffle: de-duplication and the
-    per-chunk windows that follow are satisfied by that partitioning.
-    -> car, chunk, passage_id, action_time, monitor_id, extra...
+    Rows are dealt by (car, chunk) before they are grouped, as few of them would
+    meet in a partial aggregate.
+    -> car, chunk, visits (array of action_time, passage_id, monitor_id, extra...)
     """
-    cols = ["car", "passage_id", "action_time", "monitor_id", *extra]
-    rows = p.where(F.col("car").isNotNull()).select(*cols, chunk_of(F.col("action_time"), chunk_seconds).alias("chunk"))
-    return rows.repartition("car", "chunk").distinct()
-
-
-def _chunk_window() -> Window:
-    return Window.partitionBy("car", "chunk").orderBy("action_time", "passage_id")
+    visit = F.struct("action_time", "passage_id", "monitor_id", *extra).alias("visit")
+    rows = p.where(F.col("car").isNotNull()).select("car", chunk_of(F.col("action_time"), chunk_seconds).alias("chunk"), visit)
+    return rows.repartition("car", "chunk").groupBy("car", "chunk").agg(F.array_sort(F.collect_set("visit")).alias("visits"))
 
 
 def with_previous(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Each passage with the car's previous passage (monitor, time).
 
-    -> passage_id, car, chunk, monitor_id, action_time, prev_monitor_id, prev_time
+    -> passage_id, car, monitor_id, action_time, prev_monitor_id, prev_time
     """
-    v = chunked_visits(p, chunk_seconds)
-    w = _chunk_window()
-    v = v.select(
-        "*",
-        F.row_number().over(w).alias("pos"),
-        F.lag("monitor_id").over(w).alias("lag_monitor"),
-        F.lag("action_time").over(w).alias("lag_time"),
-    )
-    last = v.groupBy("car", "chunk").agg(F.max(F.struct("action_time", "passage_id", "monitor_id")).alias("last"))
-    prev_tail = last.select(
-        "car", "chunk", F.lag("last").over(Window.partitionBy("car").orderBy("chunk")).alias("prev_tail")
-    )
-    j = v.join(prev_tail, ["car", "chunk"], "left")
-    first = F.col("pos") == 1
-    return j.select(
-        "passage_id",
-        "car",
-        "chunk",
-        "monitor_id",
-        "action_time",
-        F.when(first, F.col("prev_tail.monitor_id")).otherwise(F.col("lag_monitor")).alias("prev_monitor_id"),
-        F.when(first, F.col("prev_tail.action_time")).otherwise(F.col("lag_time")).alias("prev_time"),
+    parts = segments(p, chunk_seconds)
+    before = F.lag("last").over(Window.partitionBy("car").orderBy("chunk")).alias("before")
+    ends = parts.select("car", "chunk", F.element_at("visits", -1).alias("last")).select("car", "chunk", before)
+    earlier = F.concat(F.array("before"), F.slice("visits", F.lit(1), F.size("visits") - 1)).alias("earlier")
+    pairs = parts.join(ends, ["car", "chunk"]).select("car", "visits", earlier).select("car", F.inline(F.arrays_zip("visits", "earlier")))
+    return pairs.select(
+        "visits.passage_id", "car", "visits.monitor_id", "visits.action_time",
+        F.col("earlier.monitor_id").alias("prev_monitor_id"), F.col("earlier.action_time").alias("prev_time"),
     )
 
 
@@ -80,61 +64,20 @@ def passage_gaps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     return v.select("passage_id", "car", "monitor_id", "action_time", "prev_monitor_id", gap.alias("gap_seconds"))
 
 
-def with_next(p: DataFrame, k: int, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Each passage with the monitors of the car's next ``k`` passages (next_1..next_k).
-
-    Inside a chunk ``lead`` gives the next monitors; near its end the missing
-    ones come from the heads (first k passages) of the following chunks. Every
-    chunk holds at least one passage, so the heads of the next k always suffice.
-    -> car, passage_id, action_time, monitor_id, next_1..next_k
-    """
-    v = chunked_visits(p, chunk_seconds)
-    if k == 0:
-        return v.drop("chunk")
-    w = _chunk_window()
-    whole = Window.partitionBy("car", "chunk")
-    v = v.select(
-        "*",
-        F.row_number().over(w).alias("pos"),
-        F.count(F.lit(1)).over(whole).alias("size"),
-        *[F.lead("monitor_id", j).over(w).alias(f"lead_{j}") for j in range(1, k + 1)],
-    )
-    heads = (
-        v.where(F.col("pos") <= k)
-        .groupBy("car", "chunk")
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "monitor_id"))).alias("h"))
-        .select("car", "chunk", F.transform("h", lambda x: x["monitor_id"]).alias("head"))
-    )
-    by_chunk = Window.partitionBy("car").orderBy("chunk")
-    empty = F.array().cast("array<string>")
-    following = [F.coalesce(F.lead("head", j).over(by_chunk), empty) for j in range(1, k + 1)]
-    cont = heads.select("car", "chunk", F.slice(F.concat(*following), 1, k).alias("cont"))
-    j = v.join(cont, ["car", "chunk"], "left")
-    nexts = [
-        F.when(F.col("pos") + j <= F.col("size"), F.col(f"lead_{j}"))
-        .otherwise(F.try_element_at(F.col("cont"), (F.col("pos") + j - F.col("size")).cast("int")))
-        .alias(f"next_{j}")
-        for j in range(1, k + 1)
-    ]
-    return j.select("car", "passage_id", "action_time", "monitor_id", *nexts)
-
-
 def track_steps(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """A car's track as rows: one per passage with its position (step, from 1) in the car's time order.
 
     The long form of ``tracks`` for cars whose track is too long to hold as one
     value. Passages are numbered per chunk, and each chunk's numbers are shifted
-    by the passages of the car's earlier chunks (a running sum over the small
-    per-chunk count table).
+    by the passages of the car's earlier chunks.
     -> car, step, passage_id, action_time, monitor_id, date
     """
-    v = chunked_visits(p, chunk_seconds, extra=("date",))
-    v = v.withColumn("pos", F.row_number().over(_chunk_window()))
-    sizes = v.groupBy("car", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    parts = segments(p, chunk_seconds, extra=("date",))
     before = Window.partitionBy("car").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.select("car", "chunk", F.size("visits").alias("n"))
     offsets = sizes.select("car", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    steps = v.join(offsets, ["car", "chunk"]).withColumn("step", F.col("offset") + F.col("pos"))
-    return steps.select("car", "step", "passage_id", "action_time", "monitor_id", "date")
+    steps = parts.join(offsets, ["car", "chunk"]).select("car", "offset", F.posexplode("visits").alias("pos", "visit"))
+    return steps.select("car", (F.col("offset") + F.col("pos") + 1).alias("step"), "visit.passage_id", "visit.action_time", "visit.monitor_id", "visit.date")
 
 
 def tracks(p: DataFrame, timed: bool = False, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:

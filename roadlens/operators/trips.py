@@ -1,6 +1,6 @@
 """Journeys between checkpoints: travel times, trips and plates that are in two places at once.
 
-A car's passages are ordered by (action_time, passage_id), hour by hour (see
+A car's passages are ordered by (action_time, passage_id), chunk by chunk (see
 ``tracks``), so no task orders all passages of one plate.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.common import unique_passages
 from roadlens.operators.follow import UNREAD_PLATE
-from roadlens.operators.tracks import with_previous
+from roadlens.operators.tracks import segments, with_previous
 
 PAUSE_SECONDS = 1800
 
@@ -47,19 +47,23 @@ def travel_times(p: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
 def trips(p: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
     """Every car's trips: a passage more than ``pause_seconds`` after the car's previous one starts a new trip.
 
-    The start of a passage's trip is the last one in its hour, or else the last
-    one of the car's earlier hours, taken from a table of one row per car and hour.
+    Each chunk of a track is cut at its pauses; the pieces, far fewer than
+    passages, are then joined across the chunks' borders where no pause lies.
     -> car, origin, start_time, destination, end_time, passages
     """
-    v = with_previous(read_plates(p))
-    starts = F.col("prev_time").isNull() | (_micros("prev_time", "action_time") > pause_seconds * 1_000_000)
-    v = v.withColumn("visit", F.struct("action_time", "passage_id", "monitor_id")).withColumn("start", F.when(starts, F.col("visit")))
-    so_far = Window.partitionBy("car", "chunk").orderBy("action_time", "passage_id").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("car").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = v.groupBy("car", "chunk").agg(F.max("start").alias("start")).select(
-        "car", "chunk", F.last("start", ignorenulls=True).over(earlier).alias("carried"))
-    of_trip = v.select("car", "chunk", "visit", F.last("start", ignorenulls=True).over(so_far).alias("start")).join(carried, ["car", "chunk"])
-    whole = of_trip.groupBy("car", F.coalesce("start", "carried").alias("first")).agg(F.max("visit").alias("last"), F.count(F.lit(1)).alias("passages"))
+    at = lambda i: F.get("visits", i)
+    paused = lambda i: F.unix_micros(at(i)["action_time"]) - F.unix_micros(at(i - 1)["action_time"]) > pause_seconds * 1_000_000
+    n = F.size("visits")
+    starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | paused(i))
+    cut = segments(read_plates(p)).select("car", "visits", starts.alias("starts"), n.alias("n"))
+    ends = lambda start, i: F.coalesce(F.get("starts", i + 1), F.col("n"))
+    pieces = cut.select("car", F.inline(F.transform("starts", lambda start, i: F.struct(
+        at(start).alias("first"), at(ends(start, i) - 1).alias("last"), (ends(start, i) - start).alias("passages")))))
+    in_order = Window.partitionBy("car").orderBy("first")
+    pause = _micros("before", "first.action_time") > pause_seconds * 1_000_000
+    joined = pieces.withColumn("before", F.lag("last.action_time").over(in_order)).withColumn(
+        "trip", F.count_if(F.col("before").isNull() | pause).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = joined.groupBy("car", "trip").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("passages").alias("passages"))
     return whole.select(
         "car", F.col("first.monitor_id").alias("origin"), F.col("first.action_time").alias("start_time"),
         F.col("last.monitor_id").alias("destination"), F.col("last.action_time").alias("end_time"), "passages",

@@ -4,6 +4,7 @@ import pytest
 
 from roadlens.operators import funnel as FN
 from roadlens.operators import tracks as TR
+from roadlens.operators import trips as TP
 from roadlens.plans import tracks as PT
 from tests.oracle import assert_same, duck, rows_of
 
@@ -112,3 +113,10 @@ def test_track_steps_number_each_car_in_time_order(spark, folder, chunk):
         got.setdefault(r["car"], {})[r["step"]] = r["monitor_id"]
     arrays = {r["car"]: list(r["track"]) for r in TR.tracks(p).collect()}
     assert {car: [m[i] for i in range(1, len(m) + 1)] for car, m in got.items()} == arrays
+
+
+def test_funnel_and_trips_join_no_passages(spark, folder):
+    p = spark.read.parquet(f"{folder}/passages.parquet")
+    for df in (FN.route_counts(p, ["0007", "0004"]), FN.route_matches(p, ["0007", "0004"]), TP.trips(p)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and plan.count("Scan parquet") == 1
