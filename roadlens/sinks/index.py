@@ -37,15 +37,13 @@ def _distinct_entries(rows: DataFrame) -> DataFrame:
 
 
 def upsert_index(store: ResultStore, new: DataFrame, task_id: int, table: str = INDEX_TABLE) -> DataFrame:
-    """Merge ``new`` (one task's rows) into the stored index and commit it as the task's new version.
+    """Merge ``new`` (one task's rows) into the stored index, which is kept by day, and return the whole index.
 
-    The merged rows are written to a fresh version folder and committed only
-    after the write succeeds, so the stored index is never read and overwritten
-    in place and a failure leaves the previous version current.
+    Only the days that ``new`` falls into are read and written again. They go to
+    a fresh version and become current together after the write succeeds, so the
+    stored index is never overwritten in place and a failure leaves it as it was.
     """
-    existing = None
-    if store.exists(table):
-        existing = store.read(table, task_id).withColumn("task_id", F.col("task_id").cast("long"))
-    merged = merge_index(existing, new.withColumn("task_id", F.lit(task_id).cast("long")))
-    store.write(merged, table, task_id)
+    day = F.substring("range_time", 1, 10).alias("part")
+    rows = merge_index(None, new.withColumn("task_id", F.lit(task_id).cast("long"))).select("*", day)
+    store.merge_parts(rows, table, task_id, lambda stored, added: merge_index(stored, added).select("*", day))
     return store.read(table, task_id)

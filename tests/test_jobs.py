@@ -69,6 +69,23 @@ def test_upsert_twice_leaves_index_unchanged(spark, store):
     assert sorted(rows_of(upsert_index(store, new, 1))) == first
 
 
+def test_merging_one_day_keeps_the_files_of_the_others(spark, store):
+    label = lambda day, minute: f"2024-03-0{day} 08:{minute:02}~2024-03-0{day} 08:{minute + 5:02}"
+    first = index_rows(spark, [("m", label(day, 0), [("A", day)]) for day in (1, 2, 3)]).drop("task_id")
+    before = {f.split("part=")[1][:10]: f for f in upsert_index(store, first, 1).inputFiles()}
+    upsert_index(store, first, 2)
+    added = index_rows(spark, [("m", label(2, 0), [("A", 2), ("B", 1)]), ("n", label(4, 5), [("C", 0)])]).drop("task_id")
+    merged = upsert_index(store, added, 1)
+    after = {f.split("part=")[1][:10]: f for f in merged.inputFiles()}
+    assert set(after) == {f"2024-03-0{day}" for day in (1, 2, 3, 4)}
+    assert [day for day in before if after[day] != before[day]] == ["2024-03-02"]
+    got = {(r["monitor_id"], r["range_time"]): [c["car"] for c in r["cars"]] for r in merged.collect()}
+    assert got == {("m", label(1, 0)): ["A"], ("m", label(2, 0)): ["B", "A"], ("m", label(3, 0)): ["A"], ("n", label(4, 5)): ["C"]}
+    assert sorted((r["task_id"], r["range_time"]) for r in store.read("monitor_range_time_car").collect()) == sorted(
+        [(1, t) for _, t in got] + [(2, label(day, 0)) for day in (1, 2, 3)])
+    assert upsert_index(store, added.where("false"), 3).count() == 0
+
+
 def test_sink_upsert_index_covers_both_ranges(spark, folder):
     merged = J.sink_upsert_index(spark, folder)
     p = spark.read.parquet(f"{folder}/passages.parquet").where("car is not null")

@@ -32,14 +32,22 @@ def test_task_parameters_are_decoded_strictly(spark):
         '{"startDate":["2024-03-01"],"endDate":["2024-03-02"],"topNum":"5"}',
         None,
         "[]",
+        '{"startDate":["2024-03-01"],"endDate":["2024-03-02"],"topNum":["5"]},{"x":["1"]}',
+        '{"startDate":["2024-03-01"],"endDate":["2024-03-02"],"topNum":["5"]},null',
     ]
     tasks = spark.createDataFrame([(i, "monitor_report", t) for i, t in enumerate(texts)], "task_id long, task_type string, task_param string")
     got = {r["task_id"]: (str(r["start_date"]), str(r["end_date"]), r["top_num"], r["json_ok"]) for r in decode(tasks).collect()}
     nothing = ("None", "None", None, False)
-    assert got == {0: ("2024-03-01", "2024-03-02", 5, True), 1: nothing, 2: nothing, 3: ("2024-03-01", "2024-03-02", None, True), 4: nothing, 5: nothing}
+    assert got == {0: ("2024-03-01", "2024-03-02", 5, True), 1: nothing, 2: nothing, 3: ("2024-03-01", "2024-03-02", None, True), 4: nothing, 5: nothing, 6: nothing, 7: nothing}
     assert [r["task_id"] for r in validity(tasks).where("valid").collect()] == [0]
 
 
+def test_list_items_lose_all_white_space_around_them(spark):
+    tasks = spark.createDataFrame([(1, "route_funnel", '{"roadFlow":["0001\\t, 0002\\n,\\r\\n,0 3"],"cars":["\\tA 1 ,B\\n"]}')], "task_id long, task_type string, task_param string")
+    row = decode(tasks).first()
+    assert (row["road_flow"], row["cars"]) == (["0001", "0002", "0 3"], ["A 1", "B"])
+
+
 def test_both_jobs_share_one_track_table(spark, tmp_path):
     tables = Tables(spark, data_dir("sf0.001"))
     store = ResultStore(spark, str(tmp_path))
