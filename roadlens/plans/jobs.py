@@ -145,6 +145,13 @@ def follow_car_index(tables: Tables, task_id: int | TK.TaskSpec, store: ResultSt
     return JobResult(index, written)
 
 
+def _shown(result: DataFrame, label: str) -> DataFrame:
+    """Print a small result and return it; it is computed once, and both read the written rows."""
+    path = new_run_dir(result.sparkSession, label)
+    result.write.parquet(path)
+    return show(result.sparkSession.read.schema(result.schema).parquet(path))
+
+
 def top_roads(tables: Tables, task_id: int | TK.TaskSpec, areas: DataFrame, n: int = 3, echo: bool = True) -> JobResult:
     """The ``n`` busiest roads of each named area with per-monitor counts and a flow grade; shown on the console."""
     spec = _task(tables, task_id, "top_roads")
@@ -153,7 +160,7 @@ def top_roads(tables: Tables, task_id: int | TK.TaskSpec, areas: DataFrame, n: i
     named = A.with_area(p.select("passage_id", "area_id", "road_id", "monitor_id"), areas, "inner")
     result = A.top_roads(A.road_flow(named), n)
     if echo:
-        show(result)
+        result = _shown(result, "top_roads")
     return JobResult(result, {})
 
 
@@ -166,7 +173,7 @@ def route_funnel(tables: Tables, task_id: int | TK.TaskSpec, echo: bool = True)
     p = in_dates(tables.passages, spec.start_date, spec.end_date)
     result = FN.with_rates(FN.route_counts(p, spec.road_flow)).select("step", "prefix", "matches", "rate")
     if echo:
-        show(result)
+        result = _shown(result, "route_funnel")
     return JobResult(result, {})
 
 
@@ -312,7 +319,7 @@ def sink_console(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     records = FD.valid(FD.parse(FD.subscribe(spark, TOPICS, t.feed_glob)))
     console_stream(LV.window_totals(records), new_run_dir(spark, "sink_console"), trigger_seconds=None).awaitTermination()
-    return show(A.top_roads(A.road_flow(t.passages)))
+    return _shown(A.top_roads(A.road_flow(t.passages)), "sink_console")
 
 
 # The same queries in SQL (DuckDB dialect). A task's parameter is the first element of

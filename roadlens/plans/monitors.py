@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import monitors as M
+from roadlens.operators import outages as OU
 from roadlens.operators import speed as SP
 from roadlens.operators.common import unique_passages
 from roadlens.sources.tables import Tables
@@ -106,6 +107,12 @@ def monitor_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     return SP.speed_profile(Tables(spark, root).passages)
 
 
+def camera_outages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken outage of each installed camera: which ones fail, since when and for how long."""
+    t = Tables(spark, root)
+    return OU.camera_outages(t.passages, t.registry)
+
+
 # The same queries in SQL (DuckDB dialect, tables registered as views under their names).
 # Tests compare each query above with the statement of the same name.
 
@@ -230,3 +237,13 @@ FROM h GROUP BY date
 SCAN_PASSAGES_SQL = "SELECT * FROM passages"
 
 SCAN_REGISTRY_SQL = "SELECT DISTINCT monitor_id, camera_id FROM monitor_cameras"
+
+CAMERA_OUTAGES_JOB_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(CAST(min(action_time) AS DATE), CAST(max(action_time) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM passages),
+s AS (SELECT DISTINCT monitor_id, camera_id, CAST(action_time AS DATE) AS day FROM passages),
+o AS (SELECT c.monitor_id, c.camera_id, d.day FROM (SELECT DISTINCT monitor_id, camera_id FROM monitor_cameras) c CROSS JOIN d
+      ANTI JOIN s ON s.monitor_id = c.monitor_id AND s.camera_id = c.camera_id AND s.day = d.day),
+g AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY monitor_id, camera_id ORDER BY day) AS INTEGER) AS run FROM o)
+SELECT monitor_id, camera_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days
+FROM g GROUP BY monitor_id, camera_id, run
+"""

@@ -80,6 +80,11 @@ def batch_congestion(spark: SparkSession, root: str) -> DataFrame:
     return CG.window_totals(Tables(spark, root).passages)
 
 
+def fast_passage_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """How busy the checkpoint was just before each fast passage, to tell speeding on an empty road from speeding in traffic."""
+    return CG.traffic_before(Tables(spark, root).passages)
+
+
 # The same queries in SQL (DuckDB dialect).
 
 FILTER_DATES_SQL = "SELECT * FROM passages WHERE date BETWEEN DATE '2024-03-05' AND DATE '2024-03-20'"
@@ -151,3 +156,10 @@ SELECT task_id, task_type, {_DATE.format(k='startDate')} AS start_date, {_DATE.f
        trim(json_extract_string(task_param, '$.areaName[0]')) AS area_name
 FROM v
 """
+
+FAST_PASSAGE_TRAFFIC_SQL = f"""
+WITH w AS ({BATCH_CONGESTION_SQL}),
+f AS (SELECT DISTINCT passage_id, monitor_id, car, action_time, speed FROM passages WHERE speed >= 120)
+SELECT f.passage_id, f.monitor_id, f.car, f.action_time, f.speed, w.window_end, w.speed_sum, w.car_count
+FROM f ASOF LEFT JOIN w ON f.monitor_id = w.monitor_id AND f.action_time >= w.window_end
+"""

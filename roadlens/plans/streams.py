@@ -14,6 +14,7 @@ from roadlens.schema import FACT_FIELDS
 from roadlens.session import new_run_dir
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as FD
+from roadlens.streaming import journeys as JO
 from roadlens.streaming import live as LV
 
 TOPICS = "checkpoint_feed_north,checkpoint_feed_south"
@@ -110,6 +111,30 @@ def live_monitoring_job(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "window_end", "monitor_id", "speed_sum", "car_count")
 
 
+def live_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Follow every car's trip on the feed and report it once it has ended."""
+    return run_trips(_messages(spark, root), _paths(spark, "live_trips"))
+
+
+def run_trips(messages: DataFrame, paths: LV.LivePaths) -> DataFrame:
+    """Take in what the feed has, going on from the checkpoint in ``paths``; all trips reported so far."""
+    trips = JO.ended_trips(FD.valid(FD.parse(messages)))
+    LV.start_files(trips, paths, "trips", trigger=None).awaitTermination()
+    return messages.sparkSession.read.schema(trips.schema).parquet(paths.out("trips"))
+
+
+def live_cloned_plates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Report plates that the feed shows at two checkpoints almost at once."""
+    return run_cloned_plates(_messages(spark, root), _messages(spark, root), _paths(spark, "live_cloned_plates"))
+
+
+def run_cloned_plates(messages: DataFrame, again: DataFrame, paths: LV.LivePaths) -> DataFrame:
+    """Take in what the feed, read twice, has, going on from the checkpoint in ``paths``; all pairs reported so far."""
+    pairs = JO.cloned_plates(*[FD.valid(FD.parse(m)) for m in (messages, again)])
+    LV.start_files(pairs, paths, "pairs", trigger=None).awaitTermination()
+    return messages.sparkSession.read.schema(pairs.schema).parquet(paths.out("pairs"))
+
+
 # The same queries in SQL (DuckDB dialect) over the message table read as a whole.
 
 _PARSED_SQL = r"""
@@ -160,3 +185,24 @@ FEED_ARCHIVE_JOB_SQL = f"""
 SELECT date, monitor_id, camera_id, car, action_time, speed, road_id, area_id
 FROM (SELECT DISTINCT value, date, monitor_id, camera_id, car, action_time, speed, road_id, area_id FROM ({_PARSED_SQL}))
 """
+
+LIVE_TRIPS_JOB_SQL = f"""
+WITH r AS (SELECT DISTINCT value, car, monitor_id, action_time FROM ({_PARSED_SQL}) WHERE car IS NOT NULL AND car <> '未识别'),
+s AS (SELECT *, lag(action_time) OVER (PARTITION BY car ORDER BY action_time) AS before FROM r),
+n AS (SELECT *, count(*) FILTER (before IS NULL OR action_time > before + INTERVAL 30 MINUTE)
+             OVER (PARTITION BY car ORDER BY action_time) AS trip FROM s),
+t AS (SELECT car, min(action_time) AS first_time, max(action_time) AS last_time,
+             arg_min(monitor_id, (action_time, monitor_id)) AS first_monitor_id,
+             arg_max(monitor_id, (action_time, monitor_id)) AS last_monitor_id, count(*) AS passages
+      FROM n GROUP BY car, trip)
+SELECT * FROM t WHERE last_time <= (SELECT max(action_time) FROM r) - INTERVAL 90 MINUTE
+"""
+
+LIVE_CLONED_PLATES_JOB_SQL = f"""
+WITH r AS (SELECT DISTINCT car, monitor_id, action_time FROM ({_PARSED_SQL})
+           WHERE car IS NOT NULL AND car <> '未识别' AND monitor_id IS NOT NULL)
+SELECT a.car, a.monitor_id AS first_monitor_id, a.action_time AS first_time,
+       b.monitor_id AS second_monitor_id, b.action_time AS second_time
+FROM r a JOIN r b ON a.car = b.car AND a.monitor_id <> b.monitor_id AND (a.action_time, a.monitor_id) < (b.action_time, b.monitor_id)
+  AND b.action_time < a.action_time + INTERVAL 10 SECOND
+"""

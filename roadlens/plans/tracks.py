@@ -14,6 +14,7 @@ from roadlens.functions.columns import (
 )
 from roadlens.operators import follow as FO
 from roadlens.operators import funnel as FN
+from roadlens.operators import routes as RO
 from roadlens.operators import tasks as TK
 from roadlens.operators import tracks as TR
 from roadlens.operators import trips as TP
@@ -96,6 +97,11 @@ def route_conversion(spark: SparkSession, root: str) -> DataFrame:
     return FN.conversion(FN.route_counts(t.passages, funnel_route(t)))
 
 
+def frequent_routes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Routes of any length that at least one in a hundred cars has driven."""
+    return RO.frequent_routes(Tables(spark, root).passages)
+
+
 # The same queries in SQL (DuckDB dialect).
 
 CAR_TRACKS_SQL = """
@@ -219,3 +225,14 @@ t AS (SELECT car, arg_min(monitor_id, (action_time, passage_id)) AS o, arg_max(m
 SELECT o AS origin, d AS destination, count(*) AS trips, count(DISTINCT car) AS cars, CAST(sum(us) AS DOUBLE) / count(*) / 1000000 AS avg_seconds
 FROM t GROUP BY o, d
 """
+
+FREQUENT_ROUTES_JOB_SQL = """
+WITH u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages WHERE car IS NOT NULL AND car <> '未识别'),
+s AS (SELECT *, lag(action_time) OVER (PARTITION BY car ORDER BY action_time, passage_id) AS before FROM u),
+n AS (SELECT *, count(*) FILTER (action_time > before + INTERVAL 30 MINUTE) OVER (PARTITION BY car ORDER BY action_time, passage_id) AS trip FROM s),
+t AS (SELECT car, list(monitor_id ORDER BY action_time, passage_id) AS m FROM n GROUP BY car, trip),
+a AS (SELECT car, m, unnest(range(1, len(m))) AS i FROM t),
+r AS (SELECT car, array_to_string(m[i : j], ',') AS route FROM (SELECT car, m, i, unnest(range(i + 1, len(m) + 1)) AS j FROM a))
+SELECT route, count(DISTINCT car) AS cars, count(*) AS occurrences FROM r GROUP BY route
+HAVING 100 * count(DISTINCT car) >= (SELECT count(DISTINCT car) FROM u)
+"""

@@ -214,3 +214,8 @@ def test_skipped_tasks_are_reported(spark, tmp_path):
     assert [r["task_id"] for r in runnable.collect()] == [1]
     got = {r["task_id"]: r["reason"] for r in skipped.collect()}
     assert set(got) == {2, 3, 4} and all(got.values())
+
+
+def test_shown_results_are_computed_once(spark, folder):
+    for job in (J.top_roads_job, J.route_funnel_job, J.sink_console):
+        assert not any("passages" in f for f in job(spark, folder).inputFiles())
