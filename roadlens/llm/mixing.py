@@ -14,6 +14,8 @@ from roadlens.llm.storage import stored
 
 # Documents whose chances are moved together; each such block leaves at most two undecided.
 BLOCK = 4096
+# A document with more than this share of its block's words is decided before the others.
+LARGE = 0.005
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -46,6 +48,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     )
 
 
+def decide_large(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Decide the documents that the others could hardly balance, largest first.
+
+    The others' chances take up the difference in words at once, so the expected
+    words stay as they are, and on average so does every chance. Where the others
+    can't make up for what is drawn, the choice that leaves less open stands.
+    """
+    p = chance.copy()
+    by_size = np.argsort(-size, kind="stable")
+    for i in by_size[size[by_size] > LARGE * size.sum()]:
+        if not 0 < p[i] < 1:
+            continue
+        own, p[i] = p[i], 0
+        open_ = (p > 0) & (p < 1)
+        # Words that the others can still give more, and less.
+        more, less = (np.where(open_, room, 0.0) for room in (1 - p, p))
+        drawn = float(rng.random() < own)
+        short = lambda taken: max(0.0, (own - taken) * size[i] - more @ size, (taken - own) * size[i] - less @ size)
+        p[i] = drawn if short(drawn) <= short(1 - drawn) else 1 - drawn
+        missing = (own - p[i]) * size[i]
+        room = more if missing > 0 else less
+        if room @ size:
+            p += max(-1.0, min(1.0, missing / (room @ size))) * room
+    return p
+
+
 def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Move chances to 0 or 1 so that their sum and their size-weighted sum stay as they are.
 
@@ -97,7 +125,7 @@ def _decide(seed: int, level: int, last: bool):
         group = group.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True], kind="stable", ignore_index=True)
         rng = np.random.default_rng([seed, level, int(group["place"][0]), int(group["block"][0])])
         size = group["size"].to_numpy(float)
-        chance = flight(group["chance"].to_numpy(float), size, rng)
+        chance = flight(decide_large(group["chance"].to_numpy(float), size, rng), size, rng)
         return group.assign(chance=land(chance, size) if last else chance)
 
     return decide
@@ -113,7 +141,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     each one's chance of one more copy. The cube method decides these chances
     while holding the source's words and documents in balance: blocks of
     ``BLOCK`` documents leave two undecided each, which meet in the next round
-    of blocks, until one block a source lands the last two.
+    of blocks, until one block a source lands the last two. Documents that are
+    large for their block are decided first, while the many small ones can still
+    make up for their words; they may shift the number of documents a little.
 
     Returns one row per input row: doc_id, source, size, source_size, target
     (its source's), copies, taken (copies times size). Reruns agree. Repeated

@@ -240,3 +240,22 @@ def test_empty_tables(docs, spark):
         quality.score_quality(none, quality.train_quality(none, none.select("doc_id", F.lit(1).alias("label"))), "score"),
     ):
         assert result.count() == 0
+
+
+def test_lines_are_found_by_their_first_place(spark):
+    line = "one line of words that stands in several documents"
+    rows = [(-3, f"first\n{line}"), (-3, line), (2**62, f"{line}\nlast"), (7, f"{line} again")]
+    got = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(-3, 1), (7, 0), (2**62, 0)]
+
+
+def test_mix_makes_up_for_huge_documents(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "w " * int(n), "ab"[i % 2]) for i, n in enumerate(rng.integers(20, 400, 300))] + [(1000, "w " * 9000, "a"), (1001, "w " * 7000, "b"), (1002, "w " * 3000, "b")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        taken, target = {}, {}
+        for r in mixing.mix_sources(df, seed=seed).collect():
+            taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
+            target[r["source"]] = r["target"]
+        assert all(abs(taken[s] - t) <= 0.01 * t for s, t in target.items())
