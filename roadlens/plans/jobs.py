@@ -14,11 +14,13 @@ each result needs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import areas as A
+from roadlens.operators import forecast as FC
 from roadlens.operators import funnel as FN
 from roadlens.operators import monitors as M
 from roadlens.operators import prepare as PR
@@ -283,6 +285,18 @@ def trip_flows_job(spark: SparkSession, root: str) -> DataFrame:
     return TP.trip_flows(store.read("car_trips"))
 
 
+def flow_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the forecast for the day after the last one as table flow_forecast; return that for the last day beside what came."""
+    store = _store(spark, "flow_forecast")
+    store.write(FC.hourly_flow(Tables(spark, root).passages), "hourly_flow")
+    flow = store.read("hourly_flow")
+    last = flow.agg(F.max("day")).first()[0]
+    if last is None:
+        return FC.forecast_check(flow, date.min)
+    store.write(FC.flow_forecast(flow, last + timedelta(days=1)), "flow_forecast")
+    return FC.forecast_check(flow, last)
+
+
 def all_tasks_monitor_state(spark: SparkSession, root: str) -> DataFrame:
     states, _ = all_monitor_states(Tables(spark, root))
     return states

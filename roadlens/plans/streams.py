@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators import sightings as SI
 from roadlens.schema import FACT_FIELDS
 from roadlens.session import new_run_dir
+from roadlens.sinks.store import ResultStore
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as FD
 from roadlens.streaming import journeys as JO
@@ -135,6 +137,34 @@ def run_cloned_plates(messages: DataFrame, again: DataFrame, paths: LV.LivePaths
     return messages.sparkSession.read.schema(pairs.schema).parquet(paths.out("pairs"))
 
 
+def last_seen_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a table of where each car was last seen, from the stored passages and then the feed."""
+    return run_last_seen(_messages(spark, root), Tables(spark, root).passages, _paths(spark, "last_seen"))
+
+
+def run_last_seen(messages: DataFrame, passages: DataFrame, paths: LV.LivePaths) -> DataFrame:
+    """Take in what the feed has, going on from the checkpoint in ``paths``; the whole table as it stands then.
+
+    The first run starts the table from ``passages``. The feed's batches are
+    merged into its next version at the end of a run; a batch that is written
+    again after a failure, or merged twice, changes nothing.
+    """
+    spark = messages.sparkSession
+    store = ResultStore(spark, f"{paths.root}/store")
+    if not store.exists("last_seen"):
+        store.write(SI.last_seen(passages), "last_seen")
+    LV.start_last_seen(FD.valid(FD.parse(messages)), paths, trigger=None).awaitTermination()
+    table = store.read("last_seen")
+    seen = spark.read.schema(table.schema).parquet(f"{paths.root}/out/last_see[n]")
+    store.write(SI.merge_last_seen(table.unionByName(seen)), "last_seen")
+    return store.read("last_seen").select("car", "last.monitor_id", "last.camera_id", "last.action_time", "first_time")
+
+
+def intercept_points_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where each watchlisted car on the feed was last seen, and where it will most likely pass next."""
+    return SI.intercept_points(stream_watchlist(spark, root), SI.next_checkpoints(Tables(spark, root).passages))
+
+
 # The same queries in SQL (DuckDB dialect) over the message table read as a whole.
 
 _PARSED_SQL = r"""
@@ -206,3 +236,25 @@ SELECT a.car, a.monitor_id AS first_monitor_id, a.action_time AS first_time,
 FROM r a JOIN r b ON a.car = b.car AND a.monitor_id <> b.monitor_id AND (a.action_time, a.monitor_id) < (b.action_time, b.monitor_id)
   AND b.action_time < a.action_time + INTERVAL 10 SECOND
 """
+
+LAST_SEEN_JOB_SQL = f"""
+WITH s AS (SELECT car, monitor_id, camera_id, action_time FROM passages
+           UNION ALL SELECT car, monitor_id, camera_id, action_time FROM ({_PARSED_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY car ORDER BY action_time DESC, monitor_id DESC NULLS LAST, camera_id DESC NULLS LAST) AS place,
+             min(action_time) OVER (PARTITION BY car) AS first_time
+      FROM s WHERE car IS NOT NULL AND car <> '未识别')
+SELECT car, monitor_id, camera_id, action_time, first_time FROM r WHERE place = 1
+"""
+
+INTERCEPT_POINTS_JOB_SQL = f"""
+WITH a AS ({STREAM_WATCHLIST_SQL}),
+seen AS (SELECT car, arg_max(monitor_id, (action_time, monitor_id)) AS seen_monitor_id, max(action_time) AS seen_time FROM a GROUP BY car),
+u AS (SELECT DISTINCT passage_id, car, monitor_id, action_time FROM passages WHERE car IS NOT NULL AND car <> '未识别'),
+g AS (SELECT lag(monitor_id) OVER w AS f, monitor_id AS t, epoch_us(action_time) - epoch_us(lag(action_time) OVER w) AS took
+      FROM u WINDOW w AS (PARTITION BY car ORDER BY action_time, passage_id)),
+j AS (SELECT f, t, count(*) AS n, CAST(quantile_disc(CAST(ceil(took / 1e6) AS BIGINT), 0.5) AS BIGINT) AS median_seconds
+      FROM g WHERE f <> t AND took <= 1800000000 GROUP BY f, t),
+r AS (SELECT *, n / sum(n) OVER (PARTITION BY f) AS share, row_number() OVER (PARTITION BY f ORDER BY n DESC, t) AS rank FROM j)
+SELECT car, seen_monitor_id, seen_time, CAST(rank AS INTEGER) AS rank, t AS next_monitor_id, share, median_seconds
+FROM seen JOIN r ON f = seen_monitor_id WHERE rank <= 3
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.operators.sightings import last_seen
 from roadlens.sources.tables import read_watchlist_entries
 from roadlens.streaming.feed import MESSAGE_KEY, malformed, parse, valid
 
@@ -148,6 +149,16 @@ def read_alerts(spark: SparkSession, paths: LivePaths, name: str = "alerts") ->
     return spark.read.parquet(paths.out(name)).select(*ALERT_COLUMNS).distinct()
 
 
+def start_last_seen(records: DataFrame, paths: LivePaths, name: str = "last_seen", trigger: str | None = TRIGGER) -> StreamingQuery:
+    """Each micro-batch adds the cars it saw, one row a car, to files beside the stored table (see ``sightings``)."""
+    target = paths.out(name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last_seen(batch).write.mode("append").parquet(target)
+
+    return _trigger(records.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint(name)), trigger).start()
+
+
 @dataclass
 class LiveRun:
     paths: LivePaths

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators import congestion as CG
+from roadlens.operators import forecast as FC
 from roadlens.operators import outages as OU
 from roadlens.operators import routes as RO
 from roadlens.operators import visitors as VI
-from roadlens.plans import monitors, passages, sampling, tracks
+from roadlens.plans import jobs, monitors, passages, sampling, tracks
 from tests.oracle import assert_same, duck, rows_of, sql_rows
 from tests.test_cases import passages as made
 
@@ -64,3 +65,26 @@ def test_traffic_comes_from_the_last_window_that_ended(spark, chunk):
     got = {r["passage_id"]: (r["speed_sum"], r["car_count"]) for r in CG.traffic_before(made(spark, rows), chunk_seconds=chunk).collect()}
     # The last window before passage 4 began at second 60.
     assert got == {2: (170, 2), 3: (50, 1), 4: (130, 1)}
+
+
+def test_forecast_beats_the_day_before(spark, folder):
+    got = {(r["monitor_id"], r["hour"]): r for r in jobs.flow_forecast_job(spark, folder).collect()}
+    con = duck(folder)
+    counts = dict(((m, h, d), n) for m, h, d, n in con.execute("""
+        SELECT monitor_id, hour(action_time), date_diff('day', CAST(action_time AS DATE), (SELECT CAST(max(action_time) AS DATE) FROM passages)), count(DISTINCT passage_id)
+        FROM passages GROUP BY ALL""").fetchall())
+    assert set(got) == {(m, h) for m, _, _ in counts for h in range(24)}
+    assert all(r["actual"] == counts.get((*k, 0), 0) and r["forecast"] >= 0 for k, r in got.items())
+    missed = sum((r["forecast"] - r["actual"]) ** 2 for r in got.values())
+    assert missed <= 0.7 * sum((counts.get((*k, 1), 0) - r["actual"]) ** 2 for k, r in got.items())
+
+
+def test_forecast_follows_the_day_of_the_week_and_no_later_day(spark):
+    # Five passages an hour on workdays, one at weekends; the last day is a Monday.
+    day = lambda i: dt.date(2024, 3, 4) + dt.timedelta(days=i)
+    rows = [("m", day(i), h, 1 if i % 7 > 4 else 5) for i in range(28) for h in range(24)]
+    flow = lambda last: spark.createDataFrame([*rows, ("m", day(28), 3, last), ("new", day(28), 3, 2)], "monitor_id string, day date, hour int, passages long")
+    for last in (5, 500):
+        got = {(r["monitor_id"], r["hour"]): r["forecast"] for r in FC.flow_forecast(flow(last), day(28)).collect()}
+        assert len(got) == 48 and all(f == pytest.approx(5 if m == "m" else 0) for (m, _), f in got.items())
+    assert {r["forecast"] for r in FC.flow_forecast(flow(5), day(0)).collect()} == {0.0}

@@ -9,10 +9,12 @@ from roadlens.plans import streams as PS
 from roadlens.streaming import feed as FD
 from roadlens.streaming import live as LV
 from tests.oracle import assert_same, duck, rows_of
+from tests.test_cases import passages as made
 
 
 @pytest.mark.parametrize("fn, sql", [
     (PS.live_trips_job, PS.LIVE_TRIPS_JOB_SQL), (PS.live_cloned_plates_job, PS.LIVE_CLONED_PLATES_JOB_SQL),
+    (PS.last_seen_job, PS.LAST_SEEN_JOB_SQL), (PS.intercept_points_job, PS.INTERCEPT_POINTS_JOB_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_sql(spark, folder, fn, sql):
     assert_same(fn(spark, folder), duck(folder), sql)
@@ -56,6 +58,21 @@ def test_cloned_plates_meet_across_batches_and_restarts(spark, tmp_path):
     assert pairs() == sorted([*want, ("C", "2", "1"), ("C", "2", "1")])
 
 
+def test_last_seen_table_goes_on_from_its_checkpoint(spark, tmp_path):
+    folder, paths = str(tmp_path / "feed"), LV.LivePaths(str(tmp_path / "run"))
+    stored = made(spark, [(1, "5", "c", "A", 0, 50, 0), (2, "6", "c", "B", 0, 50, 200), (3, "6", "c", None, 0, 50, 0)])
+    table = lambda: {r["car"]: (r["monitor_id"], str(r["action_time"]), str(r["first_time"])) for r in PS.run_last_seen(feed(spark, folder), stored, paths).collect()}
+    land(spark, [("A", "1", 0), ("A", "2", 0), ("C", "1", 60)], folder, 0)
+    first = {
+        "A": ("2", "2024-03-30 08:00:00", "2024-01-01 08:00:00"), "B": ("6", "2024-07-19 08:00:00", "2024-07-19 08:00:00"),
+        "C": ("1", "2024-03-30 08:01:00", "2024-03-30 08:01:00"),
+    }
+    assert table() == first == table()
+    # A late message moves only the first time.
+    land(spark, [("C", "9", 30), ("A", "1", 0)], folder, 1)
+    assert table() == first | {"C": ("1", "2024-03-30 08:01:00", "2024-03-30 08:00:30")}
+
+
 @pytest.mark.parametrize("run, one", [(PS.run_trips, PS.live_trips_job), (PS.run_cloned_plates, PS.live_cloned_plates_job)], ids=["trips", "clones"])
 def test_batches_in_order_of_arrival_give_the_same(spark, folder, tmp_path, run, one):
     landing = str(tmp_path / "feed")
