@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.storage import stored
-from roadlens.llm.words import key_runs
+from roadlens.llm.words import key_runs, key_slices
 
-# Vectors a shard's graph holds, and query vectors searched together.
+# Vectors a shard's graph holds.
 SHARD = 4096
-QUERIES = 1024
+# The longest vector of a shard is so many times as long as the shortest at most.
+LENGTHS = 1.25
 # Searches that run at once while a graph grows or is queried.
 BATCH = 256
 
@@ -119,7 +121,7 @@ def build_graph(vectors: np.ndarray, degree: int = 32, beam: int = 64, slack: fl
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
     """Equal-length lists of doubles as a matrix."""
-    flat = column.combine_chunks()
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return flat.flatten().to_numpy().reshape(len(flat), -1)
 
 
@@ -127,22 +129,17 @@ def _indexer(degree: int, beam: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, ["shard"]):
             vectors = _vectors(group["vector"])
-            # Vectors over twice the median length, half of them at most, come last and
-            # stay out of the graph: every query is compared with them.
-            length = np.sqrt((vectors**2).sum(1))
-            long = length > 2 * np.median(length)
-            order = np.argsort(long, kind="stable")
-            vectors, length, linked = vectors[order], length[order], int((~long).sum())
-            # One more coordinate gives the others the same length; the nearest then has
-            # the largest inner product. A far longer vector would drown their differences.
-            rest = np.sqrt(np.maximum(length[:linked].max() ** 2 - length[:linked] ** 2, 0))
-            links, start = build_graph(np.column_stack([vectors[:linked], rest]).astype(np.float32), degree, beam)
+            # One more coordinate gives all the same length; the nearest then has the largest
+            # inner product. It stays small, as a shard's vectors have like lengths.
+            length = (vectors**2).sum(1)
+            rest = np.sqrt(length.max() - length)
+            links, start = build_graph(np.column_stack([vectors, rest]).astype(np.float32), degree, beam)
             row = {
-                "shard": group["shard"][0].as_py(), "start": start, "ids": group["ids"].take(pa.array(order)).to_pylist(),
+                "shard": group["shard"][0].as_py(), "start": start, "ids": group["ids"].to_pylist(),
                 "vectors": vectors.tobytes(), "rest": rest.tobytes(), "links": links.astype(np.int32).tobytes(),
             }
             yield pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("shard", pa.int64()), ("start", pa.int32()), ("ids", pa.list_(pa.list_(pa.int64()))),
+                ("shard", pa.int32()), ("start", pa.int32()), ("ids", pa.list_(pa.list_(pa.int64()))),
                 ("vectors", pa.binary()), ("rest", pa.binary()), ("links", pa.binary()),
             ]))
 
@@ -151,28 +148,29 @@ def _indexer(degree: int, beam: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _searcher(k: int, beam: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
+        # A shard's graph comes first; then all queries pass by.
+        for (_, asking), part in key_slices(batches, ["shard", "asking"]):
+            if not asking:
+                row = part.slice(0, 1).to_pylist()[0]
                 ids = row["ids"]
                 exact = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-                rest = np.frombuffer(row["rest"])
-                longer = np.column_stack([exact[: len(rest)], rest]).astype(np.float32)
-                links = np.frombuffer(row["links"], np.int32).reshape(len(rest), -1).astype(np.int64)
-                unlinked = np.arange(len(rest), len(ids))
-                asked = np.array([q["vector"] for q in row["queries"]])
-                out: list[tuple[int, int, float]] = []
-                for lo in range(0, len(asked), BATCH):
-                    part = asked[lo : lo + BATCH]
-                    found, _ = beam_search(longer, links, row["start"], np.column_stack([part, np.zeros(len(part))]).astype(np.float32), beam)
-                    for i, near in enumerate(found):
-                        near, query = np.concatenate([near[near >= 0], unlinked]), row["queries"][lo + i]["query_id"]
-                        scores = exact[near] @ part[i]
-                        best = sorted(((-s, v) for s, at in zip(scores.tolist(), near.tolist()) for v in ids[at] if v != query))[:k]
-                        out += [(query, v, -s) for s, v in best]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()), pa.array([o[2] for o in out], pa.float64())],
-                    ["query_id", "vec_id", "score"],
-                )
+                longer = np.column_stack([exact, np.frombuffer(row["rest"])]).astype(np.float32)
+                links = np.frombuffer(row["links"], np.int32).reshape(len(ids), -1).astype(np.int64)
+                continue
+            asked, queries = _vectors(part["vector"]), part["query_id"].to_pylist()
+            out: list[tuple[int, int, float]] = []
+            for lo in range(0, len(asked), BATCH):
+                some = asked[lo : lo + BATCH]
+                found, _ = beam_search(longer, links, row["start"], np.column_stack([some, np.zeros(len(some))]).astype(np.float32), beam)
+                for i, near in enumerate(found):
+                    near, query = near[near >= 0], queries[lo + i]
+                    scores = exact[near] @ some[i]
+                    best = sorted(((-s, v) for s, at in zip(scores.tolist(), near.tolist()) for v in ids[at] if v != query))[:k]
+                    out += [(query, v, -s) for s, v in best]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()), pa.array([o[2] for o in out], pa.float64())],
+                ["query_id", "vec_id", "score"],
+            )
 
     return search
 
@@ -182,8 +180,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, degree:
 
     Both need vec_id and embedding; other columns are ignored. A query's own
     vec_id is no candidate. All vectors are dealt into shards of about
-    ``SHARD``, each with a graph of its own; blocks of queries search every
-    shard, and the best of all shards stand. Rows with equal vectors share one
+    ``SHARD`` vectors of like length, each with a graph of its own. One task
+    holds a shard, while all queries pass by, and the best of all shards stand. Rows with equal vectors share one
     node, which keeps the ``k`` + 1 smallest vec_ids, as no more can be among
     the nearest. Scores are computed on the original vectors.
 
@@ -205,21 +203,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, degree:
     same = F.size("vector") == most["n"]
     ranked = usable.where(same).distinct().withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).where(F.col("place") <= k + 1)
     nodes = ranked.groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
-    shards = max(1, round(most["rows"] / SHARD))
+    # Shards in the order of lengths; vectors of one length class may fill several.
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    nodes = stored(nodes.withColumn("lengths", F.round(F.log(squares) / (2 * math.log(LENGTHS))).cast("int")), "vector-nodes")
+    counts = {r["lengths"]: max(1, round(r["n"] / SHARD)) for r in nodes.groupBy("lengths").agg(F.count("*").alias("n")).orderBy("lengths").collect()}
+    first = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
+    shards = sum(counts.values())
+    places = spark.createDataFrame([(c, first[c], n) for c, n in counts.items()], "lengths int, first int, shards int")
     index = stored(
-        nodes.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("long"))
-        .repartition(shards, "shard").sortWithinPartitions("shard", "vector")
-        .mapInArrow(_indexer(degree, beam), "shard long, start int, ids array<array<bigint>>, vectors binary, rest binary, links binary"),
+        nodes.join(F.broadcast(places), "lengths")
+        .select((F.col("first") + F.pmod(F.xxhash64("vector"), "shards")).cast("int").alias("shard"), "vector", "ids")
+        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "vector")
+        .mapInArrow(_indexer(degree, beam), "shard int, start int, ids array<array<bigint>>, vectors binary, rest binary, links binary"),
         "vector-graphs",
     )
-    asked = clean(queries).where(same).distinct()
-    blocks = max(1, -(-asked.count() // QUERIES))
-    grouped = (
-        asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct(F.col("vec_id").alias("query_id"), "vector")).alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    )
-    found = index.join(grouped, "shard").repartition(shards * blocks, "shard", "block").mapInArrow(_searcher(k, beam), "query_id long, vec_id long, score double")
+    asked = clean(queries).where(same).distinct().select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("asking"), F.col("vec_id").alias("query_id"), "vector")
+    passing = index.withColumn("asking", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+    found = passing.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "asking").mapInArrow(_searcher(k, beam), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -159,3 +159,16 @@ def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
             key = now
     if held:
         yield pa.Table.from_batches(held)
+
+
+def key_slices(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each batch in pieces of one key, without holding any back: a key's rows may come in several pieces."""
+    for batch in batches:
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        changed = np.zeros(max(0, batch.num_rows - 1), bool)
+        for c in columns:
+            changed |= c[1:] != c[:-1]
+        cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            if hi > lo:
+                yield tuple(c[lo] for c in columns), batch.slice(lo, hi - lo)
