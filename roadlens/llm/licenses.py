@@ -100,6 +100,59 @@ TEXTS = (
     ("zlib", "held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
     ("apache-2.0", "each contributor hereby", "subject to the terms and conditions of this licen[cs]e each contributor hereby grants to you"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("mit", "substantial portions", "the above copyright notice and this permission notice (?:[^ ]+ ){0,8}shall be included in all copies or substantial portions of the software"),
+    ("mit", "provided as is", "the software is provided as is without warranty of any kind express or implied"),
+    ("isc", "disclaims all warranties", "the software is provided as is and the author disclaims all warranties with regard to this software"),
+    ("bsd", "source code must retain", "redistributions? of source code must retain the above copyright notice"),
+    ("bsd", "binary form must reproduce", "redistributions? in binary form must reproduce the above copyright notice"),
+    ("bsd", "this software is provided by", "this software is provided by the (?:[^ ]+ ){1,8}as is and any express or implied warranties"),
+    ("apache-2.0", "unless required by applicable law", "unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an as is basis"),
+    ("gpl", "is free software", "this (?:program|file|software) is free software you can redistribute it and or modify it"),
+    ("lgpl", "is free software", "this library is free software you can redistribute it and or modify it"),
+    ("mpl-2.0", "source code form is subject", "this source code form is subject to the terms of the mozilla public licen[cs]e v ?2 0"),
+    ("zlib", "plainly marked", "altered source versions must be plainly marked as such"),
+    ("zlib", "removed or altered", "this notice may not be removed or altered from any source distribution"),
+    ("cc0-1.0", "neighboring rights", "waived all copyright and related or neighboring rights"),
+    ("unlicense", "anyone is free to copy", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "you just do what", "you just do what the fuck you want to"),
+    ("artistic-1.0", "intent of this document", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("psf-2.0", "python software foundation", "this licen[cs]e agreement is between the python software foundation"),
+    ("openssl", "openssl project", "this product includes software developed by the openssl project"),
+    ("php", "includes php", "this product includes php software freely available from"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("beerware", "buy me a beer", "you think this stuff is worth it you can buy me a beer"),
+)
+
+# Addresses of license texts: label, keyword, pattern.
+ADDRESSES = (
+    ("apache-1.1", "apache org", "apache org licen[cs]es licen[cs]e 1 1"),
+    ("apache-2.0", "apache org", "apache org licen[cs]es(?: licen[cs]e 2 0)?(?: txt| html)?"),
+    ("gpl-2.0", "gnu org", "gnu org licen[cs]es (?:old licen[cs]es )?gpl 2 0"),
+    ("gpl-3.0", "gnu org", "gnu org licen[cs]es gpl 3 0"),
+    ("gpl", "gnu org", "gnu org (?:licen[cs]es|copyleft) gpl"),
+    ("lgpl-2.1", "gnu org", "gnu org licen[cs]es (?:old licen[cs]es )?lgpl 2 1"),
+    ("lgpl-3.0", "gnu org", "gnu org licen[cs]es lgpl 3 0"),
+    ("lgpl", "gnu org", "gnu org (?:licen[cs]es|copyleft) (?:lgpl|lesser)"),
+    ("agpl-3.0", "gnu org", "gnu org licen[cs]es agpl(?: 3 0)?"),
+    ("gfdl-1.3", "gnu org", "gnu org licen[cs]es fdl 1 3"),
+    ("gfdl", "gnu org", "gnu org (?:licen[cs]es|copyleft) fdl"),
+    ("mit", "opensource org", "opensource org licen[cs]es? mit(?: licen[cs]e)?"),
+    ("bsd-2-clause", "opensource org", "opensource org licen[cs]es? bsd 2 clause"),
+    ("bsd-3-clause", "opensource org", "opensource org licen[cs]es? bsd 3 clause"),
+    ("bsd", "opensource org", "opensource org licen[cs]es? bsd licen[cs]e"),
+    ("isc", "opensource org", "opensource org licen[cs]es? isc"),
+    ("apache-2.0", "opensource org", "opensource org licen[cs]es? apache 2 0"),
+    ("artistic-2.0", "opensource org", "opensource org licen[cs]es? artistic(?: licen[cs]e)? 2 0"),
+    ("mpl-1.1", "mozilla org", "mozilla org mpl (?:mpl )?1 1"),
+    ("mpl-2.0", "mozilla org", "mozilla org (?:en us )?mpl 2 0"),
+    ("epl-1.0", "eclipse org", "eclipse org (?:legal|org documents) epl v ?1 ?0"),
+    ("epl-2.0", "eclipse org", "eclipse org (?:legal|org documents) epl (?:v ?)?2 ?0"),
+    ("bsl-1.0", "boost org", "boost org licen[cs]e 1 0"),
+    ("unlicense", "unlicense org", "unlicense org"),
+    ("wtfpl", "wtfpl net", "wtfpl net"),
+    ("ofl-1.1", "sil org", "(?:scripts )?sil org ofl"),
+    ("cc0-1.0", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
+    ("public-domain", "creativecommons org", "creativecommons org publicdomain mark 1 0"),
 )
 
 # Creative Commons conditions: label, their letters and their words as patterns.
@@ -129,10 +182,13 @@ STATEMENTS = (
 STEMS = (
     "licen", " reserved ", " cc ", " cc0 ", "public domain", "proprietary",
     "released under", "distributed under", "published under", "available under", "provided under",
-    *dict.fromkeys(" " + label.split("-")[0] for label in CLEAR), *dict.fromkeys(keyword for _, keyword, _ in TEXTS),
+    *dict.fromkeys(" " + label.split("-")[0] for label in CLEAR), *dict.fromkeys(keyword for _, keyword, _ in TEXTS + ADDRESSES),
+    "creative commons",
 )
 
 _GRANT = "(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+# What is said to be under a license in short statements: 'this code is GPL'.
+_THING = "(?:code|software|program|library|project|package|repository|source|file|script|module|plugin|tool) is"
 # How file headers name the version of a GNU license.
 _PUBLISHED = "(?: as published by the free software foundation(?: either)?)?"
 
@@ -159,24 +215,29 @@ def default_rules() -> list[Rule]:
                 Rule(full, "spdx", f"{spdx}{exact}(?: only| or later)?", 5, 1.0),
             ]
             if label in CLEAR:
-                rules.append(Rule(full, first, f"(?:{_GRANT})?{short}{exact}(?: only| or later)?(?: licen[cs]ed?)?", 25, 0.8))
+                rules.append(Rule(full, first, f"(?:{_GRANT})?{short}{exact}(?: only| or later)?(?: licen[cs]e[ds]?)?", 25, 0.8))
             elif label in UNCLEAR:
-                rules.append(Rule(full, first, f"(?:{_GRANT}{short}{exact}|{short}{exact} licen[cs]ed?)", 25, 0.8))
-        if versions != ("",) and label in CLEAR + UNCLEAR:
-            rules.append(Rule(label, first, f"(?:{_GRANT}{short}|{short} licen[cs]ed?)", 35, 0.7))
+                rules.append(Rule(full, first, f"(?:{_GRANT}{short}{exact}|{short}{exact} licen[cs]e[ds]?)", 25, 0.8))
+            if label in CLEAR + UNCLEAR:
+                rules.append(Rule(full, first, f"{_THING} (?:under (?:the )?)?{short}{exact}(?: licen[cs]ed?)?", 26, 0.7))
+        if label in CLEAR + UNCLEAR:
+            rules += [Rule(label, first, f"{short} (?:style|type|like) licen[cs]e", 34, 0.7)]
+            if versions != ("",):
+                rules += [Rule(label, first, f"(?:{_GRANT}{short}|{_THING} (?:under (?:the )?)?{short}|{short} licen[cs]e[ds]?)", 35, 0.7)]
         if versions != ("",):
             rules += [Rule(label, keyword, f"(?:{_GRANT})?{name} licen[cs]e", 30, 0.8), Rule(label, "spdx", spdx, 30, 0.9)]
     for label, letters, words in CREATIVE_COMMONS:
         for v in CREATIVE_COMMONS_VERSIONS:
             rules += [
                 Rule(f"cc-{label}-{v}", " cc ", f"(?:{_GRANT})?(?:a )?cc {letters}{_version(v)}(?: international| unported)?(?: licen[cs]e)?", 10, 1.0),
-                Rule(f"cc-{label}-{v}", "creative commons", f"(?:{_GRANT})?(?:a )?creative commons {words}{_version(v)}(?: international| unported)? licen[cs]e", 10, 1.0),
+                Rule(f"cc-{label}-{v}", "creative commons", f"(?:{_GRANT})?(?:a )?creative commons {words}{_version(v)}(?: international| unported)?(?: licen[cs]e)?", 10, 1.0),
+                Rule(f"cc-{label}-{v}", "creativecommons org", f"creativecommons org licen[cs]es {letters} {v.replace('.', ' ')}", 8, 1.0),
             ]
         rules += [
             Rule(f"cc-{label}", " cc ", f"(?:{_GRANT})?(?:a )?cc {letters}", 30, 0.8),
             Rule(f"cc-{label}", "creative commons", f"(?:{_GRANT})?(?:a )?creative commons {words} licen[cs]e", 30, 0.8),
         ]
-    rules += [Rule(label, keyword, pattern, 8, 0.9) for label, keyword, pattern in TEXTS]
+    rules += [Rule(label, keyword, pattern, 8, 0.9) for label, keyword, pattern in TEXTS + ADDRESSES]
     return rules + [Rule(label, keyword, pattern, 90, confidence) for label, keyword, pattern, confidence in STATEMENTS]
 
 

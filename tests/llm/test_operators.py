@@ -94,6 +94,16 @@ def test_license_texts_and_short_names(spark):
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License": ["lgpl-3.0"],
         "This is GPLv3 code": ["gpl-3.0"], "Some LGPL 2.1 parts": ["lgpl-2.1"], "Released under MIT": ["mit"], "Available under the GPL": ["gpl"], "Apache-2.0 licensed": ["apache-2.0"],
         "He studied at MIT, then saw an EPL match end 2-0": [],
+        "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "see https://creativecommons.org/licenses/by-nc/3.0/deed": ["cc-by-nc-3.0"],
+        "http://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0"],
+        "<https://www.gnu.org/licenses/gpl-3.0.html>": ["gpl-3.0"],
+        "https://opensource.org/licenses/MIT": ["mit"],
+        "This code is GPL": ["gpl"], "under a BSD-style license": ["bsd"],
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED": ["mit"],
+        "dual licensed under the MIT and GPL licenses": ["mit", "gpl"],
+        "the code is an epl of sorts, and the project is fine": [],
+        "Creative Commons was founded in 2001": [], "We moved to Boost Road; the library is open": [],
     }
     df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
     got = {r["doc_id"]: [d["label"] for d in r["detections"]] for r in licenses.scan_licenses(df).collect()}
@@ -160,6 +170,18 @@ def test_one_long_vector_leaves_the_recall(spark):
     assert sum(len(got[q] & best[q]) for q in best) >= 0.9 * 20 * len(best)
 
 
+def test_lengths_spread_evenly_leave_the_recall(spark):
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(3000, 32))
+    v *= (rng.uniform(0.05, 1, 3000) / np.linalg.norm(v, axis=1))[:, None]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_vectors(df, df.where("vec_id % 20 = 0"), k=20).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    best = {q: set(np.argsort(-np.where(np.arange(3000) == q, -np.inf, v @ v[q]))[:20].tolist()) for q in range(0, 3000, 20)}
+    assert sum(len(got[q] & best[q]) for q in best) >= 0.95 * 20 * len(best)
+
+
 def test_packing_holds_every_id_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     tokenizer = packing.Tokenizer.from_file(path)
