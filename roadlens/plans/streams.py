@@ -153,9 +153,11 @@ def run_last_seen(messages: DataFrame, passages: DataFrame, paths: LV.LivePaths)
     store = ResultStore(spark, f"{paths.root}/store")
     if not store.exists("last_seen"):
         store.write(SI.last_seen(passages), "last_seen")
-    LV.start_last_seen(FD.valid(FD.parse(messages)), paths, trigger=None).awaitTermination()
     table = store.read("last_seen")
-    seen = spark.read.schema(table.schema).parquet(f"{paths.root}/out/last_see[n]")
+    # An empty feed brings no batch, so the folder is made here.
+    table.limit(0).write.mode("append").parquet(paths.out("last_seen"))
+    LV.start_last_seen(FD.valid(FD.parse(messages)), paths, trigger=None).awaitTermination()
+    seen = spark.read.schema(table.schema).parquet(paths.out("last_seen"))
     store.write(SI.merge_last_seen(table.unionByName(seen)), "last_seen")
     return store.read("last_seen").select("car", "last.monitor_id", "last.camera_id", "last.action_time", "first_time")
 

@@ -62,6 +62,8 @@ def test_last_seen_table_goes_on_from_its_checkpoint(spark, tmp_path):
     folder, paths = str(tmp_path / "feed"), LV.LivePaths(str(tmp_path / "run"))
     stored = made(spark, [(1, "5", "c", "A", 0, 50, 0), (2, "6", "c", "B", 0, 50, 200), (3, "6", "c", None, 0, 50, 0)])
     table = lambda: {r["car"]: (r["monitor_id"], str(r["action_time"]), str(r["first_time"])) for r in PS.run_last_seen(feed(spark, folder), stored, paths).collect()}
+    land(spark, [], folder, 0)
+    assert set(table()) == {"A", "B"}
     land(spark, [("A", "1", 0), ("A", "2", 0), ("C", "1", 60)], folder, 0)
     first = {
         "A": ("2", "2024-03-30 08:00:00", "2024-01-01 08:00:00"), "B": ("6", "2024-07-19 08:00:00", "2024-07-19 08:00:00"),
