@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadlens.operators import congestion as CG
 from roadlens.operators import forecast as FC

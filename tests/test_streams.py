@@ -1,6 +1,4 @@
 import datetime as dt
-import os
-import time
 
 import pytest
 from pyspark.sql import functions as F
