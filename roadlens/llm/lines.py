@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm import words as W
+from roadlens.llm.columns import let
 from roadlens.llm.components import components
 from roadlens.llm.storage import stored
 
@@ -19,6 +20,10 @@ CHUNK = 1 << 12
 # Lines compared at once; a larger candidate group is split into blocks of about this many.
 BLOCK = 2000
 NEWLINE = 10
+# More than any text has lines.
+NUMBERS = 1 << 31
+# A posting has its word's hash and, in so many low bits, the line's size; larger sizes count as the largest.
+SIZE_BITS = 20
 
 
 def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +117,7 @@ def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.Re
 
 
 def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between lines that share a rare word and may be alike by size and sketch."""
+    """Links between lines that share a rare word and may be alike by size and sketch. Postings come sorted."""
     slack = (1 - threshold) / (1 + threshold)
 
     def may_match(a, b, size, sketch, sketch2):
@@ -121,7 +126,8 @@ def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         return (small >= threshold * large - 1e-9) & (differ <= slack * (size[a] + size[b]) + 1e-9)
 
     def links(rows: pa.Table) -> pa.RecordBatch:
-        word, line, size = (rows[c].to_numpy() for c in ("word", "id", "size"))
+        posted, line = (rows[c].to_numpy() for c in ("posted", "id"))
+        word, size = posted >> SIZE_BITS, posted & ((1 << SIZE_BITS) - 1)
         sketch, sketch2 = (rows[c].to_numpy().view(np.uint64) for c in ("sketch", "sketch2"))
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (line[1:] != line[:-1])
@@ -152,12 +158,12 @@ def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         held: list[pa.RecordBatch] = []
         for batch in batches:
             # The last word of a batch may go on in the next one.
-            word = batch.column("word").to_numpy()
+            word = batch.column("posted").to_numpy() >> SIZE_BITS
             cut = int(np.searchsorted(word, word[-1])) if len(word) else 0
             if cut:
                 yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
-            elif held and len(word) and held[-1]["word"][-1].as_py() != word[0]:
+            elif held and len(word) and held[-1]["posted"][-1].as_py() >> SIZE_BITS != word[0]:
                 yield links(pa.Table.from_batches(held))
                 held = []
             if batch.num_rows:
@@ -186,14 +192,22 @@ def _comparer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         first = np.cumsum(size) - size
         seen = np.zeros(len(known), np.int64)
         later = np.zeros(len(own), bool)
+        # Lines that may still turn out to be like an earlier one, and the words of each.
+        left, held, start = np.arange(len(own)), place, first
         for t in range(len(own)):
+            open_ = (left > t) & ~later[left]
+            if open_.sum() < 0.8 * len(left):
+                held = held[np.repeat(open_, size[left])]
+                left = left[open_]
+                start = np.cumsum(size[left]) - size[left]
+            if not len(left):
+                break
             mine = place[first[t] : first[t] + size[t]]
             seen[mine] = 1
-            shared = np.add.reduceat(seen[place[first[t] :]], first[t:] - first[t])
+            shared = np.add.reduceat(seen[held], start)
             seen[mine] = 0
-            alike = shared >= threshold * (size[t:] + size[t] - shared) - 1e-9
-            alike[0] = False
-            later[t:] |= alike & ((block[t:] != block[t]) | (i == j))
+            alike = (shared >= threshold * (size[left] + size[t] - shared) - 1e-9) & (left > t)
+            later[left[alike & ((block[left] != block[t]) | (i == j))]] = True
         return pa.RecordBatch.from_arrays([pa.array(line[own][later])], ["id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,24 +232,29 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         texts.mapInArrow(_describer(word_counts(texts), threshold), "doc_id long, lines array<struct<id:bigint,size:int,sketch:bigint,sketch2:bigint,rare:array<bigint>>>"),
         "line-words",
     )
-    rare = described.select(F.explode("lines").alias("line")).where("size(line.rare) > 0").select(F.explode("line.rare").alias("word"), "line.id", "line.size", "line.sketch", "line.sketch2")
-    links = stored(rare.repartition("word").sortWithinPartitions("word", "id").mapInArrow(_proposer(threshold), "a long, b long").distinct(), "line-links")
+    largest = (1 << SIZE_BITS) - 1
+    posted = F.transform("line.rare", lambda word: word.bitwiseAND(F.lit(~largest)).bitwiseOR(F.least("line.size", F.lit(largest)).cast("long")))
+    postings = described.select(F.explode("lines").alias("line")).where("size(line.rare) > 0").select(F.explode(posted).alias("posted"), "line.id", "line.sketch", "line.sketch2")
+    by_word = postings.repartition(F.shiftright("posted", SIZE_BITS)).sortWithinPartitions("posted", "id")
+    links = stored(by_word.mapInArrow(_proposer(threshold), "a long, b long").distinct(), "line-links")
     candidates = components(links, "line-groups")
 
     every = described.select("doc_id", F.posexplode("lines.id").alias("number", "id")).where("id <> 0")
-    # The first place of each line; sums of its two parts would overflow, so it is kept as a pair.
-    firsts = every.groupBy("id").agg(F.min("doc_id").alias("doc_id")).join(every, ["id", "doc_id"]).groupBy("id", "doc_id").agg(F.min("number").alias("number"))
+    # The first place of each line, as one number that orders places: doc_id, then the line's number.
+    place = F.col("doc_id").cast("decimal(19,0)") * NUMBERS + F.col("number")
+    number = F.pmod("place", NUMBERS)
+    firsts = every.groupBy("id").agg(F.min(place.cast("decimal(38,0)")).alias("place")).select(
+        "id", ((F.col("place") - number) / NUMBERS).cast("long").alias("doc_id"), number.cast("int").alias("number"))
     firsts = stored(firsts, "first-lines")
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    placed = (
-        candidates.withColumnRenamed("node", "id").join(sizes, "component").join(firsts, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
+    placed = candidates.withColumnRenamed("node", "id").join(sizes, "component").join(firsts, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # A document's candidates are looked up together, so that its text is split once.
+    wanted = placed.groupBy("doc_id").agg(F.collect_list(F.struct("component", "blocks", "block", "id", "number")).alias("wanted"))
+    found = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(w.alias("of"), F.get(lines, w["number"]).alias("line"))))
     pairs = (
-        placed.join(texts, "doc_id")
-        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "doc_id", "number",
-                F.get(F.split("text", "\n"), F.col("number")).alias("line"))
+        wanted.join(texts, "doc_id").select("doc_id", F.inline(found)).select("doc_id", "of.*", "line")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "doc_id", "number", "line")
         .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
     )
     like_earlier = pairs.mapInArrow(_comparer(threshold), "id long").distinct().withColumn("like_earlier", F.lit(True))
@@ -255,7 +274,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # The row's own columns travel in one struct, so that none can clash with a helper.
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row")).join(removed, F.col("row.doc_id") == F.col("of_doc"), "left")
     lines = F.split("row.text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i)), "\n")
+    kept = let(lines, lambda all_lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "gone"), lambda i: F.get(all_lines, i)), "\n"))
     text = F.when(F.col("gone").isNull() | F.col("row.text").isNull(), F.col("row.text")).otherwise(kept)
     return rows.select(
         *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in rest],
