@@ -132,3 +132,16 @@ def test_console_stream_prints_window_totals(spark, tmp_path):
     q = console_stream(LV.window_totals(records), str(tmp_path / "cp"), trigger_seconds=None, rows=5)
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) > 0
+
+
+def test_console_stream_prints_few_rows_and_keeps_all_state(spark, tmp_path, capsys):
+    from roadlens.sinks.console import console_stream
+
+    # Made-up numbers, in two files that are read one after the other.
+    for k in range(2):
+        spark.range(1000).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    totals = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in")).groupBy("id").count()
+    console_stream(totals, str(tmp_path / "cp"), trigger_seconds=None, rows=5).awaitTermination()
+    first, second = capsys.readouterr().out.split("Batch: ")[1:]
+    assert "1000 rows" in first and first.count("|1    |\n") == 5
+    assert "1000 rows" in second and second.count("|2    |\n") == 5
