@@ -1,40 +1,65 @@
 """Sliding-window speed totals per checkpoint over stored passages (the batch twin of the live job).
 
 A window of ``size`` seconds starting every ``slide`` seconds holds size/slide
-slots of ``slide`` seconds. Passages are first summed per (monitor, slot), a
-partial aggregate, and only those slot totals are fanned out to the windows
-that contain them, so the fan-out multiplies slot rows, not passages.
+slots of ``slide`` seconds. Passages are dealt out once, by checkpoint and hour,
+and sorted by slot there; frames over that order give all totals. So passages
+are shuffled, never windows, and a task holds little more than its sort buffer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.common import unique_passages
 
+SIZE = 60
+SLIDE = 10
 
-def window_totals(p: DataFrame, size: int = 60, slide: int = 10) -> DataFrame:
+
+def _slot(slide: int) -> Column:
+    return F.floor(F.unix_seconds("action_time") / F.lit(slide)).cast("long")
+
+
+def _chunk(slot: Column, slots: int) -> Column:
+    return F.floor(slot / F.lit(slots)).cast("long")
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """``rows`` of a checkpoint and chunk in order of slots, each passage once, with the slot before as ``previous``."""
+    in_order = Window.partitionBy("monitor_id", "chunk").orderBy("slot", "passage_id", "speed")
+    passage = F.struct("slot", "passage_id", "speed")
+    marked = rows.withColumn("last", F.lag(passage).over(in_order))
+    return marked.where(~F.col("last").eqNullSafe(passage)).withColumn("previous", F.col("last.slot")).drop("last")
+
+
+def _totals(frame) -> Column:
+    return F.struct(F.coalesce(F.sum("speed").over(frame), F.lit(0).cast("long")).alias("speed_sum"), F.count(F.lit(1)).over(frame).alias("car_count"))
+
+
+def window_totals(p: DataFrame, size: int = SIZE, slide: int = SLIDE, chunk_seconds: int = 3600) -> DataFrame:
     """-> window_start, window_end, monitor_id, speed_sum (0 if no speeds), car_count (NULL speeds included)."""
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
-    u = unique_passages(p, ["monitor_id", "action_time", "speed"])
-    slot = F.floor(F.unix_seconds("action_time") / F.lit(slide)).cast("long")
-    slots = u.groupBy("monitor_id", slot.alias("slot")).agg(
-        F.sum(F.col("speed").cast("long")).alias("s"), F.count(F.lit(1)).alias("c")
-    )
-    per = size // slide
-    fanned = slots.select(
-        "monitor_id", "s", "c", F.explode(F.sequence(F.col("slot") - F.lit(per - 1), F.col("slot"))).alias("w")
-    )
-    totals = fanned.groupBy("monitor_id", "w").agg(F.sum("s").alias("s"), F.sum("c").alias("car_count"))
-    start = F.timestamp_seconds(F.col("w") * F.lit(slide))
-    return totals.select(
-        start.alias("window_start"),
+    per, slots = size // slide, max(1, chunk_seconds // slide)
+    slot = F.col("slot")
+    # A window belongs to the chunk it starts in, so a chunk also needs the first slots of the next one.
+    rows = p.select("passage_id", "monitor_id", "speed", _slot(slide).alias("slot")).withColumn(
+        "chunk", F.explode(F.sequence(_chunk(slot - (per - 1), slots), _chunk(slot, slots))))
+    by_slot = Window.partitionBy("monitor_id", "chunk").orderBy("slot")
+    # Totals of a slot and the next 0, 1, ... slots: those of the windows whose first passage is in it.
+    totals = F.array(*[_totals(by_slot.rangeBetween(0, k)) for k in range(per)])
+    firsts = _once(rows).withColumn("totals", totals).where("previous is null or previous < slot")
+    first = F.greatest(F.col("previous") + 1, slot - (per - 1), F.col("chunk") * slots)
+    last = F.least(slot, F.col("chunk") * slots + (slots - 1))
+    windows = firsts.where(first <= last).select("monitor_id", "slot", "totals", F.explode(F.sequence(first, last)).alias("w"))
+    total = F.get("totals", (F.col("w") + (per - 1) - slot).cast("int"))
+    return windows.select(
+        F.timestamp_seconds(F.col("w") * F.lit(slide)).alias("window_start"),
         F.timestamp_seconds(F.col("w") * F.lit(slide) + F.lit(size)).alias("window_end"),
         "monitor_id",
-        F.coalesce(F.col("s"), F.lit(0).cast("long")).alias("speed_sum"),
-        "car_count",
+        total["speed_sum"].alias("speed_sum"),
+        total["car_count"].alias("car_count"),
     )
 
 

@@ -8,6 +8,7 @@ from roadlens.operators import prepare as PR
 from roadlens.operators import tasks as TK
 from roadlens.plans import passages as PP
 from tests.oracle import assert_same, duck
+from tests.test_cases import passages as made
 
 CASES = [
     ("filter_dates", PP.FILTER_DATES_SQL),
@@ -67,6 +68,23 @@ def test_window_totals_six_windows(spark):
     assert len(got) == 6 and all(r[2] == 1 and r[3] == 40 for r in got)
 
 
+def test_window_totals_shuffle_passages_and_no_windows(spark):
+    # Made-up passages: id, checkpoint, camera, plate, second, speed, hour; one of them twice.
+    rows = [(i, "m", "c", "X", i * i % 997, i % 90 or None, 0) for i in range(200)]
+    p = made(spark, [*rows, rows[7]])
+    want = {}
+    for _, _, _, _, second, speed, _ in rows:
+        for k in range(6):
+            total = want.setdefault((second // 10 - k) * 10, [0, 0])
+            total[0] += speed or 0
+            total[1] += 1
+    first = p.agg(F.min(F.unix_seconds("action_time"))).first()[0] - min(r[4] for r in rows)
+    for chunk in (10, 30, 3600):
+        totals = CG.window_totals(p, chunk_seconds=chunk)
+        assert {r["s"] - first: [r["speed_sum"], r["car_count"]] for r in totals.withColumn("s", F.unix_seconds("window_start")).collect()} == want
+        assert totals._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 0
+
+
 def test_task_params_and_validation(spark):
     # made-up task rows covering malformed parameters
     rows = [
