@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.common import unique_passages
-
 SIZE = 60
 SLIDE = 10
 
@@ -66,27 +64,33 @@ def window_totals(p: DataFrame, size: int = SIZE, slide: int = SLIDE, chunk_seco
 def traffic_before(p: DataFrame, min_speed: int = 120, chunk_seconds: int = 3600) -> DataFrame:
     """Each passage of at least ``min_speed`` with the latest window at its checkpoint that ended before it.
 
-    Windows and fast passages stand in one order of time, where the last window
-    so far is a passage's own. Each checkpoint is ordered hour by hour; the first
-    passages of an hour take the last window of the hours before, from a table of
-    one row per checkpoint and hour.
+    If any of the slots just before a passage's own holds passages, that window is
+    made of them. Otherwise it starts with the last slot before that has any, and
+    holds no other. Each checkpoint is ordered hour by hour; the first passages of
+    an hour take the last slot of the hours before, from a table of one row per
+    checkpoint and hour.
     -> passage_id, monitor_id, car, action_time, speed, window_end, speed_sum, car_count
     """
-    chunk = lambda t: F.floor(F.unix_seconds(t) / chunk_seconds).alias("chunk")
-    fast = unique_passages(p.where(F.col("speed") >= min_speed), ["monitor_id", "car", "action_time", "speed"])
-    passage = F.struct("passage_id", "car", "action_time", "speed")
-    window = F.struct("window_end", "speed_sum", "car_count")
-    no = lambda part: F.lit(None).cast(part)
-    totals = window_totals(p)
-    window_type, passage_type = ("struct<window_end: timestamp, speed_sum: bigint, car_count: bigint>",
-                                 "struct<passage_id: bigint, car: string, action_time: timestamp, speed: int>")
-    ends = totals.select("monitor_id", chunk("window_end"), F.col("window_end").alias("at"), window.alias("window"), no(passage_type).alias("passage"))
-    rows = ends.unionByName(fast.select("monitor_id", chunk("action_time"), F.col("action_time").alias("at"), no(window_type).alias("window"), passage.alias("passage")))
-    # A window that ends at the moment of a passage comes first.
-    so_far = Window.partitionBy("monitor_id", "chunk").orderBy("at", F.col("passage").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.select("monitor_id", "chunk", "passage", F.last("window", ignorenulls=True).over(so_far).alias("window")).where("passage is not null")
-    hours = rows.groupBy("monitor_id", "chunk").agg(F.max("window").alias("window"))
+    per, slots = SIZE // SLIDE, max(1, chunk_seconds // SLIDE)
+    slot = F.col("slot")
+    # The last slots of a chunk also count for the first passages of the next one.
+    rows = p.select("passage_id", "monitor_id", "car", "action_time", "speed", _slot(SLIDE).alias("slot")).withColumn(
+        "chunk", F.explode(F.sequence(_chunk(slot, slots), _chunk(slot + per, slots))))
+    by_slot = Window.partitionBy("monitor_id", "chunk").orderBy("slot")
+    own = F.col("chunk") == _chunk(slot, slots)
+    ordered = _once(rows).withColumn("at", F.struct("slot", _totals(by_slot.rangeBetween(0, 0)).alias("totals")))
+    fast = ordered.select(
+        "*", _totals(by_slot.rangeBetween(-per, -1)).alias("recent"),
+        F.last("at").over(by_slot.rangeBetween(Window.unboundedPreceding, -1)).alias("latest"),
+    ).where(own & (F.col("speed") >= min_speed))
+    hours = ordered.where(own).groupBy("monitor_id", "chunk").agg(F.max("at").alias("at"))
     earlier = Window.partitionBy("monitor_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = hours.select("monitor_id", "chunk", F.last("window", ignorenulls=True).over(earlier).alias("before"))
-    whole = within.join(before, ["monitor_id", "chunk"]).withColumn("window", F.coalesce("window", "before"))
-    return whole.select("passage.passage_id", "monitor_id", "passage.car", "passage.action_time", "passage.speed", "window.*")
+    before = hours.select("monitor_id", "chunk", F.last("at").over(earlier).alias("before"))
+    found = fast.join(before, ["monitor_id", "chunk"]).withColumn("latest", F.coalesce("latest", "before"))
+    busy = F.col("recent.car_count") > 0
+    totals = F.when(busy, F.col("recent")).otherwise(F.col("latest.totals"))
+    end = F.when(busy, slot).otherwise(F.col("latest.slot") + per)
+    return found.select(
+        "passage_id", "monitor_id", "car", "action_time", "speed", F.timestamp_seconds(end * SLIDE).alias("window_end"),
+        totals["speed_sum"].alias("speed_sum"), totals["car_count"].alias("car_count"),
+    )
