@@ -22,8 +22,13 @@ BLOCK = 2000
 NEWLINE = 10
 # More than any text has lines.
 NUMBERS = 1 << 31
-# A posting has its word's hash and, in so many low bits, the line's size; larger sizes count as the largest.
-SIZE_BITS = 20
+# A posting has 32 bits of its word's hash, then the line's size (larger ones count as the
+# largest), then the share of the line's words that are rarer, rounded down.
+WORD_AT = 32
+SHARE_BITS = 12
+LARGEST = (1 << (WORD_AT - SHARE_BITS)) - 1
+# Lines of up to so many words have a sketch of 64 bits, others one of 128.
+SHORT = 64
 
 
 def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,12 +41,19 @@ def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(starts, len(data)), at
 
 
+def _grouped(order: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """``order`` line by line, otherwise as it is."""
+    # Numpy sorts 16-bit integers in linear time.
+    small = line.astype(np.uint16) if len(line) and line[-1] < 1 << 16 else line
+    return order[np.argsort(small[order], kind="stable")]
+
+
 def line_tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's distinct word hashes in ascending order, one line after the other, and the lines' bounds."""
     starts, ends, of_line = W.word_spans(data, bounds)
     words = W.span_hashes(data, starts, ends)
     line = np.repeat(np.arange(len(bounds) - 1), np.diff(of_line))
-    order = np.lexsort((words, line))
+    order = _grouped(np.argsort(words), line)
     words, line = words[order], line[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -93,11 +105,13 @@ def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.Re
                 bit = np.uint64(1) << (words >> np.uint64(58))
                 in_high = (words >> np.uint64(57)) & np.uint64(1) == 1
                 sketches = []
+                short = size <= SHORT
                 for part_of in (in_high, ~in_high):
                     total = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(part_of, bit, np.uint64(0)))])
-                    sketches.append(pa.array((total[of_line[1:]] ^ total[of_line[:-1]]).view(np.int64)))
+                    sketches.append(total[of_line[1:]] ^ total[of_line[:-1]])
+                sketches = [np.where(short, sketches[0] ^ sketches[1], sketches[0]), np.where(short, np.uint64(0), sketches[1])]
                 often = counts[(words & np.uint64(CELLS - 1)).astype(np.int64)]
-                order = np.lexsort((words, often, line))
+                order = _grouped(np.argsort(often, kind="stable"), line)
                 place = np.arange(len(words)) - of_line[line]
                 # Of equal lines in this slice, one is enough to find partners.
                 first = np.zeros(len(size), bool)
@@ -108,7 +122,8 @@ def _describer(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.Re
                 rare = np.bincount(line[keep], minlength=len(size))
                 lists = lambda n, values: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), values)
                 fields = pa.StructArray.from_arrays(
-                    [pa.array(ids.view(np.int64)), pa.array(size.astype(np.int32)), *sketches, lists(rare, pa.array(words[order][keep].view(np.int64)))],
+                    [pa.array(ids.view(np.int64)), pa.array(size.astype(np.int32)), *(pa.array(s.view(np.int64)) for s in sketches),
+                     lists(rare, pa.array((words[order][keep] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                     ["id", "size", "sketch", "sketch2", "rare"],
                 )
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), lists(np.diff(of_text), fields)], ["doc_id", "lines"])
@@ -120,18 +135,26 @@ def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     """Links between lines that share a rare word and may be alike by size and sketch. Postings come sorted."""
     slack = (1 - threshold) / (1 + threshold)
 
-    def may_match(a, b, size, sketch, sketch2):
-        differ = np.bitwise_count(sketch[a] ^ sketch[b]).astype(int) + np.bitwise_count(sketch2[a] ^ sketch2[b])
-        small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-        return (small >= threshold * large - 1e-9) & (differ <= slack * (size[a] + size[b]) + 1e-9)
+    def may_match(a, b, size, rest, sketch, sketch2):
+        # Of a pair's shared words, the rarest has all others after it in both lines.
+        both = size[a] + size[b]
+        near = np.minimum(rest[a], rest[b]) >= threshold / (1 + threshold) * both - 1e-6
+        a, b, both = a[near], b[near], both[near]
+        one, other = sketch[a] ^ sketch[b], sketch2[a] ^ sketch2[b]
+        # The halves of a long sketch add up to a short one.
+        short = np.minimum(size[a], size[b]) <= SHORT
+        differ = np.where(short, np.bitwise_count(one ^ other), np.bitwise_count(one) + np.bitwise_count(other))
+        near[near] = differ <= slack * both + 1e-9
+        return near
 
     def links(rows: pa.Table) -> pa.RecordBatch:
         posted, line = (rows[c].to_numpy() for c in ("posted", "id"))
-        word, size = posted >> SIZE_BITS, posted & ((1 << SIZE_BITS) - 1)
+        word, size = posted >> WORD_AT, (posted >> SHARE_BITS) & LARGEST
+        rest = np.where(size < LARGEST, size * (1 - (posted & ((1 << SHARE_BITS) - 1)) / (1 << SHARE_BITS)), np.inf)
         sketch, sketch2 = (rows[c].to_numpy().view(np.uint64) for c in ("sketch", "sketch2"))
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (line[1:] != line[:-1])
-        word, line, size, sketch, sketch2 = word[new], line[new], size[new], sketch[new], sketch2[new]
+        word, line, size, rest, sketch, sketch2 = word[new], line[new], size[new], rest[new], sketch[new], sketch2[new]
         # Rows of a word are compared at distance 1, 2, ... in its list. Two that share a
         # root are linked already, by links that were found; so only new links are kept.
         a, b = [], []
@@ -139,11 +162,12 @@ def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         while len(at):
             k += 1
             at = at[at + k < len(word)]
-            at = at[word[at] == word[at + k]]
+            # A word's lines come by size: once one is too large, so are all after it.
+            at = at[(word[at] == word[at + k]) & (size[at] >= threshold * size[at + k] - 1e-9)]
             for own in (at, at + k):
                 root[own] = root[root[own]]
             apart = at[root[at] != root[at + k]]
-            alike = apart[may_match(apart, apart + k, size, sketch, sketch2)]
+            alike = apart[may_match(apart, apart + k, size, rest, sketch, sketch2)]
             a.append(alike)
             b.append(alike + k)
             one, other = root[alike], root[alike + k]
@@ -158,12 +182,12 @@ def _proposer(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         held: list[pa.RecordBatch] = []
         for batch in batches:
             # The last word of a batch may go on in the next one.
-            word = batch.column("posted").to_numpy() >> SIZE_BITS
+            word = batch.column("posted").to_numpy() >> WORD_AT
             cut = int(np.searchsorted(word, word[-1])) if len(word) else 0
             if cut:
                 yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
-            elif held and len(word) and held[-1]["posted"][-1].as_py() >> SIZE_BITS != word[0]:
+            elif held and len(word) and held[-1]["posted"][-1].as_py() >> WORD_AT != word[0]:
                 yield links(pa.Table.from_batches(held))
                 held = []
             if batch.num_rows:
@@ -229,13 +253,15 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     described = stored(
-        texts.mapInArrow(_describer(word_counts(texts), threshold), "doc_id long, lines array<struct<id:bigint,size:int,sketch:bigint,sketch2:bigint,rare:array<bigint>>>"),
+        texts.mapInArrow(_describer(word_counts(texts), threshold), "doc_id long, lines array<struct<id:bigint,size:int,sketch:bigint,sketch2:bigint,rare:array<int>>>"),
         "line-words",
     )
-    largest = (1 << SIZE_BITS) - 1
-    posted = F.transform("line.rare", lambda word: word.bitwiseAND(F.lit(~largest)).bitwiseOR(F.least("line.size", F.lit(largest)).cast("long")))
-    postings = described.select(F.explode("lines").alias("line")).where("size(line.rare) > 0").select(F.explode(posted).alias("posted"), "line.id", "line.sketch", "line.sketch2")
-    by_word = postings.repartition(F.shiftright("posted", SIZE_BITS)).sortWithinPartitions("posted", "id")
+    size = F.shiftleft(F.least("size", F.lit(LARGEST)).cast("long"), SHARE_BITS)
+    share = F.floor(F.col("place") * float(1 << SHARE_BITS) / F.col("size"))
+    posted = F.shiftleft(F.col("word").cast("long"), WORD_AT).bitwiseOR(size).bitwiseOR(share)
+    lines = described.select(F.inline("lines"))
+    postings = lines.select("id", "size", "sketch", "sketch2", F.posexplode("rare").alias("place", "word")).select(posted.alias("posted"), "id", "sketch", "sketch2")
+    by_word = postings.repartition(F.shiftright("posted", WORD_AT)).sortWithinPartitions("posted", "id")
     links = stored(by_word.mapInArrow(_proposer(threshold), "a long, b long").distinct(), "line-links")
     candidates = components(links, "line-groups")
 

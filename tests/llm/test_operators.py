@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -281,3 +282,23 @@ def test_mix_makes_up_for_huge_documents(spark):
             taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
             target[r["source"]] = r["target"]
         assert all(abs(taken[s] - t) <= 0.01 * t for s, t in target.items())
+
+
+def test_lines_around_the_short_sketch_lose_no_match(spark):
+    # Made-up words; every second line is an earlier one with some words replaced.
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(160):
+        n = int(rng.integers(50, 80))
+        words = [f"w{w}" for w in rng.permutation(400)[:n]]
+        if i % 2:
+            words = texts[int(rng.integers(0, i))].split()
+            words[: int(rng.integers(0, 12))] = [f"x{w}" for w in rng.permutation(40)[: int(rng.integers(0, 10))]]
+        texts.append(" ".join(words))
+    sets = [set(t.split()) for t in texts]
+    want = {i for i, s in enumerate(sets) if any(len(s & e) >= 0.8 * len(s | e) for e in sets[:i])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in lines.repeated_lines(docs).collect()} == want and 20 < len(want) < 140
+    batch = pa.RecordBatch.from_arrays([pa.array(range(160)), pa.array(texts)], ["doc_id", "text"])
+    (described,) = lines._describer(np.full(lines.CELLS, 2), 0.8)(iter([batch]))
+    assert all((line["sketch2"] == 0) == (line["size"] <= 64) for of_doc in described["lines"].to_pylist() for line in of_doc)
